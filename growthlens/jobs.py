@@ -11,9 +11,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthlens.plans import acquisition, activation, events, identity, ledger, retention
+from growthlens.plans import (
+    acquisition,
+    activation,
+    attribution,
+    customers,
+    events,
+    identity,
+    ledger,
+    ledger_checks,
+    networks,
+    quality,
+    retention,
+    revenue_reports,
+    sketches,
+)
 from growthlens.session import work_dir
-from growthlens.sources.sinks import materialize_table, materialize_view
+from growthlens.sources.sinks import materialize_table, materialize_view, write_csv, write_json_lines
 from growthlens.sources.tables import Tables
 
 
@@ -113,3 +127,236 @@ def cost_per_install(spark: SparkSession, root: str) -> DataFrame:
 def cost_per_install_daily_sums(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return acquisition.cost_per_install(t.ad_stats, t.installs, fanout=False)
+
+
+# Reports over the ledger -----------------------------------------------------
+
+def revenue_by_month_category(spark: SparkSession, root: str) -> DataFrame:
+    return revenue_reports.revenue_by_month_category(ledger_frame(_t(spark, root)))
+
+
+def monthly_recurring_revenue_by_plan(spark: SparkSession, root: str) -> DataFrame:
+    return revenue_reports.monthly_recurring_revenue_by_plan(ledger_frame(_t(spark, root)))
+
+
+def vas_commission_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return revenue_reports.vas_commission_by_type(ledger_frame(_t(spark, root)))
+
+
+def customer_revenue_totals(spark: SparkSession, root: str) -> DataFrame:
+    return revenue_reports.customer_revenue_totals(ledger_frame(_t(spark, root)))
+
+
+def cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return retention.cohort_revenue(ledger_frame(_t(spark, root)))
+
+
+def top_merchants_by_volume(spark: SparkSession, root: str) -> DataFrame:
+    return revenue_reports.top_merchants_by_volume(ledger_frame(_t(spark, root)))
+
+
+def lending_repayment_summary(spark: SparkSession, root: str) -> DataFrame:
+    return revenue_reports.lending_repayment_summary(ledger_frame(_t(spark, root)))
+
+
+def monthly_active_senders(spark: SparkSession, root: str) -> DataFrame:
+    return retention.monthly_active_senders(ledger_frame(_t(spark, root)))
+
+
+def retention_rates(spark: SparkSession, root: str) -> DataFrame:
+    return retention.retention_rates(retention.retention_cohorts(ledger_frame(_t(spark, root))))
+
+
+def first_deposit_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return activation.first_deposit_by_category(ledger_frame(_t(spark, root)))
+
+
+def customer_360(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return revenue_reports.customer_360(profile_frame(t), ledger_frame(t))
+
+
+def dormant_customers(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return revenue_reports.dormant_customers(profile_frame(t), ledger_frame(t))
+
+
+# Reports over the raw ledgers ------------------------------------------------
+
+def balance_continuity_check(spark: SparkSession, root: str) -> DataFrame:
+    return ledger_checks.balance_continuity_check(_t(spark, root).transactions)
+
+
+def duplicate_transaction_report(spark: SparkSession, root: str) -> DataFrame:
+    return ledger_checks.duplicate_transaction_report(_t(spark, root).transactions)
+
+
+def ledger_reconciliation_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ledger_checks.ledger_reconciliation_report(t.transactions, t.uncleared_transactions)
+
+
+def settlement_lag_summary(spark: SparkSession, root: str) -> DataFrame:
+    return ledger_checks.settlement_lag_summary(_t(spark, root).transactions)
+
+
+def top_receiving_banks(spark: SparkSession, root: str) -> DataFrame:
+    return ledger_checks.top_receiving_banks(_t(spark, root).transactions)
+
+
+def transaction_velocity_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return ledger_checks.transaction_velocity_alerts(_t(spark, root).transactions)
+
+
+def deposit_events_vs_ledger(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ledger_checks.deposit_events_vs_ledger(events.deposit_events(t.product_events), t.transactions)
+
+
+def transfer_network_rank(spark: SparkSession, root: str) -> DataFrame:
+    return networks.transfer_network_rank(_t(spark, root).transactions)
+
+
+# Reports over customers and cards ---------------------------------------------
+
+def cash_advance_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return customers.cash_advance_exposure(_t(spark, root).customers)
+
+
+def plan_mix_by_signup_month(spark: SparkSession, root: str) -> DataFrame:
+    return customers.plan_mix_by_signup_month(_t(spark, root).customers)
+
+
+def card_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return customers.card_status_summary(identity.card_accounts(t.cards, profile_frame(t)))
+
+
+def kyc_verification_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return customers.kyc_verification_funnel(_t(spark, root).customers)
+
+
+def signups_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return customers.signups_by_city(_t(spark, root).customers)
+
+
+def missed_subscription_payments_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return customers.missed_subscription_payments_monthly(_t(spark, root).customers)
+
+
+def fraud_risk_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return customers.fraud_risk_summary(t.customers, t.transactions)
+
+
+def referral_performance(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return customers.referral_performance(t.customers, t.transactions)
+
+
+def plan_change_history(spark: SparkSession, root: str) -> DataFrame:
+    return customers.plan_change_history(_t(spark, root).customers)
+
+
+def referral_chains(spark: SparkSession, root: str) -> DataFrame:
+    return networks.referral_chains(_t(spark, root).customers)
+
+
+def shared_identifier_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return networks.shared_identifier_clusters(_t(spark, root).customers)
+
+
+# Reports over analytics events --------------------------------------------------
+
+def deposit_amounts_by_type_daily(spark: SparkSession, root: str) -> DataFrame:
+    return events.deposit_amounts_by_type_daily(events.deposit_events(_t(spark, root).product_events))
+
+
+def device_breakdown_onboarding(spark: SparkSession, root: str) -> DataFrame:
+    return events.device_breakdown_onboarding(events.onboarding_events(_t(spark, root).product_events))
+
+
+def event_volume_daily(spark: SparkSession, root: str) -> DataFrame:
+    return events.event_volume_daily(_t(spark, root).product_events)
+
+
+def onboarding_funnel_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return activation.onboarding_funnel_weekly(_t(spark, root).product_events)
+
+
+def event_dedup(spark: SparkSession, root: str) -> DataFrame:
+    deduped = events.event_dedup(_t(spark, root).product_events)
+    return _table(deduped, "product_events_deduplicated")
+
+
+def malformed_event_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    clean, bad = events.split_malformed_events(_t(spark, root).product_events)
+    folder = work_dir(spark, "tables")
+    materialize_table(clean, folder, "product_events_clean")
+    return materialize_table(bad, folder, "product_events_quarantine")
+
+
+def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_daily_active_users(_t(spark, root).product_events)
+
+
+def approx_deposit_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_deposit_quantiles(events.deposit_events(_t(spark, root).product_events))
+
+
+def approx_distinct_devices_by_campaign(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_devices_by_campaign(_t(spark, root).app_events)
+
+
+def first_opens_by_campaign_daily(spark: SparkSession, root: str) -> DataFrame:
+    return acquisition.first_opens_by_campaign_daily(_t(spark, root).app_events)
+
+
+def cost_per_install_monthly(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return acquisition.cost_per_install_monthly(t.ad_stats, t.installs)
+
+
+# Attribution service logs -------------------------------------------------------
+
+def attribution_counts_daily(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.attribution_counts_daily(_t(spark, root).attribution_log)
+
+
+def link_clicks_daily(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.link_clicks_daily(_t(spark, root).link_clicks)
+
+
+def link_click_extract(
+    spark: SparkSession, root: str, link_id: str = "lnk_refer", start_date: str = "2023-01-01",
+    end_date: str = "2023-12-31",
+) -> DataFrame:
+    clicks = attribution.link_click_extract(_t(spark, root).link_clicks, link_id, start_date, end_date)
+    return write_json_lines(clicks, work_dir(spark, "link_clicks") + "/extract")
+
+
+def attribution_log_export(
+    spark: SparkSession, root: str, report_type: str = "eo_commerce_event", name: str = "PURCHASE",
+    time_zone: str = "America/Los_Angeles", limit: int = 100, start: str = "2024-02-01T00:00:00Z",
+    end: str = "2024-02-23T00:00:00Z",
+) -> DataFrame:
+    rows = attribution.attribution_log_export(
+        _t(spark, root).attribution_log, report_type, name, start, end, time_zone, limit
+    )
+    return write_csv(rows, work_dir(spark, "attribution_log") + "/export").orderBy("log_id")
+
+
+# Data tests ---------------------------------------------------------------------
+
+def deposit_event_not_null_test(spark: SparkSession, root: str) -> DataFrame:
+    return quality.deposit_event_not_null_test(events.deposit_events(_t(spark, root).product_events))
+
+
+def ledger_quality_tests(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.ledger_quality_tests(t.transactions, t.cards)
+
+
+def profile_quality_tests(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.profile_quality_tests(t.customers, profile_frame(t))

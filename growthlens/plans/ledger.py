@@ -251,21 +251,18 @@ def first_cleared_dates(cleared: DataFrame) -> DataFrame:
 def attach_group_value(df: DataFrame, key: str, per_group: DataFrame, group_key: str) -> DataFrame:
     """Left join a one-row-per-group result back on ``key``, NULL matching NULL.
 
-    Rows whose key is NULL are matched to the single NULL-group row through
-    a constant key, so they are never hashed into one shuffle partition; the
-    NULL-group side is one row by construction and is broadcast.
+    Rows whose key is NULL take the NULL group's values from a scalar
+    subquery, so they are never hashed into one shuffle partition.
     """
+    values = [c for c in per_group.columns if c != group_key]
     present = df.where(F.col(key).isNotNull()).join(
         per_group.where(F.col(group_key).isNotNull()), F.col(key) == F.col(group_key), "left"
     )
-    null_group = per_group.where(F.col(group_key).isNull()).withColumn("_one", F.lit(1))
-    absent = (
-        df.where(F.col(key).isNull())
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(null_group), "_one", "left")
-        .drop("_one")
+    null_group = per_group.where(F.col(group_key).isNull())
+    absent = df.where(F.col(key).isNull()).select(
+        "*", *[null_group.select(c).scalar().alias(c) for c in values]
     )
-    return present.unionByName(absent).drop(group_key)
+    return present.drop(group_key).unionByName(absent)
 
 
 def left_join_on_text(left: DataFrame, right: DataFrame, left_key: Column, right_key: str) -> DataFrame:
