@@ -26,7 +26,14 @@ from growthlens.plans import (
     revenue_reports,
     sketches,
 )
+from growthlens.plans.pipeline import build_models as build_all_models
 from growthlens.session import work_dir
+from growthlens.sources import exports
+from growthlens.streaming import arrival
+from growthlens.streaming import events as stream_events
+from growthlens.streaming import ledger as stream_ledger
+from growthlens.streaming.upsert import stream_table
+from growthlens.sources.tables import table_path
 from growthlens.sources.sinks import materialize_table, materialize_view, write_csv, write_json_lines
 from growthlens.sources.tables import Tables
 
@@ -360,3 +367,77 @@ def ledger_quality_tests(spark: SparkSession, root: str) -> DataFrame:
 def profile_quality_tests(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return quality.profile_quality_tests(t.customers, profile_frame(t))
+
+
+# Pipeline, exports and loading ---------------------------------------------------
+
+def build_models(spark: SparkSession, root: str) -> DataFrame:
+    return build_all_models(_t(spark, root), work_dir(spark, "warehouse"))
+
+
+def route_export_files(spark: SparkSession, root: str) -> DataFrame:
+    return exports.route_export_files(_t(spark, root).export_files)
+
+
+def export_completeness_report(spark: SparkSession, root: str) -> DataFrame:
+    return exports.export_completeness_report(_t(spark, root).export_files)
+
+
+#: Stored tables exported as document collections, under their collection names.
+SNAPSHOT_COLLECTIONS = {
+    "customers": "customers",
+    "cards": "cards",
+    "transactions": "transactions",
+    "uncleared_transactions": "uncleared_transactions",
+}
+
+
+def snapshot_export(spark: SparkSession, root: str, day: str = "2024-12-31") -> DataFrame:
+    t = _t(spark, root)
+    collections = {name: getattr(t, source) for name, source in SNAPSHOT_COLLECTIONS.items()}
+    return exports.snapshot_export(collections, work_dir(spark, "snapshots"), day)
+
+
+def load_on_arrival(spark: SparkSession, root: str) -> DataFrame:
+    state = work_dir(spark, "arrival")
+    files = stream_table(spark, table_path(root, "export_files"))
+    return arrival.load_on_arrival(files, state, state + "/checkpoint")
+
+
+# Streaming ------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = work_dir(spark, name)
+    return base + "/output", base + "/checkpoint"
+
+
+def streaming_event_dedup(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "event_dedup_stream")
+    return stream_events.streaming_event_dedup(stream_table(spark, table_path(root, "product_events")), out, ckpt)
+
+
+def streaming_first_open_counts(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "first_open_stream")
+    return stream_events.streaming_first_open_counts(stream_table(spark, table_path(root, "app_events")), out, ckpt)
+
+
+def streaming_deposit_totals_hourly(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "deposit_hourly_stream")
+    return stream_events.streaming_deposit_totals_hourly(
+        stream_table(spark, table_path(root, "product_events")), out, ckpt
+    )
+
+
+def streaming_ledger_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "ledger_state_stream")
+    return stream_ledger.streaming_ledger_latest_state(
+        stream_table(spark, table_path(root, "transactions")),
+        stream_table(spark, table_path(root, "uncleared_transactions")),
+        out,
+        ckpt,
+    )
+
+
+def incremental_ledger_upsert(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "ledger_upsert_stream")
+    return stream_ledger.incremental_ledger_upsert(stream_table(spark, table_path(root, "transactions")), out, ckpt)
