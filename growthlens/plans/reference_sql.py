@@ -1,0 +1,17 @@
+"""Reference SQL for DuckDB, one ``<report>.sql`` file per report beside the report code.
+
+Each file states, over the input tables registered as views under their
+stored names, what one report returns. The tests run them in DuckDB and
+compare with the Spark result. Timestamps are read in UTC.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent
+
+
+def reference_sql() -> dict[str, str]:
+    """Report name -> DuckDB SQL text."""
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -178,14 +178,38 @@ def tagged_kind(kind: Column) -> Column:
     )
 
 
+def field_summary(docs: DataFrame) -> list[tuple[str, list[str | None], str]]:
+    """Per top-level field: the tagged-number members its values use, and the merged kind.
+
+    One small aggregate over the documents, one row per distinct field name.
+    """
+    fields = top_level_fields(docs).where(F.col("kind") != F.lit("NULL"))
+    rows = fields.groupBy("key").agg(
+        F.collect_set(tagged_kind(F.col("kind"))).alias("members"),
+        F.schema_of_variant_agg("value").alias("merged"),
+    ).collect()
+    return sorted((r["key"], list(r["members"]), r["merged"]) for r in rows)
+
+
 def mixed_number_fields(docs: DataFrame) -> list[str]:
     """Top-level fields that hold numbers in some documents and other scalars in others."""
-    fields = top_level_fields(docs).where(F.col("kind") != F.lit("NULL"))
-    kinds = fields.groupBy("key").agg(F.collect_set(tagged_kind(F.col("kind"))).alias("members"))
-    mixed = kinds.where(
-        (F.size("members") > 1) & (F.array_contains("members", "integer") | F.array_contains("members", "float"))
-    )
-    return sorted(r["key"] for r in mixed.collect())
+    return [
+        key for key, members, _ in field_summary(docs)
+        if len(members) > 1 and ("integer" in members or "float" in members)
+    ]
+
+
+#: Spark type of a merged scalar kind; anything else stays a variant.
+SCALAR_TYPES = {
+    "STRING": "string", "BIGINT": "bigint", "INT": "bigint", "SMALLINT": "bigint", "TINYINT": "bigint",
+    "DOUBLE": "double", "FLOAT": "double", "BOOLEAN": "boolean", "DATE": "date", "TIMESTAMP": "timestamp",
+}
+
+
+def _spark_type(kind: str) -> str:
+    if kind.startswith("DECIMAL"):
+        return "double"
+    return SCALAR_TYPES.get(kind, "variant")
 
 
 def tagged_from_variant(value: Column) -> Column:
@@ -203,28 +227,24 @@ def tagged_from_variant(value: Column) -> Column:
     )
 
 
-def load_documents(docs: DataFrame, schema: str | None = None) -> DataFrame:
-    """Schemaless documents (a ``doc`` variant column) as a nested table.
+def load_documents(docs: DataFrame) -> DataFrame:
+    """Schemaless documents (a ``doc`` variant column) as a table, one column per field.
 
     Fields whose documents disagree between a number and another scalar
-    become tagged numbers; every other field takes the type the documents
-    agree on (``schema_of_variant_agg``), objects becoming structs. The set
-    of mixed fields and the merged schema are two small aggregates over
-    the documents; the conversion itself is one projection.
+    become tagged numbers ``struct<integer, float, string, provided>``;
+    other scalar fields take the type the documents agree on; nested
+    objects and arrays stay variants. The field summary is one small
+    aggregate; the conversion is one projection over the documents.
     """
-    mixed = mixed_number_fields(docs)
-    if schema is None:
-        schema = docs.agg(F.schema_of_variant_agg("doc")).first()[0]
-    typed = docs.select(F.try_variant_get("doc", "$", schema).alias("t"), "doc")
-    names = [f for f in typed.schema["t"].dataType.fieldNames()]
     cols = []
-    for name in names:
-        path = "$['" + name.replace("'", "\\'") + "']"
-        if name in mixed:
-            cols.append(tagged_from_variant(F.try_variant_get("doc", path, "variant")).alias(name))
+    for key, members, merged in field_summary(docs):
+        path = "$['" + key.replace("'", "\\'") + "']"
+        value = F.try_variant_get("doc", path, "variant")
+        if len(members) > 1 and ("integer" in members or "float" in members):
+            cols.append(tagged_from_variant(value).alias(key))
         else:
-            cols.append(F.col("t")[name].alias(name))
-    return typed.select(*cols)
+            cols.append(F.try_variant_get("doc", path, _spark_type(merged)).alias(key))
+    return docs.select(*cols)
 
 
 def snapshot_schema_drift(docs_by_day: DataFrame) -> DataFrame:

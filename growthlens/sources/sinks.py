@@ -72,10 +72,14 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+#: Timestamps in exported text keep microseconds and the zone offset.
+TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_json_lines(df: DataFrame, path: str) -> DataFrame:
     """Write rows as JSON lines under a new folder; returns them as read back."""
-    df.write.mode("errorifexists").json(path)
-    return df.sparkSession.read.schema(df.schema).json(path)
+    df.write.mode("errorifexists").option("timestampFormat", TEXT_TIMESTAMP_FORMAT).json(path)
+    return df.sparkSession.read.schema(df.schema).option("timestampFormat", TEXT_TIMESTAMP_FORMAT).json(path)
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
