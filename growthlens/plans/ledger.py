@@ -224,23 +224,31 @@ UNCLEARED_COLUMNS = (
 )
 
 
+def spread_null_key(key: Column, *spread: Column) -> Column:
+    """``key``, or for a NULL key a value that matches nothing and differs from row to row.
+
+    Rows whose join key is NULL can never match, but a hash join would still
+    send all of them to one partition. Replacing the NULL by a marker plus a
+    hash of other columns spreads them over all partitions; the join keeps an
+    explicit ``IS NOT NULL`` test so a marker can never match.
+    """
+    return F.coalesce(key.cast("string"), F.concat(F.lit("\u0000"), F.xxhash64(*spread).cast("string")))
+
+
 def reconcile_ledgers(cleared: DataFrame, uncleared: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Full outer join of the two ledgers on ``key``; pending columns get a ``u_`` prefix.
 
-    Rows with a NULL key can never match, so they bypass the join and are
-    appended unchanged; this keeps them from piling into one shuffle
-    partition. Repeated ids multiply, as in any join.
+    A NULL key never matches; such rows keep their own side only. Repeated
+    ids multiply, as in any join.
     """
     u = uncleared.select(*[F.col(c).alias("u_" + c) for c in uncleared.columns])
     uk = "u_" + key
-    matched = cleared.where(F.col(key).isNotNull()).join(
-        u.where(F.col(uk).isNotNull()), F.col(key) == F.col(uk), "full"
-    )
-    cleared_nulls = cleared.where(F.col(key).isNull())
-    pending_nulls = u.where(F.col(uk).isNull())
-    return matched.unionByName(cleared_nulls, allowMissingColumns=True).unionByName(
-        pending_nulls, allowMissingColumns=True
-    )
+    c_spread = [F.col(c) for c in ("date", "sender_id", "transaction_type") if c in cleared.columns]
+    u_spread = [F.col("u_" + c) for c in ("date", "sender_id", "transaction_type") if c in uncleared.columns]
+    left = cleared.withColumn("_ck", spread_null_key(F.col(key), *c_spread))
+    right = u.withColumn("_uk", spread_null_key(F.col(uk), *u_spread))
+    cond = (F.col("_ck") == F.col("_uk")) & F.col(key).isNotNull() & F.col(uk).isNotNull()
+    return left.join(right, cond, "full").drop("_ck", "_uk")
 
 
 def first_cleared_dates(cleared: DataFrame) -> DataFrame:
@@ -248,31 +256,30 @@ def first_cleared_dates(cleared: DataFrame) -> DataFrame:
     return cleared.groupBy(F.col("sender_id").alias("_fd_sender")).agg(F.min("date").alias("first_deposit_date"))
 
 
-def attach_group_value(df: DataFrame, key: str, per_group: DataFrame, group_key: str) -> DataFrame:
+def attach_group_value(df: DataFrame, key: str, per_group: DataFrame, group_key: str, value: str) -> DataFrame:
     """Left join a one-row-per-group result back on ``key``, NULL matching NULL.
 
-    Rows whose key is NULL take the NULL group's values from a scalar
-    subquery, so they are never hashed into one shuffle partition.
+    Non-NULL keys are joined; rows whose key is NULL take the NULL group's
+    value from a scalar subquery, so they never meet in one partition.
     """
-    values = [c for c in per_group.columns if c != group_key]
-    present = df.where(F.col(key).isNotNull()).join(
-        per_group.where(F.col(group_key).isNotNull()), F.col(key) == F.col(group_key), "left"
+    groups = per_group.where(F.col(group_key).isNotNull())
+    null_value = per_group.where(F.col(group_key).isNull()).select(value).scalar()
+    spread = spread_null_key(F.col(key), *[F.col(c) for c in df.columns[:4]])
+    joined = df.withColumn("_gk", spread).join(
+        groups, (F.col("_gk") == F.col(group_key)) & F.col(key).isNotNull(), "left"
     )
-    null_group = per_group.where(F.col(group_key).isNull())
-    absent = df.where(F.col(key).isNull()).select(
-        "*", *[null_group.select(c).scalar().alias(c) for c in values]
-    )
-    return present.drop(group_key).unionByName(absent)
+    return joined.withColumn(
+        value, F.when(F.col(key).isNull(), null_value).otherwise(F.col(value))
+    ).drop("_gk", group_key)
 
 
 def left_join_on_text(left: DataFrame, right: DataFrame, left_key: Column, right_key: str) -> DataFrame:
-    """Left join where a NULL key never matches; NULL-key rows skip the shuffle join."""
-    with_key = left.withColumn("_jk", left_key)
-    joined = with_key.where(F.col("_jk").isNotNull()).join(
-        right, F.col("_jk") == right[right_key], "left"
+    """Left join where a NULL key never matches; NULL keys are spread, not piled into one partition."""
+    spread = spread_null_key(left_key, *[F.col(c) for c in left.columns[:4]])
+    joined = left.withColumn("_jk", spread).join(
+        right, (F.col("_jk") == right[right_key]) & left_key.isNotNull(), "left"
     )
-    missing = with_key.where(F.col("_jk").isNull())
-    return joined.unionByName(missing, allowMissingColumns=True).drop("_jk", right_key)
+    return joined.drop("_jk", right_key)
 
 
 def transaction_ledger(
@@ -305,7 +312,9 @@ def transaction_ledger(
         F.col("billing_account_type"),
     ).where(F.col("_p_name").isNotNull())
     with_profile = left_join_on_text(merged, prof, F.lower(F.col("sender_name")), "_p_name")
-    with_first = attach_group_value(with_profile, "sender_id", first_cleared_dates(cleared), "_fd_sender")
+    with_first = attach_group_value(
+        with_profile, "sender_id", first_cleared_dates(cleared), "_fd_sender", "first_deposit_date"
+    )
 
     t_debit = tagged_number(F.col("debit"))
     t_credit = tagged_number(F.col("credit"))

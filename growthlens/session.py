@@ -33,6 +33,7 @@ def local_session(app_name: str = "growthlens", cores: int | str = "*", partitio
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
