@@ -24,6 +24,7 @@ from growthlens.plans import (
     quality,
     retention,
     revenue_reports,
+    scoring,
     sketches,
 )
 from growthlens.plans.pipeline import build_models as build_all_models
@@ -441,3 +442,20 @@ def streaming_ledger_latest_state(spark: SparkSession, root: str) -> DataFrame:
 def incremental_ledger_upsert(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "ledger_upsert_stream")
     return stream_ledger.incremental_ledger_upsert(stream_table(spark, table_path(root, "transactions")), out, ckpt)
+
+
+# Scores --------------------------------------------------------------------------
+
+def fraud_risk_classifier(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return scoring.fraud_risk_classifier(t.customers, t.transactions, t.uncleared_transactions)
+
+
+def first_deposit_propensity(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return scoring.first_deposit_propensity(t.product_events, t.customers)
+
+
+def churn_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return scoring.churn_risk_scores(t.transactions, t.uncleared_transactions, t.customers)
