@@ -27,16 +27,17 @@ from growthlens.plans import (
     scoring,
     sketches,
 )
+from growthlens.plans.pipeline import DataTestFailed
 from growthlens.plans.pipeline import build_models as build_all_models
-from growthlens.session import work_dir
+from growthlens.session import prepare, work_dir
 from growthlens.sources import exports
+from growthlens.sources.sinks import materialize_table, materialize_view, write_csv, write_json_lines
+from growthlens.sources.tables import Tables, scan_shards, table_path
 from growthlens.streaming import arrival
 from growthlens.streaming import events as stream_events
 from growthlens.streaming import ledger as stream_ledger
+from growthlens.streaming import sessions as stream_sessions
 from growthlens.streaming.upsert import stream_table
-from growthlens.sources.tables import table_path
-from growthlens.sources.sinks import materialize_table, materialize_view, write_csv, write_json_lines
-from growthlens.sources.tables import Tables
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -60,7 +61,9 @@ def ledger_frame(t: Tables, rules: ledger.RevenueRules = ledger.DEFAULT_REVENUE_
 
 
 def download_attribution(spark: SparkSession, root: str) -> DataFrame:
-    return materialize_view(acquisition.download_attribution(_t(spark, root).app_events), "download_attribution")
+    """First opens with campaign fields, over every daily app-event shard (``app_events*``)."""
+    shards = scan_shards(prepare(spark), table_path(root, "app_events").removesuffix(".parquet"))
+    return materialize_view(acquisition.download_attribution(shards), "download_attribution")
 
 
 def onboarding_events(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +71,12 @@ def onboarding_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deposit_events(spark: SparkSession, root: str) -> DataFrame:
-    return materialize_view(events.deposit_events(_t(spark, root).product_events), "deposit_events")
+    """Deposit events, published as a view once their not-null test passes."""
+    deposits = events.deposit_events(_t(spark, root).product_events)
+    test = quality.deposit_event_not_null_test(deposits).first()
+    if not test["passed"]:
+        raise DataTestFailed(f"{test['test']}: {test['failures']} failing rows")
+    return materialize_view(deposits, "deposit_events")
 
 
 def customer_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -429,6 +437,11 @@ def streaming_deposit_totals_hourly(spark: SparkSession, root: str) -> DataFrame
     )
 
 
+def streaming_sessions(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "sessions_stream")
+    return stream_sessions.streaming_sessions(stream_table(spark, table_path(root, "product_events")), out, ckpt)
+
+
 def streaming_ledger_latest_state(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "ledger_state_stream")
     return stream_ledger.streaming_ledger_latest_state(

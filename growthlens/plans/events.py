@@ -96,7 +96,7 @@ def device_breakdown_onboarding(onboarding: DataFrame) -> DataFrame:
 
 def event_volume_daily(product_events: DataFrame) -> DataFrame:
     """Daily rows, distinct users and distinct insert ids per event name."""
-    insert_id = json_scalar(parse_properties(F.col("properties")), F.col("properties"), "$insert_id")
+    insert_id = event_identity(F.col("properties"))
     return product_events.groupBy(to_utc_day(F.col("time")).alias("day"), "event_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("distinct_id").alias("users"),

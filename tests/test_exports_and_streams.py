@@ -113,3 +113,20 @@ def test_streaming_hourly_matches_batch(spark, data_dir):
     for k in want:
         assert got[k][:2] == want[k][:2]
         assert (got[k][2] is None and want[k][2] is None) or abs(got[k][2] - want[k][2]) < 1e-6
+
+
+def test_streaming_sessions_equal_batch_sessions(spark, data_dir):
+    from pyspark.sql import Window
+    from growthlens.streaming.sessions import streaming_sessions
+
+    path = os.path.join(data_dir, "odd", "product_events.parquet")
+    base = tempfile.mkdtemp(prefix="sessions-test-")
+    got = streaming_sessions(stream_table(spark, path), base + "/out", base + "/ckpt")
+    ev = spark.read.parquet(path).where(F.col("time").isNotNull())
+    w = Window.partitionBy("distinct_id").orderBy("time")
+    gap = F.unix_micros("time") - F.unix_micros(F.lag("time").over(w))
+    starts = ev.withColumn("_new", F.when(gap.isNull() | (gap > 30 * 60 * 1_000_000), 1).otherwise(0))
+    numbered = starts.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    want = numbered.groupBy("distinct_id", "_sid").agg(
+        F.min("time").alias("s"), F.max("time").alias("e"), F.count(F.lit(1)).alias("n"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select("distinct_id", "s", "e", "n").collect()))
