@@ -73,17 +73,31 @@ def top1_per_key(
     keys: Sequence[str | Column],
     order: Sequence[Order],
     columns: Sequence[str] | None = None,
+    unique: str | None = None,
 ) -> DataFrame:
     """The first row per key under ``order``; NULL keys form one group.
 
     Returns ``keys`` followed by ``columns`` (default: all other columns).
     Equivalent to ``row_number() over (partition by keys order by ...) = 1``
     with the order made total by the caller.
+
+    For wide rows, pass ``unique``, a column no two rows share: the winner is
+    then chosen on the narrow (key, order, id) projection, ties broken by the
+    id, and the wide rows are kept by a semi join on the id, so wide rows
+    are never sorted by the aggregation.
     """
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     key_names = [df.select(k).columns[0] for k in key_cols]
     if columns is None:
         columns = [c for c in df.columns if c not in key_names]
+    if unique is not None:
+        narrow_order = list(order) + [asc(unique)]
+        order_cols = [o.expr for o in narrow_order if isinstance(o.expr, str)]
+        narrow = df.select(*key_cols, *[c for c in dict.fromkeys(order_cols) if c not in key_names])
+        winners = top1_per_key(narrow, key_names, narrow_order, columns=[unique])
+        ids = winners.select(F.col(unique).alias("_winner"))
+        kept = df.join(ids, df[unique] == ids["_winner"], "left_semi")
+        return kept.select(*key_cols, *[F.col(c) for c in columns if c not in key_names])
     order_parts: list[Column] = []
     for i, o in enumerate(order):
         order_parts.extend(_ascending_form(df, o, i))

@@ -194,11 +194,14 @@ def customer_profile(
     flat = flatten_customers(customers)
     name = F.col("full_name_source_customer_collection")
     group_key = F.lower(name) if dedupe_ignore_case else name
+    # u_id is unique per document, so the newest document per name is chosen
+    # on a narrow projection and the wide rows are kept by id.
     newest = top1_per_key(
         flat.withColumn("_name_key", group_key),
         ["_name_key"],
-        [desc("created_at_datetime"), asc("u_id")],
+        [desc("created_at_datetime")],
         columns=[n for n, _ in PROFILE_FIELDS],
+        unique="u_id",
     ).drop("_name_key")
 
     card_side = cards.select(
