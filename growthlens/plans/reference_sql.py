@@ -3,6 +3,10 @@
 Each file states, over the input tables registered as views under their
 stored names, what one report returns. The tests run them in DuckDB and
 compare with the Spark result. Timestamps are read in UTC.
+
+Ledger reports start with ``-- uses: priced_ledger`` and read the merged,
+priced ledger stated once in ``priced_ledger.sql``; it is attached to them
+as a common table expression, so each returned statement stands alone.
 """
 
 from __future__ import annotations
@@ -11,7 +15,26 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent
 
+#: Shared statements that other files use but that are not reports themselves.
+SHARED = ("priced_ledger",)
+
+
+def _with_shared(text: str) -> str:
+    first = text.splitlines()[0] if text else ""
+    if not first.startswith("-- uses:"):
+        return text
+    names = [n.strip() for n in first.removeprefix("-- uses:").split(",")]
+    ctes = ",\n".join(f"{n} AS (\n{(SQL_DIR / (n + '.sql')).read_text()}\n)" for n in names)
+    lines = text.splitlines()[1:]
+    comments = [ln for ln in lines if ln.startswith("--")]
+    body = "\n".join(ln for ln in lines if not ln.startswith("--")).lstrip()
+    if body.upper().startswith("WITH "):
+        return "\n".join(comments) + f"\nWITH {ctes},\n" + body[len("WITH "):]
+    return "\n".join(comments) + f"\nWITH {ctes}\n" + body
+
 
 def reference_sql() -> dict[str, str]:
     """Report name -> DuckDB SQL text."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    return {
+        p.stem: _with_shared(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem not in SHARED
+    }
