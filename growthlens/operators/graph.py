@@ -2,9 +2,9 @@
 
 Each round is a distributed join plus a grouped aggregation; the Python
 loop only decides when to stop, from one small aggregate per round. Lineage
-is cut every few rounds with ``checkpoint()`` into the shared checkpoint
-folder (``spark.checkpoint.dir``), so a lost executor recomputes at most a
-few rounds.
+is cut with ``checkpoint()`` into the shared checkpoint folder
+(``spark.checkpoint.dir``), so a lost executor recomputes at most a few
+rounds and plans stay small.
 """
 
 from __future__ import annotations
@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from growthlens.session import checkpoint_root
 
-CHECKPOINT_EVERY = 4
+def _cut(df: DataFrame, round_no: int, every: int = 1) -> DataFrame:
+    """Checkpoint ``df`` (eagerly) every ``every`` rounds; round 0 always.
 
-
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0:
+    A round that reads the previous result twice doubles the plan, so such
+    loops cut every round or two; a round that reads it once grows the plan
+    by one step and can go longer between cuts.
+    """
+    if round_no % every == 0:
         checkpoint_root(df.sparkSession)
         return df.checkpoint(eager=True)
     return df
@@ -42,7 +45,7 @@ def connected_components(members: DataFrame, node: str = "node", link: str = "li
     edges = members.select(F.col(node).alias("n"), F.col(link).alias("v")).where(
         F.col("n").isNotNull() & F.col("v").isNotNull()
     ).distinct()
-    edges = _cut(edges.persist(), 0)
+    edges = _cut(edges, 0)
     labels = members.select(F.col(node).alias("n")).where(F.col("n").isNotNull()).distinct().withColumn(
         "label", F.col("n")
     )
@@ -56,7 +59,7 @@ def connected_components(members: DataFrame, node: str = "node", link: str = "li
         jumped = step.join(parent, step["label"] == parent["pn"], "left").select(
             "n", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label")
         )
-        jumped = _cut(jumped, round_no)
+        jumped = _cut(jumped, round_no, 1)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "n").where(
             F.col("label") != F.col("old")
         ).limit(1).count()
@@ -72,44 +75,51 @@ def pagerank(
     dst: str = "dst",
     weight: str = "weight",
     damping: float = 0.85,
-    tol: float = 1e-12,
-    max_rounds: int = 300,
+    tol: float = 1e-10,
+    max_rounds: int = 400,
+    check_every: int = 5,
+    cut_every: int = 10,
 ) -> DataFrame:
     """Stationary PageRank of a weighted directed graph; ranks sum to 1.
 
     rank(v) = (1 - d)/N + d * (sum over u->v of rank(u) * w(u,v) / out(u)
     + dangling mass / N), where the dangling mass is the rank of nodes
-    without out-edges. Iterates until the L1 change is below ``tol``.
+    without out-edges. Each round reads the previous ranks once (through
+    the edge join), and the dangling mass is a number computed from the
+    cached previous ranks, so the plan grows by one step per round and is
+    cut every ``cut_every`` rounds. Stops when the L1 change of a round is
+    below ``tol`` (checked every ``check_every`` rounds).
     """
     e = edges.select(F.col(src).alias("s"), F.col(dst).alias("t"), F.col(weight).cast("double").alias("w"))
     out_w = e.groupBy("s").agg(F.sum("w").alias("ow"))
-    e = _cut(e.join(out_w, "s").select("s", "t", (F.col("w") / F.col("ow")).alias("p")).persist(), 0)
+    e = _cut(e.join(out_w, "s").select("s", "t", (F.col("w") / F.col("ow")).alias("p")), 0)
     nodes = e.select(F.col("s").alias("n")).union(e.select(F.col("t").alias("n"))).distinct()
     has_out = out_w.select(F.col("s").alias("n"), F.lit(True).alias("has_out"))
-    nodes = _cut(nodes.join(has_out, "n", "left").persist(), 0)
+    nodes = _cut(nodes.join(has_out, "n", "left"), 0)
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select(F.col("n").alias("node"), F.lit(0.0).alias("rank"))
-    ranks = nodes.select("n", "has_out", F.lit(1.0 / n_nodes).alias("r"))
     base = (1.0 - damping) / n_nodes
+    ranks = nodes.select("n", "has_out", F.lit(1.0 / n_nodes).alias("r")).persist()
     for round_no in range(1, max_rounds + 1):
-        dangling = ranks.where(F.col("has_out").isNull()).agg(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
+        dangling = ranks.where(F.col("has_out").isNull()).agg(F.sum("r")).first()[0] or 0.0
         contrib = e.join(ranks.select(F.col("n").alias("s"), "r"), "s").groupBy(F.col("t").alias("n")).agg(
             F.sum(F.col("r") * F.col("p")).alias("c")
         )
-        new = ranks.join(contrib, "n", "left").select(
-            "n",
-            "has_out",
-            F.col("r").alias("old"),
-            (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + dangling / F.lit(n_nodes))).alias(
-                "r"
-            ),
+        new = nodes.join(contrib, "n", "left").select(
+            "n", "has_out",
+            (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dangling / n_nodes))).alias("r"),
         )
-        new = _cut(new, round_no) if round_no % CHECKPOINT_EVERY == 0 else new.persist()
-        delta = new.agg(F.sum(F.abs(F.col("r") - F.col("old")))).first()[0] or 0.0
+        new = _cut(new, round_no, cut_every) if round_no % cut_every == 0 else new.persist()
+        done = False
+        if round_no % check_every == 0:
+            delta = new.join(ranks.select("n", F.col("r").alias("old")), "n").agg(
+                F.sum(F.abs(F.col("r") - F.col("old")))
+            ).first()[0] or 0.0
+            done = delta < tol
         ranks.unpersist()
-        ranks = new.drop("old")
-        if delta < tol:
+        ranks = new
+        if done:
             break
     return ranks.select(F.col("n").alias("node"), F.col("r").alias("rank"))
 
@@ -131,8 +141,8 @@ def follow_pointers(pointers: DataFrame, node: str = "node", parent: str = "pare
         F.when(F.col("k").isNotNull(), F.col("par")).otherwise(F.col("n")).alias("anc"),
         F.when(F.col("k").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("dist"),
     )
-    state = _cut(state.persist(), 0)
-    roots = _cut(state.where(F.col("dist") == 0).select(F.col("n").alias("r")).persist(), 0)
+    state = _cut(state, 0)
+    roots = _cut(state.where(F.col("dist") == 0).select(F.col("n").alias("r")), 0)
     n_nodes = state.count()
     rounds = math.ceil(math.log2(max(n_nodes, 2))) + 1
     for round_no in range(1, rounds + 1):
@@ -142,7 +152,7 @@ def follow_pointers(pointers: DataFrame, node: str = "node", parent: str = "pare
             F.coalesce(F.col("a_anc"), F.col("anc")).alias("anc"),
             (F.col("dist") + F.coalesce(F.col("a_dist"), F.lit(0))).alias("dist"),
         )
-        state = _cut(state, round_no)
+        state = _cut(state, round_no, 2)
         pending = state.join(roots, state["anc"] == roots["r"], "left_anti").limit(1).count()
         if pending == 0:
             break
