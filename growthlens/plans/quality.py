@@ -9,14 +9,22 @@ from growthlens.plans.ledger import DEFAULT_RULES
 
 
 def _report(spark, results: list[tuple[str, Column, DataFrame]]) -> DataFrame:
-    """One row per test from ``(name, failures expression, input)``; each input is aggregated once."""
-    rows = None
+    """One row per test from ``(name, failures expression, input)``.
+
+    Tests over the same input are computed in one aggregation, so each
+    input is scanned once however many tests read it.
+    """
+    groups: dict[int, tuple[DataFrame, list[tuple[str, Column]]]] = {}
     for name, failures, df in results:
-        one = df.agg(F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures")).select(
-            F.lit(name).alias("test"), "failures", (F.col("failures") == 0).alias("passed")
-        )
-        rows = one if rows is None else rows.unionByName(one)
-    return rows
+        groups.setdefault(id(df), (df, []))[1].append((name, failures))
+    rows = None
+    for df, tests in groups.values():
+        agg = df.agg(*[F.coalesce(f, F.lit(0)).cast("bigint").alias(f"_t{i}") for i, (_, f) in enumerate(tests)])
+        stacked = agg.select(F.explode(F.array(*[
+            F.struct(F.lit(name).alias("test"), F.col(f"_t{i}").alias("failures")) for i, (name, _) in enumerate(tests)
+        ])).alias("r")).select("r.test", "r.failures")
+        rows = stacked if rows is None else rows.unionByName(stacked)
+    return rows.select("test", "failures", (F.col("failures") == 0).alias("passed"))
 
 
 def not_null_check(df: DataFrame, column: str, test_name: str | None = None) -> DataFrame:
