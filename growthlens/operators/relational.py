@@ -106,6 +106,31 @@ def top1_per_key(
     return best.select(*[F.col(k) for k in key_names], *[F.col("_best.r." + c).alias(c) for c in columns])
 
 
+def spread_null_key(key: Column, *spread: Column) -> Column:
+    """``key`` as text, or for a NULL key a marker that matches nothing and differs from row to row.
+
+    Rows whose join key is NULL can never match, but a hash join would still
+    send all of them to one partition. Replacing the NULL by a marker plus a
+    hash of other columns spreads them over all partitions; joins built on it
+    keep an explicit ``IS NOT NULL`` test so a marker never matches.
+    """
+    return F.coalesce(key.cast("string"), F.concat(F.lit("\u0000"), F.xxhash64(*spread).cast("string")))
+
+
+def left_join_nullable(left: DataFrame, right: DataFrame, left_key: Column, right_key: str) -> DataFrame:
+    """``left`` left-joined to ``right`` on ``left_key = right[right_key]``; a NULL key never matches.
+
+    NULL keys are spread over partitions (see :func:`spread_null_key`), so a
+    large share of NULL keys does not land in one task. The right key column
+    is dropped from the result.
+    """
+    spread = spread_null_key(left_key, *[F.col(c) for c in left.columns[:4]])
+    joined = left.withColumn("_jk", spread).join(
+        right, (F.col("_jk") == right[right_key].cast("string")) & left_key.isNotNull(), "left"
+    )
+    return joined.drop("_jk", right_key)
+
+
 def join_ignore_case(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "left") -> DataFrame:
     """Join on lower-cased text; no trimming, and a NULL never matches."""
     return left.join(right, F.lower(left[left_key]) == F.lower(right[right_key]), how)

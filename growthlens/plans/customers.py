@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.dates import month_label
 from growthlens.functions.numbers import tagged_number
+from growthlens.operators.relational import left_join_nullable
 
 
 def _norm(col: Column, upper: bool = False) -> Column:
@@ -93,7 +94,7 @@ def fraud_risk_summary(customers: DataFrame, cleared: DataFrame) -> DataFrame:
         F.col("bank_account.card_holder_id").alias("holder"),
     )
     by_holder = _ledger_by_holder(cleared)
-    joined = docs.join(by_holder, docs["holder"] == by_holder["_holder"], "left")
+    joined = left_join_nullable(docs, by_holder, F.col("holder"), "_holder")
     return joined.groupBy("level").agg(
         F.count(F.lit(1)).alias("customers"),
         F.coalesce(F.sum("incidents"), F.lit(0)).cast("bigint").alias("incidents"),
@@ -108,11 +109,11 @@ def referral_performance(customers: DataFrame, cleared: DataFrame) -> DataFrame:
     referred = customers.where(F.col("referring_customer").isNotNull()).select(
         "referring_customer", F.col("bank_account.card_holder_id").alias("holder")
     )
-    joined = referred.join(senders, referred["holder"] == senders["_sender"], "left")
+    joined = left_join_nullable(referred, senders.withColumn("_hit", F.lit(1)), F.col("holder"), "_sender")
     return joined.groupBy("referring_customer").agg(
         F.count(F.lit(1)).alias("referred"),
         F.count("holder").alias("carded"),
-        F.count("_sender").alias("transacted"),
+        F.count("_hit").alias("transacted"),
     )
 
 

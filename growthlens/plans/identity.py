@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.plans.events import deposit_events
-from growthlens.operators.relational import asc, desc, top1_per_key
+from growthlens.operators.relational import asc, desc, left_join_nullable, top1_per_key
 
 #: The flattened customer document: output name and source path, in output order.
 #: A NULL parent struct gives NULL; ``businesses`` reads element 0 only.
@@ -252,7 +252,7 @@ def card_accounts(cards: DataFrame, profile: DataFrame) -> DataFrame:
     prof = profile.select(
         F.lower(F.col("full_name_source_customer_collection")).alias("_name"), "billing_account_type"
     ).where(F.col("_name").isNotNull())
-    return cards.join(prof, F.lower(cards["linked_to_customer_name"]) == prof["_name"], "left").select(
+    return left_join_nullable(cards, prof, F.lower(F.col("linked_to_customer_name")), "_name").select(
         "linked_to_customer_id",
         "date_linked",
         "customer_id",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.dates import days_between
 from growthlens.functions.numbers import tagged_number, tagged_number_of
+from growthlens.operators.relational import left_join_nullable, spread_null_key
 
 
 @dataclass(frozen=True)
@@ -224,17 +225,6 @@ UNCLEARED_COLUMNS = (
 )
 
 
-def spread_null_key(key: Column, *spread: Column) -> Column:
-    """``key``, or for a NULL key a value that matches nothing and differs from row to row.
-
-    Rows whose join key is NULL can never match, but a hash join would still
-    send all of them to one partition. Replacing the NULL by a marker plus a
-    hash of other columns spreads them over all partitions; the join keeps an
-    explicit ``IS NOT NULL`` test so a marker can never match.
-    """
-    return F.coalesce(key.cast("string"), F.concat(F.lit("\u0000"), F.xxhash64(*spread).cast("string")))
-
-
 def reconcile_ledgers(cleared: DataFrame, uncleared: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Full outer join of the two ledgers on ``key``; pending columns get a ``u_`` prefix.
 
@@ -273,15 +263,6 @@ def attach_group_value(df: DataFrame, key: str, per_group: DataFrame, group_key:
     ).drop("_gk", group_key)
 
 
-def left_join_on_text(left: DataFrame, right: DataFrame, left_key: Column, right_key: str) -> DataFrame:
-    """Left join where a NULL key never matches; NULL keys are spread, not piled into one partition."""
-    spread = spread_null_key(left_key, *[F.col(c) for c in left.columns[:4]])
-    joined = left.withColumn("_jk", spread).join(
-        right, (F.col("_jk") == right[right_key]) & left_key.isNotNull(), "left"
-    )
-    return joined.drop("_jk", right_key)
-
-
 def transaction_ledger(
     cleared: DataFrame,
     uncleared: DataFrame,
@@ -311,7 +292,7 @@ def transaction_ledger(
         F.col("status_from_cards"),
         F.col("billing_account_type"),
     ).where(F.col("_p_name").isNotNull())
-    with_profile = left_join_on_text(merged, prof, F.lower(F.col("sender_name")), "_p_name")
+    with_profile = left_join_nullable(merged, prof, F.lower(F.col("sender_name")), "_p_name")
     with_first = attach_group_value(
         with_profile, "sender_id", first_cleared_dates(cleared), "_fd_sender", "first_deposit_date"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.dates import days_between, month_label
+from growthlens.operators.relational import left_join_nullable
 
 
 def total_revenue(zero_nulls: bool = True) -> Column:
@@ -146,7 +147,7 @@ def customer_360(profile: DataFrame, ledger: DataFrame) -> DataFrame:
     join is one to one per profile.
     """
     act = _activity_by_sender(ledger)
-    joined = profile.join(act, profile["customer_id"] == act["_sender"], "left")
+    joined = left_join_nullable(profile, act, F.col("customer_id"), "_sender")
     return joined.select(
         "full_name_source_customer_collection",
         "customer_id",

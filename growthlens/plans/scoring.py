@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import tagged_number_of
+from growthlens.operators.relational import left_join_nullable
 from growthlens.plans.events import DEPOSIT, onboarding_events
 
 #: Fraud risk levels, in label-index order.
@@ -84,7 +85,7 @@ def fraud_features(customers: DataFrame, cleared: DataFrame, uncleared: DataFram
         _norm(F.col("job_category")).alias("job"),
     )
     act = ledger_activity(cleared, uncleared)
-    joined = docs.join(act, docs["holder"] == act["_holder"], "left").drop("_holder")
+    joined = left_join_nullable(docs, act, F.col("holder"), "_holder")
     filled = joined.fillna(0.0, subset=["cleared_rows", "pending_rows", "debit_total", "credit_total", "types"])
     labelled = F.col("label").isin(*RISK_LEVELS)
     return filled.withColumn("in_holdout", labelled & holdout_flag(F.col("u_id"))).withColumn(
