@@ -27,8 +27,8 @@ from growthlens.plans import (
     scoring,
     sketches,
 )
-from growthlens.plans.pipeline import DataTestFailed
-from growthlens.plans.pipeline import build_models as build_all_models
+from growthlens.plans.model_build import DataTestFailed
+from growthlens.plans.model_build import build_models as build_all_models
 from growthlens.session import prepare, work_dir
 from growthlens.sources import exports
 from growthlens.sources.sinks import materialize_table, materialize_view, write_csv, write_json_lines
@@ -472,3 +472,15 @@ def first_deposit_propensity(spark: SparkSession, root: str) -> DataFrame:
 def churn_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return scoring.churn_risk_scores(t.transactions, t.uncleared_transactions, t.customers)
+
+
+# Further reports -------------------------------------------------------------------
+
+def campaign_cost_per_first_open(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return acquisition.campaign_cost_per_first_open(t.ad_stats, t.app_events)
+
+
+def pending_entry_aging(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ledger_checks.pending_entry_aging(t.transactions, t.uncleared_transactions)

@@ -119,3 +119,33 @@ def cost_per_install_monthly(ad_stats: DataFrame, installs: DataFrame) -> DataFr
             F.when(F.col("installs") != 0, F.col("spend") / F.col("installs")),
         )
     )
+
+
+def campaign_cost_per_first_open(ad_stats: DataFrame, app_events: DataFrame) -> DataFrame:
+    """Monthly ad spend, attributed first opens and cost per first open, per ad campaign name.
+
+    Spend comes from ad cost rows by ``segments_date``; first opens are app
+    ``first_open`` events whose last click was that Google Ads campaign, by
+    ``event_date``. Each side is summed per (month, campaign) before a full
+    join, so a campaign with spend and no opens (or the reverse) still
+    shows. The ratio is NULL without opens.
+    """
+    spend = ad_stats.where(F.col("campaign_name").isNotNull()).groupBy(
+        month_label(F.col("segments_date")).alias("month"), F.col("campaign_name").alias("campaign")
+    ).agg((F.sum("metrics_cost_micros") / F.lit(1_000_000.0)).alias("spend"))
+    campaign = F.col("session_traffic_source_last_click.google_ads_campaign.campaign_name")
+    opens = (
+        app_events.where((F.col("event_name") == FIRST_OPEN) & campaign.isNotNull())
+        .groupBy(
+            month_label(F.to_date(F.col("event_date"), "yyyyMMdd")).alias("month"), campaign.alias("campaign")
+        )
+        .agg(F.count(F.lit(1)).alias("first_opens"), F.count_distinct("user_pseudo_id").alias("devices"))
+    )
+    return spend.join(opens, ["month", "campaign"], "full").select(
+        "month",
+        "campaign",
+        "spend",
+        F.coalesce(F.col("first_opens"), F.lit(0)).alias("first_opens"),
+        F.coalesce(F.col("devices"), F.lit(0)).alias("devices"),
+        F.when(F.col("first_opens") > 0, F.col("spend") / F.col("first_opens")).alias("cost_per_first_open"),
+    )

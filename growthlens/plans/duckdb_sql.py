@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, one ``<report>.sql`` file per report beside the report code.
+"""DuckDB statements of what reports return, one ``<report>.sql`` file per report beside the report code.
 
 Each file states, over the input tables registered as views under their
 stored names, what one report returns. The tests run them in DuckDB and
@@ -33,7 +33,7 @@ def _with_shared(text: str) -> str:
     return "\n".join(comments) + f"\nWITH {ctes}\n" + body
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     """Report name -> DuckDB SQL text."""
     return {
         p.stem: _with_shared(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem not in SHARED

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.dates import seconds_between, to_utc_day
 from growthlens.functions.numbers import tagged_number, tagged_number_of
+from growthlens.operators.relational import spread_null_key
 
 
 def balance_continuity_check(cleared: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -176,3 +177,35 @@ def deposit_events_vs_ledger(deposits: DataFrame, cleared: DataFrame) -> DataFra
         lg.alias("ledger_deposits"),
         F.when((a > 0) & (lg > 0), "matched").when(a > 0, "app_only").otherwise("ledger_only").alias("status"),
     )
+
+
+#: Age buckets of pending entries, in days: label and inclusive lower bound.
+AGE_BUCKETS = (("0-1d", 0), ("2-7d", 2), ("8-30d", 8), ("31-90d", 31), ("90d+", 91))
+
+
+def pending_entry_aging(cleared: DataFrame, uncleared: DataFrame) -> DataFrame:
+    """Pending entries that never cleared, by type and age, as of the latest date in either ledger.
+
+    A pending entry has cleared when a cleared entry shares its id; entries
+    without an id cannot clear. Age is whole 24-hour days from the entry's
+    date to the as-of date (a scalar subquery); undated entries form their
+    own ``undated`` bucket. Returns (transaction_type, age_bucket, entries, debit_total).
+    """
+    as_of = (
+        cleared.select("date").unionByName(uncleared.select("date")).agg(F.max("date")).scalar()
+    )
+    cleared_ids = cleared.where(F.col("transaction_id").isNotNull()).select(
+        F.col("transaction_id").alias("_cid")
+    ).distinct()
+    # Entries without an id are spread over partitions by a marker key that matches no id.
+    keyed = uncleared.withColumn(
+        "_k", spread_null_key(F.col("transaction_id"), F.col("date"), F.col("sender_id"), F.col("transaction_type"))
+    )
+    pending = keyed.join(cleared_ids, keyed["_k"] == cleared_ids["_cid"], "left_anti").drop("_k")
+    age = F.timestamp_diff("DAY", F.col("date"), as_of)
+    bucket = F.lit("undated")
+    for label, low in AGE_BUCKETS:  # the last (highest) bound is tested first
+        bucket = F.when(F.col("date").isNotNull() & (age >= low), F.lit(label)).otherwise(bucket)
+    return pending.groupBy("transaction_type", bucket.alias("age_bucket")).agg(
+        F.count(F.lit(1)).alias("entries"), F.sum(tagged_number_of(uncleared, "debit")).alias("debit_total")
+    )

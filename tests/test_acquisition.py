@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from growthlens.plans.acquisition import cost_per_install, download_attribution
 from tests.builders import rows, schema_of, ts

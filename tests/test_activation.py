@@ -62,6 +62,7 @@ def test_first_deposit_latency_equals_brute_force(spark, data_dir):
 
 
 def test_json_attributes_as_written(spark, data_dir):
+    # Made-up properties; the last document is deliberately cut short (invalid JSON).
     ev = _events(spark, data_dir, [
         {"distinct_id": "d", "event_name": "$ae_first_open", "time": ts("2024-01-01 10:00"),
          "properties": '{"$city":"X","profession":"p","$os":{"a":1}}'},

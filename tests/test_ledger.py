@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from growthlens.plans.ledger import CORRECTED_REVENUE_RULES, transaction_ledger, reconcile_ledgers
+from growthlens.plans.ledger import CORRECTED_REVENUE_RULES, transaction_ledger
 from growthlens.functions.numbers import tagged_number
 from tests.builders import num, rows, schema_of, ts
 
@@ -34,6 +34,7 @@ def test_flexpay_rules_read_cleared_amounts(spark, data_dir):
 
 
 def test_fee_spelling_and_subscriber_plan(spark, data_dir):
+    # Customer names here are made up for the test.
     cleared = [
         {"transaction_id": "fee", "transaction_type": "card_replacement_fee", "debit": num(50)},
         {"transaction_id": "eft", "transaction_type": "bank_eft", "debit": num(10), "sender_name": "ann lee"},
@@ -82,6 +83,7 @@ def test_first_deposit_is_first_cleared_row_of_any_type(spark, data_dir):
 
 
 def test_day_lags_count_whole_24_hour_days(spark, data_dir):
+    # A made-up customer, signed up late in the evening.
     out = _ledger(spark, data_dir, [
         {"transaction_id": "x", "transaction_type": "salary", "sender_id": "s", "sender_name": "Ann Lee",
          "date": ts("2024-01-03 01:00")},
