@@ -124,9 +124,16 @@ def open_to_first_deposit_latency(spark: SparkSession, root: str) -> DataFrame:
     return activation.open_to_first_deposit_latency(_t(spark, root).product_events)
 
 
+def _shared_profile(t: Tables) -> DataFrame:
+    """The profile, cached so a report reading it twice (directly and through the ledger) builds it once."""
+    return profile_frame(t).persist()
+
+
 def time_to_first_deposit(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return _table(activation.time_to_first_deposit(ledger_frame(t), profile_frame(t)), "time_to_first_deposit")
+    profile = _shared_profile(t)
+    priced = ledger.transaction_ledger(t.transactions, t.uncleared_transactions, profile)
+    return _table(activation.time_to_first_deposit(priced, profile), "time_to_first_deposit")
 
 
 def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
@@ -189,12 +196,16 @@ def first_deposit_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return revenue_reports.customer_360(profile_frame(t), ledger_frame(t))
+    profile = _shared_profile(t)
+    priced = ledger.transaction_ledger(t.transactions, t.uncleared_transactions, profile)
+    return revenue_reports.customer_360(profile, priced)
 
 
 def dormant_customers(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return revenue_reports.dormant_customers(profile_frame(t), ledger_frame(t))
+    profile = _shared_profile(t)
+    priced = ledger.transaction_ledger(t.transactions, t.uncleared_transactions, profile)
+    return revenue_reports.dormant_customers(profile, priced)
 
 
 # Reports over the raw ledgers ------------------------------------------------
@@ -375,7 +386,7 @@ def ledger_quality_tests(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_quality_tests(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return quality.profile_quality_tests(t.customers, profile_frame(t))
+    return quality.profile_quality_tests(t.customers, _shared_profile(t))
 
 
 # Pipeline, exports and loading ---------------------------------------------------

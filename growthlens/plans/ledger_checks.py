@@ -202,10 +202,10 @@ def pending_entry_aging(cleared: DataFrame, uncleared: DataFrame) -> DataFrame:
         "_k", spread_null_key(F.col("transaction_id"), F.col("date"), F.col("sender_id"), F.col("transaction_type"))
     )
     pending = keyed.join(cleared_ids, keyed["_k"] == cleared_ids["_cid"], "left_anti").drop("_k")
-    age = F.timestamp_diff("DAY", F.col("date"), as_of)
+    pending = pending.withColumn("_age", F.timestamp_diff("DAY", F.col("date"), as_of))
     bucket = F.lit("undated")
     for label, low in AGE_BUCKETS:  # the last (highest) bound is tested first
-        bucket = F.when(F.col("date").isNotNull() & (age >= low), F.lit(label)).otherwise(bucket)
+        bucket = F.when(F.col("_age") >= low, F.lit(label)).otherwise(bucket)
     return pending.groupBy("transaction_type", bucket.alias("age_bucket")).agg(
         F.count(F.lit(1)).alias("entries"), F.sum(tagged_number_of(uncleared, "debit")).alias("debit_total")
     )

@@ -166,14 +166,13 @@ def customer_360(profile: DataFrame, ledger: DataFrame) -> DataFrame:
 def dormant_customers(profile: DataFrame, ledger: DataFrame, days: int = 90) -> DataFrame:
     """Profiles with an id and no ledger activity in the ``days`` before the ledger's last date.
 
-    The as-of date is a scalar subquery (one global aggregate), not a join.
+    Latest dates are aggregated per sender once (the NULL sender included);
+    the as-of date is a scalar subquery over that small aggregate, not a
+    join and not a second pass over the ledger.
     """
-    as_of = ledger.agg(F.max("date")).scalar()
-    last = (
-        ledger.where(F.col("sender_id").isNotNull())
-        .groupBy(F.col("sender_id").alias("_sender"))
-        .agg(F.max("date").alias("last_activity"))
-    )
+    per_sender = ledger.groupBy(F.col("sender_id").alias("_sender")).agg(F.max("date").alias("last_activity"))
+    as_of = per_sender.agg(F.max("last_activity")).scalar()
+    last = per_sender.where(F.col("_sender").isNotNull())
     prof = profile.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "full_name_source_customer_collection"
     )
