@@ -112,8 +112,11 @@ def spread_null_key(key: Column, *spread: Column) -> Column:
     Rows whose join key is NULL can never match, but a hash join would still
     send all of them to one partition. Replacing the NULL by a marker plus a
     hash of other columns spreads them over all partitions; joins built on it
-    keep an explicit ``IS NOT NULL`` test so a marker never matches.
+    keep an explicit ``IS NOT NULL`` test so a marker never matches. The
+    hash is only evaluated for rows whose key is NULL.
     """
+    if not spread:
+        raise ValueError("spread_null_key needs at least one column to hash")
     return F.coalesce(key.cast("string"), F.concat(F.lit("\u0000"), F.xxhash64(*spread).cast("string")))
 
 
@@ -124,7 +127,7 @@ def left_join_nullable(left: DataFrame, right: DataFrame, left_key: Column, righ
     large share of NULL keys does not land in one task. The right key column
     is dropped from the result.
     """
-    spread = spread_null_key(left_key, *[F.col(c) for c in left.columns[:4]])
+    spread = spread_null_key(left_key, *[F.col(c) for c in left.columns])
     joined = left.withColumn("_jk", spread).join(
         right, (F.col("_jk") == right[right_key].cast("string")) & left_key.isNotNull(), "left"
     )

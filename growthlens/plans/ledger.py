@@ -233,17 +233,25 @@ def reconcile_ledgers(cleared: DataFrame, uncleared: DataFrame, key: str = "tran
     """
     u = uncleared.select(*[F.col(c).alias("u_" + c) for c in uncleared.columns])
     uk = "u_" + key
-    c_spread = [F.col(c) for c in ("date", "sender_id", "transaction_type") if c in cleared.columns]
-    u_spread = [F.col("u_" + c) for c in ("date", "sender_id", "transaction_type") if c in uncleared.columns]
+    # Hashes of whole rows spread rows without a key; they are computed only for those rows.
+    c_spread = [F.col(c) for c in cleared.columns]
+    u_spread = [F.col("u_" + c) for c in uncleared.columns]
     left = cleared.withColumn("_ck", spread_null_key(F.col(key), *c_spread))
     right = u.withColumn("_uk", spread_null_key(F.col(uk), *u_spread))
     cond = (F.col("_ck") == F.col("_uk")) & F.col(key).isNotNull() & F.col(uk).isNotNull()
     return left.join(right, cond, "full").drop("_ck", "_uk")
 
 
-def first_cleared_dates(cleared: DataFrame) -> DataFrame:
-    """Earliest cleared date per cleared sender (NULL senders form one group)."""
-    return cleared.groupBy(F.col("sender_id").alias("_fd_sender")).agg(F.min("date").alias("first_deposit_date"))
+def first_cleared_dates(cleared: DataFrame, deposit_types: tuple[str, ...] | None = None) -> DataFrame:
+    """Earliest cleared date per cleared sender (NULL senders form one group).
+
+    By default any cleared row counts as the first deposit, as the ledger
+    has always reported it; ``deposit_types`` counts only those types.
+    """
+    date = F.col("date")
+    if deposit_types is not None:
+        date = F.when(F.col("transaction_type").isin(*deposit_types), date)
+    return cleared.groupBy(F.col("sender_id").alias("_fd_sender")).agg(F.min(date).alias("first_deposit_date"))
 
 
 def attach_group_value(df: DataFrame, key: str, per_group: DataFrame, group_key: str, value: str) -> DataFrame:
@@ -254,7 +262,7 @@ def attach_group_value(df: DataFrame, key: str, per_group: DataFrame, group_key:
     """
     groups = per_group.where(F.col(group_key).isNotNull())
     null_value = per_group.where(F.col(group_key).isNull()).select(value).scalar()
-    spread = spread_null_key(F.col(key), *[F.col(c) for c in df.columns[:4]])
+    spread = spread_null_key(F.col(key), *[F.col(c) for c in df.columns])
     joined = df.withColumn("_gk", spread).join(
         groups, (F.col("_gk") == F.col(group_key)) & F.col(key).isNotNull(), "left"
     )
@@ -269,6 +277,7 @@ def transaction_ledger(
     profile: DataFrame,
     rules: RevenueRules = DEFAULT_REVENUE_RULES,
     calendar_days: bool = False,
+    deposit_types: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """The merged, classified and priced ledger (91 columns).
 
@@ -283,6 +292,7 @@ def transaction_ledger(
     * Categories and measures read the cleared type and amounts (pending-only
       rows are ``Unknown`` and earn 0) unless ``rules.classify_uncleared``.
     * Day lags are whole 24-hour days, or calendar days with ``calendar_days``.
+    * ``deposit_types`` restricts which cleared types count as a first deposit.
     """
     merged = reconcile_ledgers(cleared, uncleared)
     prof = profile.select(
@@ -294,7 +304,7 @@ def transaction_ledger(
     ).where(F.col("_p_name").isNotNull())
     with_profile = left_join_nullable(merged, prof, F.lower(F.col("sender_name")), "_p_name")
     with_first = attach_group_value(
-        with_profile, "sender_id", first_cleared_dates(cleared), "_fd_sender", "first_deposit_date"
+        with_profile, "sender_id", first_cleared_dates(cleared, deposit_types), "_fd_sender", "first_deposit_date"
     )
 
     t_debit = tagged_number(F.col("debit"))

@@ -71,6 +71,15 @@ def test_null_ids_never_match(spark, data_dir):
 
 
 def test_first_deposit_is_first_cleared_row_of_any_type(spark, data_dir):
+    cleared = [
+        {"transaction_id": "x", "transaction_type": "bank_eft", "sender_id": "s", "date": ts("2024-01-01 10:00")},
+        {"transaction_id": "y", "transaction_type": "salary", "sender_id": "s", "date": ts("2024-01-05 10:00")},
+    ]
+    c = rows(spark, schema_of(spark, data_dir, "cleared_transactions"), cleared)
+    u = rows(spark, schema_of(spark, data_dir, "uncleared_transactions"), [])
+    p = spark.createDataFrame([], PROFILE_SCHEMA)
+    only_deposits = transaction_ledger(c, u, p, deposit_types=("salary",)).collect()
+    assert {r["first_deposit_date"] for r in only_deposits} == {ts("2024-01-05 10:00").replace(tzinfo=None)}
     out = _ledger(spark, data_dir, [
         {"transaction_id": "x", "transaction_type": "bank_eft", "sender_id": "s", "date": ts("2024-01-01 10:00")},
         {"transaction_id": "y", "transaction_type": "salary", "sender_id": "s", "date": ts("2024-01-05 10:00")},
