@@ -129,16 +129,19 @@ def _shared_profile(t: Tables) -> DataFrame:
     return profile_frame(t).persist()
 
 
+def activity_frame(t: Tables) -> DataFrame:
+    """Merged ledger entries (id, sender, date) for reports on senders' dates."""
+    return ledger.merged_activity(t.transactions, t.uncleared_transactions)
+
+
 def time_to_first_deposit(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    profile = _shared_profile(t)
-    priced = ledger.transaction_ledger(t.transactions, t.uncleared_transactions, profile)
-    return _table(activation.time_to_first_deposit(priced, profile), "time_to_first_deposit")
+    return _table(activation.time_to_first_deposit(activity_frame(t), profile_frame(t)), "time_to_first_deposit")
 
 
 def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return _table(
-        retention.retention_cohorts(ledger_frame(_t(spark, root))), "retention_cohorts", ["cohort_date"]
+        retention.retention_cohorts(activity_frame(_t(spark, root))), "retention_cohorts", ["cohort_date"]
     )
 
 
@@ -183,11 +186,11 @@ def lending_repayment_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_active_senders(spark: SparkSession, root: str) -> DataFrame:
-    return retention.monthly_active_senders(ledger_frame(_t(spark, root)))
+    return retention.monthly_active_senders(activity_frame(_t(spark, root)))
 
 
 def retention_rates(spark: SparkSession, root: str) -> DataFrame:
-    return retention.retention_rates(retention.retention_cohorts(ledger_frame(_t(spark, root))))
+    return retention.retention_rates(retention.retention_cohorts(activity_frame(_t(spark, root))))
 
 
 def first_deposit_by_category(spark: SparkSession, root: str) -> DataFrame:

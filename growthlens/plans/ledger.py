@@ -242,6 +242,19 @@ def reconcile_ledgers(cleared: DataFrame, uncleared: DataFrame, key: str = "tran
     return left.join(right, cond, "full").drop("_ck", "_uk")
 
 
+def merged_activity(cleared: DataFrame, uncleared: DataFrame) -> DataFrame:
+    """The merged ledger's ``transaction_id``, ``sender_id`` and ``date`` only, one row per merged entry.
+
+    The full ledger can repeat an entry once per matching profile (case
+    variants of a name); reports that count distinct senders or take a
+    sender's earliest date get the same answer from this narrower input,
+    which skips the profile join altogether.
+    """
+    cols = ["transaction_id", "sender_id", "date"]
+    merged = reconcile_ledgers(cleared.select(*cols), uncleared.select(*cols))
+    return merged.select(*[F.coalesce(F.col(c), F.col("u_" + c)).alias(c) for c in cols])
+
+
 def first_cleared_dates(cleared: DataFrame, deposit_types: tuple[str, ...] | None = None) -> DataFrame:
     """Earliest cleared date per cleared sender (NULL senders form one group).
 
