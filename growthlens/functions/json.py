@@ -31,7 +31,10 @@ def json_scalar(parsed: Column, text: Column, key: str) -> Column:
 
     ``parsed`` is :func:`parse_properties` of ``text``. Numbers are copied
     from the raw text, so ``150.00`` stays ``150.00`` rather than being
-    re-rendered from a binary value.
+    re-rendered from a binary value. The raw text is the first
+    ``"key": number`` in the document; it is used only when it has the
+    parsed value, otherwise (the key also appears nested earlier) the
+    parsed value is rendered instead.
     """
     path = _path(key)
     value = F.try_variant_get(parsed, path, "variant")
@@ -46,7 +49,10 @@ def json_scalar(parsed: Column, text: Column, key: str) -> Column:
         .when(kind == F.lit("BOOLEAN"), F.try_variant_get(parsed, path, "string"))
         .when(
             kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"),
-            F.when(number != F.lit(""), number).otherwise(F.try_variant_get(parsed, path, "string")),
+            F.when(
+                (number != F.lit("")) & (number.try_cast("double") == F.try_variant_get(parsed, path, "double")),
+                number,
+            ).otherwise(F.try_variant_get(parsed, path, "string")),
         )
     )
 

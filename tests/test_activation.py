@@ -103,3 +103,12 @@ def test_retention_example(spark):
     jan = out[1]
     assert jan["cohort_date"] == dt.date(2024, 1, 1)
     assert [jan[f"month_{k}"] for k in range(12)] == [2, 1, None, 1] + [None] * 8
+
+
+def test_number_text_comes_from_the_top_level_key(spark, data_dir):
+    # Made-up properties where the key also appears inside a nested object first.
+    ev = _events(spark, data_dir, [
+        {"distinct_id": "d", "event_name": "account_deposit", "time": ts("2024-01-01 10:00"),
+         "properties": '{"meta":{"amount":7},"amount":12.50}'},
+    ])
+    assert events.deposit_events(ev).collect()[0]["amount"] == "12.5"
