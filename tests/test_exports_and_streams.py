@@ -130,3 +130,50 @@ def test_streaming_sessions_equal_batch_sessions(spark, data_dir):
     want = numbered.groupBy("distinct_id", "_sid").agg(
         F.min("time").alias("s"), F.max("time").alias("e"), F.count(F.lit(1)).alias("n"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select("distinct_id", "s", "e", "n").collect()))
+
+
+def test_ledger_upsert_replaces_changed_documents_and_resumes(spark, data_dir):
+    from growthlens.streaming.ledger import incremental_ledger_upsert
+    from growthlens.sources.sinks import list_dirs
+
+    base = tempfile.mkdtemp(prefix="upsert-test-")
+    landing = os.path.join(base, "landing")
+    src = spark.read.parquet(os.path.join(data_dir, "sf0.001", "cleared_transactions.parquet"))
+    first = src.where(F.col("transaction_id").isNotNull()).limit(20)
+    first.coalesce(1).write.parquet(landing, mode="append")
+    out = incremental_ledger_upsert(stream_table(spark, landing), base + "/table", base + "/ckpt")
+    assert out.count() == first.select("transaction_id").distinct().count()
+    # A later document for the same ids, settled later, with a new state.
+    changed = first.limit(5).withColumn("state", F.lit("reversed")).withColumn(
+        "date_settled", F.col("date_settled") + F.expr("INTERVAL 1 DAY"))
+    changed.coalesce(1).write.parquet(landing, mode="append")
+    out = incremental_ledger_upsert(stream_table(spark, landing), base + "/table", base + "/ckpt")
+    states = {r["transaction_id"]: r["state"] for r in out.collect()}
+    assert all(states[r["transaction_id"]] == "reversed" for r in changed.collect())
+    versions = list_dirs(spark, base + "/table")
+    incremental_ledger_upsert(stream_table(spark, landing), base + "/table", base + "/ckpt")
+    assert list_dirs(spark, base + "/table") == versions
+
+
+def test_ledger_latest_state_is_order_free_and_resumes(spark, data_dir):
+    from growthlens.streaming.ledger import streaming_ledger_latest_state
+
+    folder = os.path.join(data_dir, "odd")
+    base = tempfile.mkdtemp(prefix="state-test-")
+    out = streaming_ledger_latest_state(
+        stream_table(spark, os.path.join(folder, "cleared_transactions.parquet")),
+        stream_table(spark, os.path.join(folder, "uncleared_transactions.parquet")), base + "/out", base + "/ckpt",
+    ).collect()
+    cleared = spark.read.parquet(os.path.join(folder, "cleared_transactions.parquet"))
+    pending = spark.read.parquet(os.path.join(folder, "uncleared_transactions.parquet"))
+    ids = cleared.select("transaction_id").union(pending.select("transaction_id")).where(
+        F.col("transaction_id").isNotNull()).distinct().count()
+    assert len(out) == ids
+    both = {r["transaction_id"] for r in out if r["seen_pending"] and r["seen_cleared"]}
+    common = cleared.select("transaction_id").intersect(pending.select("transaction_id"))
+    assert both == {r[0] for r in common.collect() if r[0] is not None}
+    again = streaming_ledger_latest_state(
+        stream_table(spark, os.path.join(folder, "cleared_transactions.parquet")),
+        stream_table(spark, os.path.join(folder, "uncleared_transactions.parquet")), base + "/out", base + "/ckpt",
+    ).collect()
+    assert sorted(map(tuple, again), key=str) == sorted(map(tuple, out), key=str)
