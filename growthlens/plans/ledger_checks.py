@@ -31,18 +31,22 @@ def balance_continuity_check(cleared: DataFrame, tolerance: float = 0.005) -> Da
 def duplicate_transaction_report(cleared: DataFrame) -> DataFrame:
     """Ids with more than one cleared row, and whether all copies are identical.
 
-    Copies are identical when the smallest and largest whole row of the id
-    are equal (NULL equal to NULL), which needs two running values per id
-    rather than the set of its rows.
+    Repeated ids are found on the id column alone; only their rows are
+    then compared whole. Copies are identical when the smallest and largest
+    whole row of the id are equal (NULL equal to NULL), which needs two
+    running values per id rather than the set of its rows.
     """
-    row = F.struct(*[F.col(c) for c in cleared.columns])
-    return (
-        cleared.where(F.col("transaction_id").isNotNull())
-        .groupBy("transaction_id")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    keyed = cleared.where(F.col("transaction_id").isNotNull())
+    repeated = (
+        keyed.groupBy(F.col("transaction_id").alias("_id")).agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
-        .select("transaction_id", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
     )
+    rows = keyed.join(repeated, keyed["transaction_id"] == repeated["_id"], "left_semi")
+    row = F.struct(*[F.col(c) for c in cleared.columns])
+    compared = rows.groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
+    )
+    return compared.select("transaction_id", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
 
 
 def ledger_reconciliation_report(cleared: DataFrame, uncleared: DataFrame) -> DataFrame:
