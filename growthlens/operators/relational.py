@@ -134,19 +134,6 @@ def left_join_nullable(left: DataFrame, right: DataFrame, left_key: Column, righ
     return joined.drop("_jk", right_key)
 
 
-def join_ignore_case(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "left") -> DataFrame:
-    """Join on lower-cased text; no trimming, and a NULL never matches."""
-    return left.join(right, F.lower(left[left_key]) == F.lower(right[right_key]), how)
-
-
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Stack results by column name, keeping duplicates."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df)
-    return out
-
-
 def limit_rows(df: DataFrame, n: int, order: Sequence[str] | None = None) -> DataFrame:
     """The first ``n`` rows in ascending order of ``order`` (default: every column), NULLs first.
 
@@ -155,8 +142,3 @@ def limit_rows(df: DataFrame, n: int, order: Sequence[str] | None = None) -> Dat
     """
     cols = list(order) if order else df.columns
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in cols]).limit(n)
-
-
-def count_distinct_exact(*cols: Column | str) -> Column:
-    """Exact distinct count; never the approximate form."""
-    return F.count_distinct(*[F.col(c) if isinstance(c, str) else c for c in cols])

@@ -143,18 +143,6 @@ def read_snapshot(spark: SparkSession, root: str, day: str, fmt: str = "parquet"
     return out
 
 
-def snapshot_collection(spark: SparkSession, root: str, day: str, name: str, fmt: str = "parquet") -> DataFrame:
-    run = _current_run(spark, f"{root.rstrip('/')}/day={day}")
-    if run is None:
-        raise FileNotFoundError(f"no complete snapshot for {day}")
-    return spark.read.format(fmt).load(f"{run}/{name}")
-
-
-# Schemaless documents ------------------------------------------------------------
-
-NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-
-
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """JSON-lines documents as one ``VARIANT`` column ``doc``, whatever their shapes."""
     return spark.read.option("singleVariantColumn", "doc").json(path)
