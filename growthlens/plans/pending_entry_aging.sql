@@ -1,6 +1,6 @@
 -- Pending entries without a cleared entry of the same id, by type and age bucket as of the latest ledger date.
 WITH as_of AS (
-    SELECT MAX(d) AS as_of FROM (SELECT date AS d FROM cleared_transactions UNION ALL SELECT date FROM uncleared_transactions)
+    SELECT timezone('UTC', MAX(d)) AS as_of FROM (SELECT date AS d FROM cleared_transactions UNION ALL SELECT date FROM uncleared_transactions)
 ), pending AS (
     SELECT u.* FROM uncleared_transactions u
     WHERE u.transaction_id IS NULL
@@ -8,10 +8,10 @@ WITH as_of AS (
 ), aged AS (
     SELECT transaction_type, COALESCE(CAST(debit."integer" AS DOUBLE), debit."float") AS debit,
            CASE WHEN date IS NULL THEN 'undated'
-                WHEN date_sub('day', date, (SELECT as_of FROM as_of)) >= 91 THEN '90d+'
-                WHEN date_sub('day', date, (SELECT as_of FROM as_of)) >= 31 THEN '31-90d'
-                WHEN date_sub('day', date, (SELECT as_of FROM as_of)) >= 8 THEN '8-30d'
-                WHEN date_sub('day', date, (SELECT as_of FROM as_of)) >= 2 THEN '2-7d'
+                WHEN date_sub('day', timezone('UTC', date), (SELECT as_of FROM as_of)) >= 91 THEN '90d+'
+                WHEN date_sub('day', timezone('UTC', date), (SELECT as_of FROM as_of)) >= 31 THEN '31-90d'
+                WHEN date_sub('day', timezone('UTC', date), (SELECT as_of FROM as_of)) >= 8 THEN '8-30d'
+                WHEN date_sub('day', timezone('UTC', date), (SELECT as_of FROM as_of)) >= 2 THEN '2-7d'
                 ELSE '0-1d' END AS age_bucket
     FROM pending
 )
