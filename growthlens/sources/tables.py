@@ -37,15 +37,32 @@ def scan_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def scan_shards(spark: SparkSession, prefix: str) -> DataFrame:
+def scan_shards(spark: SparkSession, prefix: str, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
     """Read every table whose path starts with ``prefix`` as one input.
 
     Daily event exports arrive as one table per day (``events_20240101`` and
     so on); a glob reads them as a single relation and merges their schemas.
-    An exact path without shards is read as it is.
+    With ``first_day`` and/or ``last_day`` (``YYYYMMDD``, inclusive) only the
+    shards whose name ends in a day within the bounds are read, so the other
+    days' files are never opened; shards without a day suffix are then left
+    out.
     """
     prepare(spark)
-    return spark.read.option("mergeSchema", "true").parquet(prefix + "*")
+    reader = spark.read.option("mergeSchema", "true")
+    if first_day is None and last_day is None:
+        return reader.parquet(prefix + "*")
+    jvm = spark._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(prefix + "*")
+    fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    chosen = []
+    for status in fs.globStatus(pattern) or []:
+        name = status.getPath().getName().removesuffix(".parquet")
+        day = name[-8:]
+        if len(name) >= 8 and day.isdigit() and (first_day or day) <= day <= (last_day or day):
+            chosen.append(str(status.getPath()))
+    if not chosen:
+        raise FileNotFoundError(f"no shards of {prefix} between {first_day} and {last_day}")
+    return reader.parquet(*chosen)
 
 
 class Tables:

@@ -52,3 +52,17 @@ def test_nested_fields_are_pruned_in_the_scan(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "user_pseudo_id" not in plan.split("ReadSchema")[1].split("\n")[0]
     assert "PythonUDF" not in plan and "CartesianProduct" not in plan
+
+
+def test_shards_are_read_as_one_table_and_pruned_by_day(spark, data_dir):
+    import tempfile
+
+    from growthlens.sources.tables import scan_shards
+
+    folder = tempfile.mkdtemp(prefix="shards-test-")
+    src = spark.read.parquet(f"{data_dir}/sf0.001/app_events.parquet")
+    for day in ("20240101", "20240102", "20240103"):
+        src.limit(3).write.parquet(f"{folder}/events_{day}")
+    assert scan_shards(spark, f"{folder}/events_").count() == 9
+    assert scan_shards(spark, f"{folder}/events_", first_day="20240102").count() == 6
+    assert scan_shards(spark, f"{folder}/events_", "20240101", "20240101").count() == 3
