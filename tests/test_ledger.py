@@ -117,3 +117,22 @@ def test_ledger_has_91_columns_in_order(spark, data_dir):
     assert len(out.columns) == 91
     assert out.columns[:4] == ["date", "download_date", "account_issued_date", "first_deposit_date"]
     assert out.columns[-4:] == ["transaction_category", "revenue_bank_eft", "mrr_amount", "VAS_revenue"]
+
+
+def test_both_lookup_strategies_give_the_same_ledger(spark, data_dir):
+    import os
+
+    from growthlens.plans.identity import customer_profile
+    from growthlens.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_dir, "odd"))
+    profile = customer_profile(t.customers, t.cards, t.product_events)
+    cols = ["transaction_id", "sender_id", "date", "download_date", "first_deposit_date", "billing_account_type",
+            "transaction_category", "mrr_amount", "debit", "credit"]
+    small = transaction_ledger(t.transactions, t.uncleared_transactions, profile).select(*cols).collect()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = transaction_ledger(t.transactions, t.uncleared_transactions, profile).select(*cols).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(map(tuple, small), key=str) == sorted(map(tuple, large), key=str)
