@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from growthlens.functions.numbers import parse_amount_text
 from growthlens.plans.events import DEPOSIT, EVENT_COLUMNS, attribute, event_identity
 from growthlens.sources.sinks import read_table
-from growthlens.streaming.upsert import upsert_batch
+from growthlens.streaming.upsert import append_batch, read_appended, upsert_batch
 
 #: How far behind the greatest event time seen event-time state may be closed.
 LATENESS = "11 days"
@@ -84,7 +84,9 @@ def streaming_deposit_totals_hourly(events: DataFrame, output: str, checkpoint:
     The stream aggregates per (UTC hour, depositor) under a watermark, so
     an hour's state is dropped once the stream has moved the lateness bound
     past it; each micro-batch upserts the changed (hour, depositor) rows and
-    the report sums them per hour.
+    the report sums them per hour. Hours that can no longer change (they end
+    more than the lateness bound before the latest hour seen) are appended
+    once to ``<output>_finished``.
     """
     deposits = events.where((F.col("event_name") == DEPOSIT) & F.col("time").isNotNull()).withColumn(
         "_props", F.try_parse_json("properties")
@@ -100,15 +102,27 @@ def streaming_deposit_totals_hourly(events: DataFrame, output: str, checkpoint:
             "distinct_id", "deposits", "amount", "parsed",
         )
     )
-    _run(
-        per_user.writeStream.outputMode("update").foreachBatch(
-            lambda df, bid: upsert_batch(df, output, ["window_start", "distinct_id"], bid)
-        ),
-        checkpoint,
-    )
+    finished_loc = output.rstrip("/") + "_finished"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(batch, output, ["window_start", "distinct_id"], batch_id)
+        hours = hourly_report(read_table(batch.sparkSession, output))
+        latest = hours.agg(F.max("window_end")).scalar()
+        closed = hours.where(F.col("window_end") <= latest - F.expr(f"INTERVAL {LATENESS}"))
+        done = read_appended(batch.sparkSession, finished_loc, FINISHED_SCHEMA).select(
+            F.col("window_start").alias("_done"))
+        fresh = closed.join(done, closed["window_start"] == done["_done"], "left_anti")
+        append_batch(fresh, finished_loc, batch_id)
+
+    _run(per_user.writeStream.outputMode("update").foreachBatch(on_batch), checkpoint)
     return hourly_report(read_table(events.sparkSession, output))
 
 
+FINISHED_SCHEMA = (
+    "window_start timestamp, window_end timestamp, deposits bigint, depositors bigint, total_amount double"
+)
+
+
 def hourly_report(per_user: DataFrame) -> DataFrame:
     return per_user.groupBy("window_start", "window_end").agg(
         F.sum("deposits").cast("bigint").alias("deposits"),

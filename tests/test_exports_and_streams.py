@@ -177,3 +177,18 @@ def test_ledger_latest_state_is_order_free_and_resumes(spark, data_dir):
         stream_table(spark, os.path.join(folder, "uncleared_transactions.parquet")), base + "/out", base + "/ckpt",
     ).collect()
     assert sorted(map(tuple, again), key=str) == sorted(map(tuple, out), key=str)
+
+
+def test_finished_hours_are_appended_once(spark, data_dir):
+    from growthlens.streaming.upsert import read_appended
+
+    path = os.path.join(data_dir, "odd", "product_events.parquet")
+    base = tempfile.mkdtemp(prefix="finished-test-")
+    report = stream_events.streaming_deposit_totals_hourly(stream_table(spark, path), base + "/out", base + "/ckpt")
+    finished = read_appended(spark, base + "/out_finished", stream_events.FINISHED_SCHEMA)
+    rows = {r["window_start"]: tuple(r) for r in report.collect()}
+    done = [tuple(r) for r in finished.select(*report.columns).collect()]
+    assert done and len(done) == len({d[0] for d in done})
+    assert all(rows[d[0]] == d for d in done)
+    latest = max(r[1] for r in rows.values())
+    assert all(d[1] <= latest - dt.timedelta(days=11) for d in done)
