@@ -125,8 +125,12 @@ def open_to_first_deposit_latency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _shared_profile(t: Tables) -> DataFrame:
-    """The profile, cached so a report reading it twice (directly and through the ledger) builds it once."""
-    return profile_frame(t).persist()
+    """The profile written once as a table, for reports that read it twice (directly and through the ledger).
+
+    Writing it to the shared folder, rather than caching it, keeps no
+    executor memory across reports and survives the loss of an executor.
+    """
+    return _table(profile_frame(t), "customer_profile")
 
 
 def activity_frame(t: Tables) -> DataFrame:
