@@ -4,9 +4,10 @@ Each file states, over the input tables registered as views under their
 stored names, what one report returns. The tests run them in DuckDB and
 compare with the Spark result. Timestamps are read in UTC.
 
-Ledger reports start with ``-- uses: priced_ledger`` and read the merged,
-priced ledger stated once in ``priced_ledger.sql``; it is attached to them
-as a common table expression, so each returned statement stands alone.
+Reports that start with ``-- uses: <names>`` read shared statements —
+the merged, priced ledger (``priced_ledger.sql``) and the resolved profile
+ids (``profile_ids.sql``); they are attached as common table expressions,
+so each returned statement stands alone.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent
 
 #: Shared statements that other files use but that are not reports themselves.
-SHARED = ("priced_ledger",)
+SHARED = ("priced_ledger", "profile_ids")
 
 
 def _with_shared(text: str) -> str:
