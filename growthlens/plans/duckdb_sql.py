@@ -34,8 +34,32 @@ def _with_shared(text: str) -> str:
     return "\n".join(comments) + f"\nWITH {ctes}\n" + body
 
 
+#: The model build's row counts, as (model, materialized) in build order.
+BUILT_MODELS = (
+    ("download_attribution", "view"), ("onboarding_events", "view"), ("deposit_events", "view"),
+    ("onboarding_journey", "view"), ("open_to_event_latency", "view"), ("customer_profile", "table"),
+    ("card_accounts", "table"), ("transaction_ledger", "table"), ("time_to_first_deposit", "table"),
+    ("retention_cohorts", "table"), ("cost_per_install", "table"),
+)
+
+#: Models whose row count is that of a shared statement.
+COUNTED_AS = {"customer_profile": "profile_ids", "transaction_ledger": "priced_ledger"}
+
+
+def _build_models(statements: dict[str, str]) -> str:
+    """Row counts of every built model, from the statements of the models themselves."""
+    parts = []
+    for model, kind in BUILT_MODELS:
+        source = COUNTED_AS.get(model)
+        text = (SQL_DIR / f"{source}.sql").read_text() if source else statements[model]
+        parts.append(f"SELECT '{model}' AS model, '{kind}' AS materialized, COUNT(*) AS row_count FROM (\n{text}\n)")
+    return "-- Row counts of the built models.\n" + "\nUNION ALL\n".join(parts)
+
+
 def duckdb_statements() -> dict[str, str]:
     """Report name -> DuckDB SQL text."""
-    return {
+    statements = {
         p.stem: _with_shared(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem not in SHARED
     }
+    statements["build_models"] = _build_models(statements)
+    return statements
