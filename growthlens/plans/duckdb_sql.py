@@ -1,4 +1,5 @@
-"""DuckDB statements of what reports return, one ``<report>.sql`` file per report beside the report code.
+"""DuckDB statements of what reports return, one ``<report>.sql`` file per report beside the report code
+(in ``plans``, ``sources`` or ``streaming``).
 
 Each file states, over the input tables registered as views under their
 stored names, what one report returns. The tests run them in DuckDB and
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent
+PACKAGE_DIR = SQL_DIR.parent
 
 #: Shared statements that other files use but that are not reports themselves.
 SHARED = ("priced_ledger", "profile_ids")
@@ -59,7 +61,7 @@ def _build_models(statements: dict[str, str]) -> str:
 def duckdb_statements() -> dict[str, str]:
     """Report name -> DuckDB SQL text."""
     statements = {
-        p.stem: _with_shared(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem not in SHARED
+        p.stem: _with_shared(p.read_text()) for p in sorted(PACKAGE_DIR.rglob("*.sql")) if p.stem not in SHARED
     }
     statements["build_models"] = _build_models(statements)
     return statements
