@@ -137,7 +137,7 @@ def campaign_cost_per_first_open(ad_stats: DataFrame, app_events: DataFrame) ->
     opens = (
         app_events.where((F.col("event_name") == FIRST_OPEN) & campaign.isNotNull())
         .groupBy(
-            month_label(F.to_date(F.col("event_date"), "yyyyMMdd")).alias("month"), campaign.alias("campaign")
+            month_label(F.try_to_date(F.col("event_date"), "yyyyMMdd")).alias("month"), campaign.alias("campaign")
         )
         .agg(F.count(F.lit(1)).alias("first_opens"), F.count_distinct("user_pseudo_id").alias("devices"))
     )

@@ -4,7 +4,7 @@ WITH spend AS (
            CAST(SUM(metrics_cost_micros) AS DOUBLE) / 1000000.0 AS spend
     FROM ad_stats WHERE campaign_name IS NOT NULL GROUP BY 1, 2
 ), opens AS (
-    SELECT strftime(strptime(event_date, '%Y%m%d'), '%Y-%m') AS month,
+    SELECT strftime(try_strptime(event_date, '%Y%m%d'), '%Y-%m') AS month,
            session_traffic_source_last_click.google_ads_campaign.campaign_name AS campaign,
            COUNT(*) AS first_opens, COUNT(DISTINCT user_pseudo_id) AS devices
     FROM app_events
