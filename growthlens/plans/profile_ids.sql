@@ -2,7 +2,8 @@
 -- resolved customer id; shared by the profile report SQL.
 SELECT COALESCE(card.linked_to_customer_id, ev.customer_id) AS customer_id,
        doc.u_id, doc.full_name AS full_name_source_customer_collection, doc.created_at AS created_at_datetime,
-       doc.date_issued, doc.plan AS billing_account_type, card.status AS status_from_cards
+       doc.date_issued, doc.plan AS billing_account_type, card.status AS status_from_cards,
+       card.linked_to_customer_id, card.date_linked, ev.customer_id AS customer_id_source_mixpanel
 FROM (
     SELECT * FROM (
         SELECT u_id, first_name || ' ' || last_name AS full_name, timezone('UTC', created_at.date_time) AS created_at,
@@ -16,6 +17,7 @@ FROM (
 LEFT JOIN (
     SELECT * FROM (
         SELECT lower(linked_to_customer_name) AS lname, linked_to_customer_id, status,
+               timezone('UTC', date_linked) AS date_linked,
                row_number() OVER (PARTITION BY lower(linked_to_customer_name)
                                   ORDER BY date_linked DESC NULLS LAST, customer_id NULLS FIRST, status NULLS FIRST,
                                            linked_to_customer_id NULLS FIRST) AS rn
