@@ -19,7 +19,7 @@ SQL_DIR = Path(__file__).parent
 PACKAGE_DIR = SQL_DIR.parent
 
 #: Shared statements that other files use but that are not reports themselves.
-SHARED = ("priced_ledger", "profile_ids")
+SHARED = ("priced_ledger", "profile_ids", "profile_ids_folded")
 
 
 def _with_shared(text: str) -> str:
