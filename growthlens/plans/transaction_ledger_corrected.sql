@@ -1,0 +1,130 @@
+-- uses: profile_ids
+-- The merged ledger under the corrected rules (pending-only rows classified from their own type and
+-- amounts, the subscriber plan read as PROFESSIONAL, the fee type spelled as stored): cleared and pending entries fully joined on the id, each cleared row with its sender's profile
+-- (by lower-cased name), the sender's first cleared date, day lags, category and revenue measures.
+WITH fd AS (
+    SELECT sender_id, timezone('UTC', MIN(date)) AS first_deposit_date FROM cleared_transactions GROUP BY sender_id
+)
+SELECT
+       timezone('UTC', COALESCE(t.date, u.date)) AS date,
+       p.created_at_datetime AS download_date,
+       p.date_issued AS account_issued_date,
+       fd.first_deposit_date AS first_deposit_date,
+       t.sender_first_name AS sender_first_name,
+       t.sender_last_name AS sender_last_name,
+       t.sender_email AS sender_email,
+       t.sender_user_name AS sender_user_name,
+       p.status_from_cards AS status_from_cards,
+       COALESCE(t.sender_id, u.sender_id) AS sender_id,
+       t.sender_phone_number AS sender_phone_number,
+       COALESCE(CAST(t.sender_amount."integer" AS DOUBLE), CAST(t.sender_amount."float" AS DOUBLE), CASE WHEN regexp_full_match(trim(t.sender_amount."string"), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(t.sender_amount."string") AS DOUBLE) END) AS sender_amount,
+       t.sender_name AS sender_name,
+       date_sub('day', p.created_at_datetime, p.date_issued) AS Download_to_Account_Issued_in_days,
+       date_sub('day', p.date_issued, fd.first_deposit_date) AS Account_Issued_to_1st_Deposit_in_days,
+       date_sub('day', p.created_at_datetime, fd.first_deposit_date) AS Download_to_1st_Deposit_in_days,
+       t.sender_reference AS sender_reference,
+       COALESCE(CAST(t.fees."integer" AS DOUBLE), CAST(t.fees."float" AS DOUBLE)) AS fees,
+       t.cash_advance_amount AS cash_advance_amount,
+       COALESCE(CAST(t.cash_advance_amount_owing."integer" AS DOUBLE), CAST(t.cash_advance_amount_owing."float" AS DOUBLE)) AS cash_advance_amount_owing,
+       COALESCE(CAST(t.cash_advance_amount_paid."integer" AS DOUBLE), CAST(t.cash_advance_amount_paid."float" AS DOUBLE)) AS cash_advance_amount_paid,
+       COALESCE(CAST(t.cash_advance_available_after."integer" AS DOUBLE), CAST(t.cash_advance_available_after."float" AS DOUBLE)) AS cash_advance_available_after,
+       COALESCE(CAST(t.cash_advance_available_before."integer" AS DOUBLE), CAST(t.cash_advance_available_before."float" AS DOUBLE)) AS cash_advance_available_before,
+       t.cash_advance_fees AS cash_advance_fees,
+       t.cash_advance_owed_after AS cash_advance_owed_after,
+       COALESCE(CAST(t.cash_advance_fees_charged."float" AS DOUBLE), CAST(t.cash_advance_fees_charged."integer" AS DOUBLE)) AS cash_advance_fees_charged,
+       COALESCE(CAST(t.cash_advance_outstanding_amount."float" AS DOUBLE), CAST(t.cash_advance_outstanding_amount."integer" AS DOUBLE)) AS cash_advance_outstanding_amount,
+       COALESCE(CAST(t.cash_advance_owed_before."float" AS DOUBLE), CAST(t.cash_advance_owed_before."integer" AS DOUBLE)) AS cash_advance_owed_before,
+       COALESCE(CAST(t.cash_advance_total_owed."float" AS DOUBLE), CAST(t.cash_advance_total_owed."integer" AS DOUBLE)) AS cash_advance_total_owed,
+       t.cash_express_reference_id AS cash_express_reference_id,
+       t.cash_express_voucher_number AS cash_express_voucher_number,
+       t.cash_express_voucher_status AS cash_express_voucher_status,
+       t.voucher_code AS voucher_code,
+       t.refunded_by_id AS refunded_by_id,
+       t.refunded_by_name AS refunded_by_name,
+       t.refunded_by_phone_number AS refunded_by_phone_number,
+       t.meter_number AS meter_number,
+       t.reference AS reference,
+       t.one_voucher_account_number AS one_voucher_account_number,
+       t.one_voucher_reference AS one_voucher_reference,
+       t.one_voucher_serial_number AS one_voucher_serial_number,
+       t.one_voucher_transaction_id AS one_voucher_transaction_id,
+       t.one_voucher_voucher_number AS one_voucher_voucher_number,
+       t.transaction_reference_id AS transaction_reference_id,
+       t.receiver_account_number AS receiver_account_number,
+       COALESCE(CAST(t.receiver_amount."integer" AS DOUBLE), CAST(t.receiver_amount."float" AS DOUBLE)) AS receiver_amount,
+       t.receiver_bank_id AS receiver_bank_id,
+       t.receiver_bank_name AS receiver_bank_name,
+       t.receiver_first_name AS receiver_first_name,
+       t.receiver_id AS receiver_id,
+       t.receiver_is_in_network AS receiver_is_in_network,
+       t.receiver_is_verified AS receiver_is_verified,
+       t.receiver_last_name AS receiver_last_name,
+       t.receiver_name AS receiver_name,
+       t.receiver_phone_number AS receiver_phone_number,
+       t.receiver_reference AS receiver_reference,
+       t.receiver_user_name AS receiver_user_name,
+       t.electricity_voucher AS electricity_voucher,
+       COALESCE(t.merchant_id, u.merchant_id) AS merchant_id,
+       t.franc_external_customer_id AS franc_external_customer_id,
+       t.franc_id AS franc_id,
+       t.franc_reference AS franc_reference,
+       t.business_email AS business_email,
+       t.business_id AS business_id,
+       t.business_name AS business_name,
+       t.business_phone_number AS business_phone_number,
+       COALESCE(t.state, u.state) AS state,
+       t.invoice_number AS invoice_number,
+       t.vault_id AS vault_id,
+       t.used_credit AS used_credit,
+       COALESCE(CAST(t.debit."integer" AS DOUBLE), t.debit."float", CAST(u.debit."integer" AS DOUBLE), u.debit."float") AS debit,
+       COALESCE(CAST(t.credit."integer" AS DOUBLE), t.credit."float", CAST(u.credit AS DOUBLE)) AS credit,
+       COALESCE(t.transaction_id, u.transaction_id) AS transaction_id,
+       COALESCE(t.transaction_type, u.transaction_type) AS transaction_type,
+       t.transaction_seen AS transaction_seen,
+       t.goal_identifier AS goal_identifier,
+       timezone('UTC', COALESCE(t.date_settled, u.date_settled)) AS date_settled,
+       t.deposited_by AS deposited_by,
+       t.deposited_by_id AS deposited_by_id,
+       t.payment_reference AS payment_reference,
+       t.savings_id AS savings_id,
+       t.savings_name AS savings_name,
+       t.franc_transaction_id AS franc_transaction_id,
+       t.transaction_redeemed AS transaction_redeemed,
+       COALESCE(CAST(t.running_account_balance_before_payment."integer" AS DOUBLE), CAST(t.running_account_balance_before_payment."float" AS DOUBLE)) AS running_account_balance_before_payment,
+       COALESCE(CAST(t.running_account_balance_after_payment."integer" AS DOUBLE), CAST(t.running_account_balance_after_payment."float" AS DOUBLE)) AS running_account_balance_after_payment,
+       p.billing_account_type AS billing_account_type,
+       CASE
+           WHEN COALESCE(t.transaction_type, u.transaction_type) = 'flexpay' AND COALESCE(CAST(t.credit."integer" AS DOUBLE), t.credit."float", CAST(u.credit AS DOUBLE)) <> 0 THEN 'Deposit'
+           WHEN COALESCE(t.transaction_type, u.transaction_type) = 'flexpay' AND COALESCE(CAST(t.debit."integer" AS DOUBLE), t.debit."float", CAST(u.debit."integer" AS DOUBLE), u.debit."float") <> 0 THEN 'Card Transactions Volume'
+           WHEN COALESCE(t.transaction_type, u.transaction_type) IN ('salary', 'account_deposit', 'one_voucher_redeem', 'absa_atm_deposit') THEN 'Deposit'
+           WHEN COALESCE(t.transaction_type, u.transaction_type) = 'invoice' THEN 'Deposit Volume'
+           WHEN COALESCE(t.transaction_type, u.transaction_type) = 'advance_payback' THEN 'Lending Repayment'
+           WHEN COALESCE(t.transaction_type, u.transaction_type) IN ('advance_transfer', 'credit_transfer') THEN 'Lending Volume'
+           WHEN COALESCE(t.transaction_type, u.transaction_type) = 'advance_issued' THEN 'Total Credit Limit'
+           WHEN COALESCE(t.transaction_type, u.transaction_type) = 'credit_payment' THEN 'Lending Revenue'
+           WHEN COALESCE(t.transaction_type, u.transaction_type) IN ('card_replacement_at_branch', 'card_order_fee', 'card_replacement_with_pargo',
+                         'card_replacement', 'card_replacement_fee') THEN 'Once-off Revenue'
+           WHEN COALESCE(t.transaction_type, u.transaction_type) = 'monthly_account_fee' THEN 'Subscription Revenue'
+           WHEN COALESCE(t.transaction_type, u.transaction_type) = 'bank_eft' AND ((CASE WHEN p.billing_account_type = 'Subscriber' THEN 'PROFESSIONAL' ELSE p.billing_account_type END) IS NULL OR (CASE WHEN p.billing_account_type = 'Subscriber' THEN 'PROFESSIONAL' ELSE p.billing_account_type END) IN ('PROFESSIONAL', 'FREE')) THEN 'Transfers'
+           WHEN COALESCE(t.transaction_type, u.transaction_type) = 'bank_eft' AND (CASE WHEN p.billing_account_type = 'Subscriber' THEN 'PROFESSIONAL' ELSE p.billing_account_type END) = 'BASIC' THEN 'Transfers Revenue'
+           WHEN COALESCE(t.transaction_type, u.transaction_type) = 'peer_to_peer' THEN 'No Revenue (Transfers)'
+           WHEN COALESCE(t.transaction_type, u.transaction_type) IN ('airtime_purchase', 'one_voucher_purchase', 'electricity_purchase',
+                         'water_meter_purchase', 'takealot') THEN 'VAS'
+           WHEN COALESCE(t.transaction_type, u.transaction_type) = 'pargo_card_order' THEN 'Other'
+           WHEN COALESCE(t.transaction_type, u.transaction_type) = 'cash_express' THEN 'Volume Based Revenue'
+           WHEN COALESCE(t.transaction_type, u.transaction_type) IN ('savings_deposit', 'vault_deposit', 'savings_auto_deposit') THEN 'Investment'
+           WHEN COALESCE(t.transaction_type, u.transaction_type) IN ('savings_cashout', 'vault_cashout') THEN 'Investment Withdrawal'
+           ELSE 'Unknown'
+       END AS transaction_category,
+       CASE WHEN COALESCE(t.transaction_type, u.transaction_type) = 'bank_eft' AND (CASE WHEN p.billing_account_type = 'Subscriber' THEN 'PROFESSIONAL' ELSE p.billing_account_type END) = 'BASIC' THEN 8.5 ELSE 0.0 END AS revenue_bank_eft,
+       CASE WHEN COALESCE(t.transaction_type, u.transaction_type) IN ('cash_express', 'monthly_account_fee', 'card_order_fee', 'card_replacement_with_pargo',
+                          'card_replacement', 'card_replacement_fee', 'card_replacement_at_branch', 'credit_payment')
+            THEN COALESCE(CAST(t.debit."integer" AS DOUBLE), t.debit."float", CAST(u.debit."integer" AS DOUBLE), u.debit."float")
+            WHEN COALESCE(t.transaction_type, u.transaction_type) = 'bank_eft' AND (CASE WHEN p.billing_account_type = 'Subscriber' THEN 'PROFESSIONAL' ELSE p.billing_account_type END) = 'BASIC' THEN 8.5 ELSE 0.0 END AS mrr_amount,
+       CASE WHEN COALESCE(t.transaction_type, u.transaction_type) IN ('airtime_purchase', 'one_voucher_purchase', 'electricity_purchase', 'water_meter_purchase',
+                          'takealot') THEN COALESCE(CAST(t.debit."integer" AS DOUBLE), t.debit."float", CAST(u.debit."integer" AS DOUBLE), u.debit."float") * 0.025
+            WHEN COALESCE(t.transaction_type, u.transaction_type) = 'one_voucher_redeem' THEN COALESCE(CAST(t.credit."integer" AS DOUBLE), t.credit."float", CAST(u.credit AS DOUBLE)) * 0.05 ELSE 0.0 END AS VAS_revenue
+FROM cleared_transactions t
+FULL JOIN uncleared_transactions u ON t.transaction_id = u.transaction_id
+LEFT JOIN profile_ids p ON lower(t.sender_name) = lower(p.full_name_source_customer_collection)
+LEFT JOIN fd ON fd.sender_id IS NOT DISTINCT FROM t.sender_id
