@@ -53,3 +53,23 @@ def test_unique_ids_reconcile_to_their_union(spark):
     merged = ledger.reconcile_ledgers(cleared, pending).select(
         F.coalesce("transaction_id", "u_transaction_id").alias("id")).collect()
     assert sorted(r["id"] for r in merged) == ["a", "b", "c"]
+
+
+def test_top1_per_key_combines_inside_tasks_before_the_shuffle(spark):
+    from growthlens.operators.relational import asc, top1_per_key
+
+    # A third of the rows share one key.
+    rows = [("hot", i, f"v{i}") for i in range(300)] + [(f"k{i}", i, f"v{i}") for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, t int, v string")
+    out = top1_per_key(df, ["k"], [asc("t")])
+    plan = _plan(out)
+    assert "partial_min" in plan
+    got = {r["k"]: (r["t"], r["v"]) for r in out.collect()}
+    assert got["hot"] == (0, "v0") and len(got) == 601
+
+
+def test_null_ledger_keys_are_spread_not_hashed_together(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    profile = identity.customer_profile(t.customers, t.cards, t.product_events)
+    plan = _plan(ledger.transaction_ledger(t.transactions, t.uncleared_transactions, profile))
+    assert "xxhash64" in plan
