@@ -3,14 +3,15 @@
 Written without a per-key window over the whole history, so one very busy
 key (a test device, a payroll account) does not become one huge task:
 
-1. Rows are bucketed by UTC day. Inside a (key, day) bucket a window over
-   the union of both sides, ordered by time with right rows first on ties,
-   gives the earliest right time after each left row in the same day.
-2. Across days, right times are reduced to one minimum per (key, day); a
-   suffix minimum over those daily rows (at most one row per key and day)
-   gives the earliest right time on any later day.
+1. Rows are bucketed by time (by default the UTC hour). Inside a (key,
+   bucket) a window over the union of both sides, ordered by time with
+   right rows first on ties, gives the earliest right time after each left
+   row in the same bucket.
+2. Across buckets, right times are reduced to one minimum per (key,
+   bucket); a suffix minimum over those rows (at most one per key and
+   bucket) gives the earliest right time in any later bucket.
 
-The answer is the same-day result when there is one, else the later-day one.
+The answer is the same-bucket result when there is one, else the later one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def next_after(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, out: str) -> DataFrame:
+def next_after(
+    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, out: str, bucket: str = "hour"
+) -> DataFrame:
     """``left`` plus column ``out``: the smallest ``right_time`` of the same ``key``
     strictly greater than the row's ``left_time`` (NULL if none or if the left time is NULL).
 
@@ -37,9 +40,9 @@ def next_after(left: DataFrame, right: DataFrame, key: str, left_time: str, righ
         F.lit(None).cast(l_in.schema["_row"].dataType).alias("_row"),
         F.col(right_time).cast("timestamp").alias("_rt"),
     )
-    both = l_in.unionByName(r_in, allowMissingColumns=False).withColumn("_day", F.to_date("_t"))
+    both = l_in.unionByName(r_in, allowMissingColumns=False).withColumn("_day", F.date_trunc(bucket, "_t"))
 
-    # Same day: right rows order before left rows at an equal time, so only
+    # Same bucket: right rows order before left rows at an equal time, so only
     # strictly later right rows follow a left row.
     w_day = (
         Window.partitionBy("_k", "_day")
@@ -52,7 +55,7 @@ def next_after(left: DataFrame, right: DataFrame, key: str, left_time: str, righ
         .select("_k", "_day", "_row", "_same")
     )
 
-    # Later days: per key, a suffix minimum over one row per (key, day).
+    # Later buckets: per key, a suffix minimum over one row per (key, bucket).
     daily = both.groupBy("_k", "_day").agg(F.min("_rt").alias("_day_min"))
     w_later = Window.partitionBy("_k").orderBy(F.col("_day").asc()).rowsBetween(1, Window.unboundedFollowing)
     later = daily.withColumn("_later", F.min("_day_min").over(w_later)).select("_k", "_day", "_later")
