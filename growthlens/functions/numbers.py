@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: A plain decimal number: optional sign, digits, at most one point, optional exponent.
-NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 #: Deposit amounts typed by people: optional minus, digits, at most one point.
-AMOUNT_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+AMOUNT_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def safe_double(text: Column, pattern: str = NUMERIC_TEXT) -> Column:
     """Text to double, or NULL when the text is not a plain number.
 
     Spark's own ``try_cast`` accepts forms such as ``12d``; the pattern keeps
-    only what a warehouse ``SAFE_CAST`` would accept.
+    only what a warehouse ``SAFE_CAST`` would accept. Only spaces are
+    trimmed, and the pattern must match the whole remaining text (to the end of input,
+    so a trailing line break is not a number either).
     """
     trimmed = F.trim(text)
     return F.when(trimmed.rlike(pattern), trimmed.try_cast("double"))
