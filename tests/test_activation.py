@@ -112,3 +112,16 @@ def test_number_text_comes_from_the_top_level_key(spark, data_dir):
          "properties": '{"meta":{"amount":7},"amount":12.50}'},
     ])
     assert events.deposit_events(ev).collect()[0]["amount"] == "12.5"
+
+
+def test_journey_and_latency_options(spark, data_dir):
+    ev = _events(spark, data_dir, [
+        {"distinct_id": "d1", "user_id": "d1", "event_name": "$ae_first_open", "time": ts("2024-01-01 10:00")},
+        {"distinct_id": "d1", "user_id": "u1", "event_name": "account_issued", "time": ts("2024-01-01 10:05")},
+        {"distinct_id": "d1", "event_name": "screen_view", "time": ts("2024-01-01 10:06")},
+        {"distinct_id": "d1", "event_name": "account_deposit", "time": ts("2024-01-01 10:07")},
+    ])
+    journey = activation.onboarding_journey(ev, issued_key="distinct_id").collect()[0]
+    assert journey["first_open_to_account_issued_seconds"] == 300
+    deposits_only = activation.open_to_event_latency(ev, target_event="account_deposit").collect()
+    assert [r["time_to_deposit_seconds"] for r in deposits_only] == [420]
