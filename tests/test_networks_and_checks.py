@@ -116,3 +116,35 @@ def test_referral_performance_counts(spark, data_dir):
     docs, cleared = _odd(spark, data_dir, "customer_docs"), _odd(spark, data_dir, "cleared_transactions")
     out = referral_performance(docs, cleared).collect()
     assert all(r["referred"] >= r["carded"] >= r["transacted"] for r in out)
+
+
+def test_profile_customer_id_prefers_card_then_event(spark, data_dir):
+    import json
+
+    from tests.builders import rows, schema_of, ts
+
+    # Made-up customers, cards and deposit events.
+    docs = rows(spark, schema_of(spark, data_dir, "customer_docs"), [
+        {"u_id": "a", "first_name": "Ann", "last_name": "Lee", "created_at": {"date_time": ts("2024-01-01 10:00")}},
+        {"u_id": "b", "first_name": "Bo", "last_name": "Ko", "created_at": {"date_time": ts("2024-01-01 10:00")}},
+        {"u_id": "c", "first_name": "Cy", "last_name": "Mo", "created_at": {"date_time": ts("2024-01-01 10:00")}},
+    ])
+    cards = rows(spark, schema_of(spark, data_dir, "cards"), [
+        {"customer_id": "CH2", "linked_to_customer_id": "c1", "linked_to_customer_name": "ann lee",
+         "date_linked": ts("2024-02-01 10:00")},
+        {"customer_id": "CH1", "linked_to_customer_id": "c0", "linked_to_customer_name": "ANN LEE",
+         "date_linked": ts("2024-02-01 10:00")},
+    ])
+    def deposit(name, cid, t):
+        return {"distinct_id": "x", "event_name": "account_deposit", "time": ts(t),
+                "properties": json.dumps({"customer_name": name, "customer_id": cid})}
+
+    events = rows(spark, schema_of(spark, data_dir, "product_events"), [
+        deposit("Ann Lee", "e9", "2024-03-01 10:00"),
+        deposit("Bo Ko", "e1", "2024-03-01 10:00"),
+        deposit("Bo Ko", "e0", "2024-02-01 10:00"),
+    ])
+    out = {r["u_id"]: r["customer_id"] for r in customer_profile(docs, cards, events).collect()}
+    # Two cards linked at the same instant: the smaller card id wins.
+    assert out == {"a": "c0", "b": "e1", "c": None}
+
