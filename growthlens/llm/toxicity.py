@@ -3,7 +3,9 @@
 Only whole documents carry labels, though usually one sentence is to blame.
 The model therefore scores sentences and combines them by noisy-or: a document
 is toxic unless every sentence is clean. Fitting that to the documents' labels
-teaches the sentence scores (multiple-instance learning).
+teaches the sentence scores (multiple-instance learning). Sentences without
+any telling n-gram count as clean, with one small leak per document for what
+the n-grams miss, so a long harmless text does not add up to a toxic one.
 
 Sentences are described by character n-grams, word boundaries included, so
 that inflected and compound forms count too. Only n-grams that are clearly
@@ -80,13 +82,16 @@ def fit_toxicity_model(
         columns.append(column[own[hit]])
     entries = np.unique(np.stack([np.concatenate(rows), np.concatenate(columns)]), axis=1)
     rows, columns = entries
-    size, n_sentences = int(marked.sum()), len(sentence)
+    size = int(marked.sum())
     class_size = np.bincount(toxic.astype(int), minlength=2)
     share = np.array([totals.get(0, 1), totals.get(1, 1)]) / class_size
     importance = share[toxic.astype(int)]
     importance = importance / importance.sum()
     w, bias = np.zeros(size), -9.0
     speed_w, speed_b = np.full(size, 1e-12), 1e-12
+    told, rows = np.unique(rows, return_inverse=True)
+    doc_of_sentence = np.concatenate([doc_of_sentence[told], np.arange(len(toxic))])  # the leaks come last
+    n_sentences = len(doc_of_sentence)
     for _ in range(rounds):
         logits = bias + np.bincount(rows, w[columns], n_sentences)
         clean = np.bincount(doc_of_sentence, _clean_log_chance(logits), len(toxic))
@@ -115,11 +120,14 @@ def score_texts(texts: list[str | None], model: ToxicityModel, flag: float = 0.5
     found = letters_of(texts)
     total = sum(model.weights[gram_buckets(found.codes, n, BITS)] for n in LENGTHS)
     sentence = _sentences(found)
-    logits = model.bias + np.add.reduceat(total, sentence, dtype=np.float64)
+    evidence = np.add.reduceat(total, sentence, dtype=np.float64)
+    told = np.flatnonzero(evidence)
+    ends = np.append(sentence[1:], len(found.codes))[told] - 1
+    sentence, logits = sentence[told], model.bias + evidence[told]
     doc = np.searchsorted(found.first, sentence, "right") - 1
-    chances = -np.expm1(np.bincount(doc, _clean_log_chance(logits), len(texts)))
+    clean = np.bincount(doc, _clean_log_chance(logits), len(texts)) + _clean_log_chance(np.array(model.bias))
+    chances = -np.expm1(clean)
     spans: list[list[dict]] = [[] for _ in texts]
-    ends = np.append(sentence[1:], len(found.codes)) - 1
     for i in np.flatnonzero(logits >= np.log(flag / (1 - flag))):
         text = texts[doc[i]] or ""
         start, end = max(0, int(found.source[sentence[i]])), min(len(text), int(found.source[ends[i]]) + 1)
@@ -131,7 +139,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """Add ``toxicity`` (0 to 1) and ``toxic_sentences`` (start, end, score) to every row.
 
     Positions count characters of the text. NULL and empty texts get the
-    score of one clean sentence; repeated rows get equal results; columns of
+    score of a clean text; repeated rows get equal results; columns of
     these names are replaced.
     """
     rest = [c for c in docs.columns if c not in ("toxicity", "toxic_sentences")]
