@@ -18,6 +18,7 @@ import pyarrow as pa
 U64 = np.uint64
 #: Bytes of text worked on at a time.
 BLOCK_BYTES = 4 << 20
+HASH_BYTES = 1 << 17
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -108,14 +109,23 @@ def _power_tables(n: int) -> list[np.ndarray]:
 
 
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range; equal bytes give equal hashes wherever they stand."""
-    n = len(data)
-    if not len(start):
-        return np.zeros(0, np.uint64)
-    up, down = _power_tables(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[data] * up[:n], out=sums[1:])
-    return mix((sums[end] - sums[start]) * down[start])
+    """A 64-bit hash of each byte range; equal bytes give equal hashes wherever they stand.
+
+    Ranges must be in order and must not overlap. They are hashed in pieces
+    that fit a processor's cache.
+    """
+    out, done = np.empty(len(start), np.uint64), 0
+    while done < len(start):
+        low = start[done]
+        until = int(np.searchsorted(start, low + HASH_BYTES))
+        part = data[low: end[until - 1]]
+        up, down = _power_tables(len(part) + 1)
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_CODE[part] * up[: len(part)], out=sums[1:])
+        first, last = start[done:until] - low, end[done:until] - low
+        out[done:until] = mix((sums[last] - sums[first]) * down[first])
+        done = until
+    return out
 
 
 def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
