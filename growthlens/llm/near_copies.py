@@ -181,7 +181,7 @@ def _exact_links(docs: DataFrame, clusters: DataFrame, similarity: float, shingl
             yield linked_rows(part, shared >= similarity * (size[:, None] + size[None, :] - shared) - 1e-6)
 
     sets = docs.join(clusters, "id").select("id", "cluster", "weight", "text").mapInArrow(tokens, "id long, cluster long, weight long, payload binary")
-    return deal_parts(sets, CLUSTER, partitions).mapInArrow(compare, LINKS)
+    return deal_parts(sets, clusters, CLUSTER, partitions).mapInArrow(compare, LINKS)
 
 
 def near_copy_groups(

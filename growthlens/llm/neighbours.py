@@ -187,7 +187,7 @@ def linked_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "
             yield linked_rows(part, x @ x.T >= similarity)
 
     members = vectors.join(clusters, "id").select("id", "cluster", F.lit(1).cast("long").alias("weight"), "payload")
-    exact = deal_parts(members, CLUSTER, partitions).mapInArrow(compare, LINKS).checkpoint()
+    exact = deal_parts(members, clusters, CLUSTER, partitions).mapInArrow(compare, LINKS).checkpoint()
     found = exact.groupBy("id").agg(F.sum("n").alias("n")).join(connected_components(exact, "id", "link"), "id")
     own = F.col(id_col)
     return table.select(id_col).join(found, own == F.col("id"), "left").select(

@@ -45,12 +45,13 @@ def least_labels(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return label
 
 
-def deal_parts(items: DataFrame, most: int, partitions: int) -> DataFrame:
+def deal_parts(items: DataFrame, clusters: DataFrame, most: int, partitions: int) -> DataFrame:
     """Bring together, for every cluster, each two parts of about ``most`` items.
 
-    ``items`` has ``id``, ``cluster``, ``weight`` and ``payload`` (binary).
+    ``items`` has ``id``, ``cluster``, ``weight`` and ``payload`` (binary);
+    ``clusters``, from which sizes are counted, has a row per item and no payload.
     """
-    sizes = items.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
         "cluster", F.ceil(F.col("n") / most).cast("int").alias("parts")
     )
     dealt = items.join(sizes, "cluster").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
