@@ -22,6 +22,8 @@ from growthlens.session import checkpoint_root, prepare
 
 #: Cells of the filter: at most 2,097,152 rows of 64 cells each are broadcast.
 CELLS = 1 << 27
+#: Parts that the rows of one text are spread over when they look up their group.
+SHARES = 16
 
 
 def folded_text(text: Column) -> Column:
@@ -66,9 +68,11 @@ def _digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _groups(rows: DataFrame) -> DataFrame:
-    """Keeper and size of the group of every row that may have a copy."""
+    """Keeper and size of the group of every row that may have a copy; a large group is spread over tasks."""
     groups = rows.groupBy("text_sha256").agg(F.max("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return rows.join(groups, "text_sha256").select("_id", "keep_id", "group_size", "text_sha256")
+    groups = groups.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    rows = rows.withColumn("_share", F.pmod(F.xxhash64("_id"), F.lit(SHARES)).cast("int"))
+    return rows.join(groups, ["text_sha256", "_share"]).select("_id", "keep_id", "group_size", "text_sha256")
 
 
 def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", cells: int = CELLS) -> DataFrame:
