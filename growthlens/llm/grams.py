@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,11 +78,10 @@ def gram_buckets(codes: np.ndarray, length: int, bits: int) -> np.ndarray:
     return total >> np.uint32(32 - bits)
 
 
-def text_groups(texts: pa.Array, most: int = BLOCK_CHARS) -> Iterator[tuple[int, list[str | None]]]:
+def text_groups(texts: Iterable[str | None], most: int = BLOCK_CHARS) -> Iterator[tuple[int, list[str | None]]]:
     """Consecutive texts of about ``most`` characters in all, with the place of the first."""
     group, size, first = [], 0, 0
-    for i, value in enumerate(texts):
-        text = value.as_py()
+    for i, text in enumerate(texts):
         group.append(text)
         size += len(text or "")
         if size >= most:

@@ -40,7 +40,7 @@ def document_frequencies(docs: DataFrame, text: Column) -> tuple[np.ndarray, int
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, rows = np.zeros(size, np.int64), 0
         for batch in batches:
-            for _, texts in text_groups(batch.column(0)):
+            for _, texts in text_groups(v.as_py() for v in batch.column(0)):
                 found = letters_of(texts)
                 buckets = [gram_buckets(found.codes, n, BITS) for n in LENGTHS]
                 for a, b in zip(found.first[:-1].tolist(), found.first[1:].tolist()):
@@ -61,11 +61,13 @@ def document_frequencies(docs: DataFrame, text: Column) -> tuple[np.ndarray, int
 
 def _frequencies(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Buckets of each text with their share of its n-grams."""
-    found, out = letters_of(texts), []
-    buckets = [gram_buckets(found.codes, n, BITS) for n in LENGTHS]
-    for a, b in zip(found.first[:-1], found.first[1:]):
-        own, counts = np.unique(np.concatenate([x[a:b] for x in buckets]), return_counts=True)
-        out.append((own, counts / (len(LENGTHS) * (b - a))))
+    out = []
+    for _, group in text_groups(texts):
+        found = letters_of(group)
+        buckets = [gram_buckets(found.codes, n, BITS) for n in LENGTHS]
+        for a, b in zip(found.first[:-1], found.first[1:]):
+            own, counts = np.unique(np.concatenate([x[a:b] for x in buckets]), return_counts=True)
+            out.append((own, counts / (len(LENGTHS) * (b - a))))
     return out
 
 
@@ -150,7 +152,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, chances = [], []
-            for _, texts in text_groups(batch.column(len(rest))):
+            for _, texts in text_groups(v.as_py() for v in batch.column(len(rest))):
                 own, chance = predict_languages(texts, model)
                 names += own
                 chances.append(chance)

@@ -48,18 +48,41 @@ def _clean_log_chance(logits: np.ndarray) -> np.ndarray:
     return -np.logaddexp(0.0, logits)
 
 
-def _marked_buckets(found: Letters, toxic: np.ndarray, least_docs: int, z_least: float) -> np.ndarray:
+def _marked_buckets(texts: list[str], toxic: np.ndarray, least_docs: int, z_least: float) -> np.ndarray:
     """Buckets whose share of documents differs clearly between the labels."""
     counts = np.zeros((2, 1 << BITS))
-    buckets = [gram_buckets(found.codes, n, BITS) for n in LENGTHS]
-    for y, a, b in zip(toxic.astype(int), found.first[:-1], found.first[1:]):
-        counts[y, np.unique(np.concatenate([x[a:b] for x in buckets]))] += 1
+    for first, group in text_groups(texts):
+        found = letters_of(group)
+        buckets = [gram_buckets(found.codes, n, BITS) for n in LENGTHS]
+        for y, a, b in zip(toxic[first:].astype(int), found.first[:-1], found.first[1:]):
+            counts[y, np.unique(np.concatenate([x[a:b] for x in buckets]))] += 1
     sizes = np.maximum(np.bincount(toxic.astype(int), minlength=2), 1)
     share, total = counts / sizes[:, None], counts.sum(0) / sizes.sum()
     z = (share[1] - share[0]) / np.sqrt(np.maximum(total * (1 - total), 1e-9) * (1 / sizes).sum())
     return (np.abs(z) >= z_least) & (counts.sum(0) >= least_docs)
 
 
+def _telling_grams(texts: list[str], marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sentences that hold marked n-grams: row and marked bucket of each occurrence, and each row's document."""
+    column, rows, columns, docs, done = np.cumsum(marked) - 1, [], [], [], 0
+    for first, group in text_groups(texts):
+        found = letters_of(group)
+        sentence = _sentences(found)
+        of_char = np.repeat(np.arange(len(sentence)), np.diff(np.append(sentence, len(found.codes))))
+        hits = []
+        for n in LENGTHS:
+            own = gram_buckets(found.codes, n, BITS)
+            hit = marked[own]
+            hits.append(np.stack([of_char[hit], column[own[hit]]]))
+        row, col = np.unique(np.concatenate(hits, axis=1), axis=1)
+        told, row = np.unique(row, return_inverse=True)
+        rows.append(row + done)
+        columns.append(col)
+        docs.append(first + np.searchsorted(found.first, sentence[told], "right") - 1)
+        done += len(told)
+    return np.concatenate(rows), np.concatenate(columns), np.concatenate(docs)
+
+
 def fit_toxicity_model(
     sample: list[tuple[str, int]], totals: dict[int, int], least_docs: int = 3, z_least: float = 4.0, l1: float = 2e-5, rounds: int = 400,
 ) -> ToxicityModel:
@@ -68,30 +91,17 @@ def fit_toxicity_model(
     toxic = np.array([bool(y) for _, y in sample])
     if not len(toxic) or toxic.all() or not toxic.any():
         return ToxicityModel(weights, 20.0 if len(toxic) and toxic.all() else -20.0)
-    found = letters_of([t for t, _ in sample])
-    marked = _marked_buckets(found, toxic, least_docs, z_least)
-    column = np.cumsum(marked) - 1
-    sentence = _sentences(found)
-    doc_of_sentence = np.searchsorted(found.first, sentence, "right") - 1
-    of_char = np.repeat(np.arange(len(sentence)), np.diff(np.append(sentence, len(found.codes))))
-    rows, columns = [], []
-    for n in LENGTHS:
-        own = gram_buckets(found.codes, n, BITS)
-        hit = marked[own]
-        rows.append(of_char[hit])
-        columns.append(column[own[hit]])
-    entries = np.unique(np.stack([np.concatenate(rows), np.concatenate(columns)]), axis=1)
-    rows, columns = entries
-    size = int(marked.sum())
+    texts = [t for t, _ in sample]
+    marked = _marked_buckets(texts, toxic, least_docs, z_least)
+    rows, columns, doc_of_sentence = _telling_grams(texts, marked)
+    doc_of_sentence = np.concatenate([doc_of_sentence, np.arange(len(toxic))])  # the leaks come last
+    size, n_sentences = int(marked.sum()), len(doc_of_sentence)
     class_size = np.bincount(toxic.astype(int), minlength=2)
     share = np.array([totals.get(0, 1), totals.get(1, 1)]) / class_size
     importance = share[toxic.astype(int)]
     importance = importance / importance.sum()
     w, bias = np.zeros(size), -9.0
     speed_w, speed_b = np.full(size, 1e-12), 1e-12
-    told, rows = np.unique(rows, return_inverse=True)
-    doc_of_sentence = np.concatenate([doc_of_sentence[told], np.arange(len(toxic))])  # the leaks come last
-    n_sentences = len(doc_of_sentence)
     for _ in range(rounds):
         logits = bias + np.bincount(rows, w[columns], n_sentences)
         clean = np.bincount(doc_of_sentence, _clean_log_chance(logits), len(toxic))
@@ -150,7 +160,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chances, spans = [np.zeros(0)], []
-            for _, texts in text_groups(batch.column(len(rest))):
+            for _, texts in text_groups(v.as_py() for v in batch.column(len(rest))):
                 chance, own = score_texts(texts, model)
                 chances.append(chance)
                 spans += own
