@@ -13,7 +13,9 @@ import pyarrow.fs as pafs
 from growthlens.llm.blocks import hash_spans
 
 #: Distinct fragments a worker remembers before it starts anew (about 30 bytes each).
-REMEMBERED = 3_000_000
+REMEMBERED = 2_000_000
+#: Fragments given to the tokenizer in one call; its results take about a kilobyte each.
+AT_ONCE = 4096
 _encoders: dict[tuple, "FragmentEncoder"] = {}
 
 
@@ -45,9 +47,12 @@ class FragmentEncoder:
         self.flat = np.zeros(0, np.uint32)
 
     def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        counts = np.fromiter(map(len, ids), np.int32, len(ids))
-        new = np.fromiter((i for x in ids for i in x), np.uint32, int(counts.sum()))
+        found, sizes = [], []
+        for first in range(0, len(texts), AT_ONCE):
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts[first: first + AT_ONCE], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, ids), np.int32, len(ids)))
+            found.append(np.fromiter((i for x in ids for i in x), np.uint32, int(sizes[-1].sum())))
+        counts, new = np.concatenate(sizes), np.concatenate(found)
         at = len(self.flat) + np.cumsum(counts, dtype=np.int64) - counts
         where = np.searchsorted(self.keys, keys)
         self.keys = np.insert(self.keys, where, keys)

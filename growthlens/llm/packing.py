@@ -28,7 +28,7 @@ from growthlens.llm.fragments import encoder, read_bytes
 from growthlens.session import prepare
 
 #: Tokens a task gathers before it packs them.
-GROUP_TOKENS = 4_000_000
+GROUP_TOKENS = 2_000_000
 #: Gaps shorter than this stay padding: filling them would cut documents for nothing.
 LEAST_PIECE = 8
 
