@@ -16,8 +16,29 @@ from pyspark.sql import functions as F
 
 
 def parse_properties(text: Column) -> Column:
-    """Parse JSON text once; NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The document as a ``VARIANT``; NULL when the text is not one valid JSON value.
+
+    The parser stops after the first value, so the text is parsed inside an
+    array and checked inside an object: text that follows a value breaks one
+    of the two. Repeated keys are valid JSON (see the session settings).
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(whole, F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$[0]", "variant"))
+
+
+#: Levels of nesting that are skipped when a top-level number is looked up in the text.
+NESTING = 6
+
+
+def _top_level_number(key: str) -> str:
+    """Pattern of the number at a top-level key, past members with nested values."""
+    string = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    nested = rf'(?:{string}|[^"\[\]{{}}]++)*+'
+    for _ in range(NESTING - 1):
+        nested = rf'(?:{string}|[^"\[\]{{}}]++|[\[{{]{nested}[\]}}])*+'
+    own = '"' + re.escape(key) + r'"\s*+:\s*+'
+    member = rf'{string}\s*+:\s*+(?:{string}|[\[{{]{nested}[\]}}]|[^",\[\]{{}}]++)\s*+,\s*+'
+    return rf"^\s*+\{{\s*+(?:(?!{own}){member})*+{own}(-?[0-9][0-9.eE+\-]*)"
 
 
 def _path(key: str) -> str:
@@ -31,19 +52,13 @@ def json_scalar(parsed: Column, text: Column, key: str) -> Column:
 
     ``parsed`` is :func:`parse_properties` of ``text``. Numbers are copied
     from the raw text, so ``150.00`` stays ``150.00`` rather than being
-    re-rendered from a binary value. The raw text is the first
-    ``"key": number`` in the document; it is used only when it has the
-    parsed value, otherwise (the key also appears nested earlier) the
-    parsed value is rendered instead.
+    re-rendered from a binary value. Only when the document nests deeper
+    than ``NESTING`` levels or repeats the key is the parsed value rendered.
     """
     path = _path(key)
     value = F.try_variant_get(parsed, path, "variant")
     kind = F.schema_of_variant(value)
-    number = F.regexp_extract(
-        text,
-        '"' + re.escape(key) + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)',
-        1,
-    )
+    number = F.regexp_extract(text, _top_level_number(key), 1)
     return (
         F.when(kind == F.lit("STRING"), F.try_variant_get(parsed, path, "string"))
         .when(kind == F.lit("BOOLEAN"), F.try_variant_get(parsed, path, "string"))

@@ -111,7 +111,23 @@ def test_number_text_comes_from_the_top_level_key(spark, data_dir):
         {"distinct_id": "d", "event_name": "account_deposit", "time": ts("2024-01-01 10:00"),
          "properties": '{"meta":{"amount":7},"amount":12.50}'},
     ])
-    assert events.deposit_events(ev).collect()[0]["amount"] == "12.5"
+    assert events.deposit_events(ev).collect()[0]["amount"] == "12.50"
+
+
+def test_numbers_stay_as_written_and_text_must_be_one_document(spark, data_dir):
+    # Made-up properties: equal nested value, repeated key, text after the document, brackets in strings.
+    cases = {
+        '{"meta":{"amount":12.5},"amount":12.50}': "12.50",
+        '{"a":[{"amount":"}"},"]{"],"b":"\\"amount\\": 3","amount" : 1.0e2}': "1.0e2",
+        '{"amount":1} xyz': None, '{"amount":1},{"amount":2}': None, '{"amount":7,"x":1,"x":2}': "7",
+        '{"amount":true}': "true", '{"amount":{"v":1}}': None, "": None,
+    }
+    ev = _events(spark, data_dir, [
+        {"distinct_id": str(i), "event_name": "account_deposit", "time": ts("2024-01-01 10:00"), "properties": text}
+        for i, text in enumerate(cases)
+    ])
+    got = {int(r["distinct_id"]): r["amount"] for r in events.deposit_events(ev).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
 
 
 def test_journey_and_latency_options(spark, data_dir):
