@@ -316,7 +316,7 @@ def attach_group_value(df: DataFrame, key: str, per_group: DataFrame, group_key:
     """
     groups = per_group.where(F.col(group_key).isNotNull())
     null_value = per_group.where(F.col(group_key).isNull()).select(value).scalar()
-    spread = spread_null_key(F.col(key), *[F.col(c) for c in df.columns])
+    spread = spread_null_key(F.col(key), *[F.col(c) for c in df.columns[:3]])
     joined = df.withColumn("_gk", spread).join(
         groups, (F.col("_gk") == F.col(group_key)) & F.col(key).isNotNull(), "left"
     )

@@ -1,44 +1,3 @@
+-- uses: priced_ledger
 -- Category of every merged ledger row, from the cleared type and amounts and the sender's plan.
-WITH profile AS (
-    SELECT lower(first_name || ' ' || last_name) AS lname,
-           CASE WHEN billing.account_type = 'Professional' THEN 'Subscriber' ELSE billing.account_type END AS plan
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY first_name || ' ' || last_name
-                                     ORDER BY created_at.date_time DESC NULLS LAST, u_id) AS rn
-        FROM customer_docs
-    )
-    WHERE rn = 1 AND first_name IS NOT NULL AND last_name IS NOT NULL
-), merged AS (
-    SELECT COALESCE(t.transaction_id, u.transaction_id) AS transaction_id,
-           COALESCE(t.transaction_type, u.transaction_type) AS merged_type,
-           t.transaction_type AS ttype,
-           COALESCE(CAST(t.debit."integer" AS DOUBLE), t.debit."float") AS debit,
-           COALESCE(CAST(t.credit."integer" AS DOUBLE), t.credit."float") AS credit,
-           t.sender_name
-    FROM cleared_transactions t FULL JOIN uncleared_transactions u ON t.transaction_id = u.transaction_id
-)
-SELECT m.transaction_id, m.merged_type AS transaction_type, p.plan AS billing_account_type,
-       CASE
-           WHEN m.ttype = 'flexpay' AND m.credit <> 0 THEN 'Deposit'
-           WHEN m.ttype = 'flexpay' AND m.debit <> 0 THEN 'Card Transactions Volume'
-           WHEN m.ttype IN ('salary', 'account_deposit', 'one_voucher_redeem', 'absa_atm_deposit') THEN 'Deposit'
-           WHEN m.ttype = 'invoice' THEN 'Deposit Volume'
-           WHEN m.ttype = 'advance_payback' THEN 'Lending Repayment'
-           WHEN m.ttype IN ('advance_transfer', 'credit_transfer') THEN 'Lending Volume'
-           WHEN m.ttype = 'advance_issued' THEN 'Total Credit Limit'
-           WHEN m.ttype = 'credit_payment' THEN 'Lending Revenue'
-           WHEN m.ttype IN ('card_replacement_at_branch', 'card_order_fee', 'card_replacement_with_pargo',
-                            'card_replacement', 'card_replacement_fee') THEN 'Once-off Revenue'
-           WHEN m.ttype = 'monthly_account_fee' THEN 'Subscription Revenue'
-           WHEN m.ttype = 'bank_eft' AND (p.plan IS NULL OR p.plan IN ('PROFESSIONAL', 'FREE')) THEN 'Transfers'
-           WHEN m.ttype = 'bank_eft' AND p.plan = 'BASIC' THEN 'Transfers Revenue'
-           WHEN m.ttype = 'peer_to_peer' THEN 'No Revenue (Transfers)'
-           WHEN m.ttype IN ('airtime_purchase', 'one_voucher_purchase', 'electricity_purchase',
-                            'water_meter_purchase', 'takealot') THEN 'VAS'
-           WHEN m.ttype = 'pargo_card_order' THEN 'Other'
-           WHEN m.ttype = 'cash_express' THEN 'Volume Based Revenue'
-           WHEN m.ttype IN ('savings_deposit', 'vault_deposit', 'savings_auto_deposit') THEN 'Investment'
-           WHEN m.ttype IN ('savings_cashout', 'vault_cashout') THEN 'Investment Withdrawal'
-           ELSE 'Unknown'
-       END AS transaction_category
-FROM merged m LEFT JOIN profile p ON lower(m.sender_name) = p.lname
+SELECT transaction_id, transaction_type, billing_account_type, transaction_category FROM priced_ledger

@@ -136,3 +136,23 @@ def test_both_lookup_strategies_give_the_same_ledger(spark, data_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert sorted(map(tuple, small), key=str) == sorted(map(tuple, large), key=str)
+
+
+def test_plain_columns_come_from_the_cleared_side(spark, data_dir):
+    """Columns that the ledger takes over unchanged, found by name and type, match the cleared entries."""
+    from growthlens import jobs
+    from growthlens.sources.tables import Tables
+
+    folder = f"{data_dir}/odd"
+    ledger = jobs.transaction_ledger(spark, folder)
+    source = Tables(spark, folder).transactions
+    merged = {"transaction_id", "transaction_type", "sender_id", "merchant_id", "state", "date", "date_settled"}
+    plain = [c for c, kind in source.dtypes if (c, kind) in ledger.dtypes and c not in merged]
+    assert len(plain) > 50
+
+    def counts(df):
+        return {c: df.where(F.col(c).isNotNull()).agg(F.count("*"), F.sum(F.xxhash64(c).cast("decimal(38,0)"))).first() for c in plain}
+
+    once = source.join(source.groupBy("transaction_id").count().where("count = 1"), "transaction_id")
+    rows = ledger.join(once.select("transaction_id"), "transaction_id").dropDuplicates(["transaction_id"])
+    assert counts(rows) == counts(once)
