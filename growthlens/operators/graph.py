@@ -10,6 +10,7 @@ rounds and plans stay small.
 from __future__ import annotations
 
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def _cut(df: DataFrame, round_no: int, every: int = 1) -> DataFrame:
     return df
 
 
-def connected_components(members: DataFrame, node: str = "node", link: str = "link", max_rounds: int = 200) -> DataFrame:
+def connected_components(members: DataFrame, node: str = "node", link: str = "link") -> DataFrame:
     """Components of a bipartite graph between nodes and the values that link them.
 
     ``members`` has one row per (node, link value). Nodes sharing a link
@@ -49,7 +50,7 @@ def connected_components(members: DataFrame, node: str = "node", link: str = "li
     labels = members.select(F.col(node).alias("n")).where(F.col("n").isNotNull()).distinct().withColumn(
         "label", F.col("n")
     )
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):  # labels only ever fall, so this ends
         by_value = edges.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
         via_values = edges.join(by_value, "v").groupBy("n").agg(F.min("vl").alias("nl"))
         step = labels.join(via_values, "n", "left").select(
@@ -121,6 +122,8 @@ def pagerank(
         ranks = new
         if done:
             break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_rounds} rounds")
     return ranks.select(F.col("n").alias("node"), F.col("r").alias("rank"))
 
 

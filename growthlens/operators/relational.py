@@ -124,10 +124,11 @@ def left_join_nullable(left: DataFrame, right: DataFrame, left_key: Column, righ
     """``left`` left-joined to ``right`` on ``left_key = right[right_key]``; a NULL key never matches.
 
     NULL keys are spread over partitions (see :func:`spread_null_key`), so a
-    large share of NULL keys does not land in one task. The right key column
-    is dropped from the result.
+    large share of NULL keys does not land in one task. Only the first few
+    columns of ``left`` are hashed for that, so the others stay unread unless
+    they are used. The right key column is dropped from the result.
     """
-    spread = spread_null_key(left_key, *[F.col(c) for c in left.columns])
+    spread = spread_null_key(left_key, *[F.col(c) for c in left.columns[:3]])
     joined = left.withColumn("_jk", spread).join(
         right, (F.col("_jk") == right[right_key].cast("string")) & left_key.isNotNull(), "left"
     )

@@ -3,12 +3,11 @@ day's export, dated snapshots, and loading schemaless documents."""
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthlens.sources.sinks import list_dirs, path_exists
+from growthlens.sources.sinks import list_dirs, new_version_name, path_exists
 
 #: Collections the warehouse loads from each export, as stored in the document store.
 LOAD_COLLECTIONS = (
@@ -115,7 +114,7 @@ def snapshot_export(collections: dict[str, DataFrame], root: str, day: str, fmt:
     """
     spark = next(iter(collections.values())).sparkSession
     day_dir = f"{root.rstrip('/')}/day={day}"
-    run_dir = f"{day_dir}/run={uuid.uuid1().hex}"
+    run_dir = f"{day_dir}/run={new_version_name().removeprefix('v=')}"
     for name, df in collections.items():
         df.write.format(fmt).mode("errorifexists").save(f"{run_dir}/{name}")
     spark.createDataFrame([(name,) for name in collections], "collection string").coalesce(1).write.json(

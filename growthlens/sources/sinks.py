@@ -34,9 +34,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory())
 
 
-def new_version_name(tag: str | None = None) -> str:
+def new_version_name() -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    return f"v={stamp}-{tag or uuid.uuid4().hex[:8]}"
+    return f"v={stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def current_version(spark: SparkSession, location: str) -> str | None:
@@ -47,19 +47,11 @@ def current_version(spark: SparkSession, location: str) -> str | None:
     return None
 
 
-def replace_table(df: DataFrame, location: str, fmt: str = "parquet", fingerprint: str | None = None) -> DataFrame:
-    """Make ``df`` the new contents of the table at ``location``; returns the table as read back.
-
-    With a ``fingerprint`` of everything the contents depend on, a table
-    whose current version carries the same fingerprint is left as it is.
-    """
+def replace_table(df: DataFrame, location: str, fmt: str = "parquet") -> DataFrame:
+    """Make ``df`` the new contents of the table at ``location``; returns the table as read back."""
     spark = df.sparkSession
     location = location.rstrip("/")
-    if fingerprint:
-        current = current_version(spark, location)
-        if current is not None and current.endswith("-" + fingerprint):
-            return spark.read.format(fmt).load(current)
-    version = f"{location}/{new_version_name(fingerprint)}"
+    version = f"{location}/{new_version_name()}"
     df.write.format(fmt).mode("errorifexists").save(version)
     return spark.read.format(fmt).load(version)
 
@@ -71,24 +63,9 @@ def read_table(spark: SparkSession, location: str, fmt: str = "parquet") -> Data
     return spark.read.format(fmt).load(version)
 
 
-def materialize_table(df: DataFrame, warehouse: str, name: str, fingerprint: str | None = None) -> DataFrame:
+def materialize_table(df: DataFrame, warehouse: str, name: str) -> DataFrame:
     """Rebuild a model as a table under ``warehouse``; returns it as read back."""
-    return replace_table(df, f"{warehouse.rstrip('/')}/{name}", fingerprint=fingerprint)
-
-
-def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
-    """A short digest of the input files' names, sizes and modification times."""
-    import hashlib
-
-    digest = hashlib.sha256(salt.encode())
-    for path in sorted(paths):
-        fs, hpath = _fs(spark, path)
-        statuses = fs.globStatus(hpath) or []
-        for st in statuses:
-            files = [st] if st.isFile() else list(fs.listStatus(st.getPath()))
-            for f in sorted(files, key=lambda x: str(x.getPath())):
-                digest.update(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}".encode())
-    return digest.hexdigest()[:16]
+    return replace_table(df, f"{warehouse.rstrip('/')}/{name}")
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:

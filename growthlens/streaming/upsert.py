@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from growthlens.sources.sinks import current_version, list_dirs, path_exists
 
@@ -41,7 +44,9 @@ def upsert_batch(updates: DataFrame, location: str, keys: Sequence[str], batch_i
         merged = updates
     else:
         old = spark.read.parquet(current)
-        merged = old.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
+        changed = updates.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+        same = reduce(and_, (old[k].eqNullSafe(changed[f"_new_{k}"]) for k in keys))  # NULL keys are replaced too
+        merged = old.join(changed, same, "left_anti").unionByName(updates)
     merged.write.mode("errorifexists").parquet(f"{location}/{_batch_prefix(batch_id)}{uuid.uuid4().hex[:8]}")
 
 
