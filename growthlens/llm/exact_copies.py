@@ -14,6 +14,7 @@ cells more rows are grouped for nothing; the result stays the same, and
 from __future__ import annotations
 
 import string
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,6 +106,11 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return checked.where(~F.col("_maybe")).unionByName(kept).select(*docs.columns)
 
 
+def duckdb_statement() -> str:
+    """What ``exact_copies`` returns, as a DuckDB statement."""
+    return Path(__file__).with_suffix(".sql").read_text()
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Exact copies among all documents, ignoring the case of A-Z."""
     prepare(spark)

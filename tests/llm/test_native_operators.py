@@ -3,7 +3,6 @@
 import hashlib
 import random
 import re
-from pathlib import Path
 
 import duckdb
 import pytest
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from growthlens.llm import chat, exact_copies, secrets
 from tests.helpers import assert_same_rows
 
-COPIES_SQL = Path(exact_copies.__file__).with_suffix(".sql").read_text()
+COPIES_SQL = exact_copies.duckdb_statement()
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
