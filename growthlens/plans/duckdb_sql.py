@@ -17,6 +17,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent
 PACKAGE_DIR = SQL_DIR.parent
+REPORT_FOLDERS = ("plans", "sources", "streaming")
 
 #: Shared statements that other files use but that are not reports themselves.
 SHARED = ("priced_ledger", "profile_ids", "profile_ids_folded")
@@ -61,7 +62,8 @@ def _build_models(statements: dict[str, str]) -> str:
 def duckdb_statements() -> dict[str, str]:
     """Report name -> DuckDB SQL text."""
     statements = {
-        p.stem: _with_shared(p.read_text()) for p in sorted(PACKAGE_DIR.rglob("*.sql")) if p.stem not in SHARED
+        p.stem: _with_shared(p.read_text())
+        for folder in REPORT_FOLDERS for p in sorted((PACKAGE_DIR / folder).glob("*.sql")) if p.stem not in SHARED
     }
     statements["build_models"] = _build_models(statements)
     return statements
