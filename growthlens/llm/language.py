@@ -59,16 +59,14 @@ def document_frequencies(docs: DataFrame, text: Column) -> tuple[np.ndarray, int
     return out[:size], int(out[size])
 
 
-def _frequencies(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+def _frequencies(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Buckets of each text with their share of its n-grams."""
-    out = []
     for _, group in text_groups(texts):
         found = letters_of(group)
         buckets = [gram_buckets(found.codes, n, BITS) for n in LENGTHS]
         for a, b in zip(found.first[:-1], found.first[1:]):
             own, counts = np.unique(np.concatenate([x[a:b] for x in buckets]), return_counts=True)
-            out.append((own, counts / (len(LENGTHS) * (b - a))))
-    return out
+            yield own.astype(np.uint16), (counts / (len(LENGTHS) * (b - a))).astype(np.float32)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -85,7 +83,7 @@ def fit_language_model(
     k, size = len(languages), 1 << BITS
     if not k:
         return LanguageModel([], np.zeros((size, 0), np.float32), np.zeros(0), 1.0)
-    idf = (np.log((1 + n_docs) / (1 + frequencies)) + 1).astype(np.float64)
+    idf = (np.log((1 + n_docs) / (1 + frequencies)) + 1).astype(np.float32)
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(sample))
     rows = [(b, f * idf[b], languages.index(sample[i][1])) for i, (b, f) in zip(order, _frequencies([sample[i][0] for i in order]))]
