@@ -91,19 +91,23 @@ def text_groups(texts: Iterable[str | None], most: int = BLOCK_CHARS) -> Iterato
         yield first, group
 
 
-def labelled_sample(docs: DataFrame, text: Column, label: Column, key: Column, per_label: int, longest: int = 1_000_000) -> tuple[list[tuple[str, object]], dict]:
-    """About ``per_label`` texts of each label to fit a classifier on, and the rows each label has.
+def choose_labelled(docs: DataFrame, text: Column, label: Column, key: Column, per_label: int, longest: int = 1_000_000) -> tuple[DataFrame, dict]:
+    """About ``per_label`` texts ``t`` of each label ``y`` to fit a classifier on, and the rows each label has.
 
-    Rows are chosen by a hash of ``key`` and the text, at a rate set from the
-    label's count, so the sample's size does not grow with the input. NULL
-    labels and texts over ``longest`` characters are not learned from.
+    Rows are chosen by a hash of ``key``, at a rate set from the label's
+    count, so the sample's size does not grow with the input. NULL labels and
+    texts over ``longest`` characters are not learned from.
     """
     rows = docs.select(text.alias("t"), label.alias("y"), key.alias("k")).where("y is not null and t is not null").where(F.length("t") <= longest)
     totals = {r["y"]: r["count"] for r in rows.groupBy("y").count().collect()}
-    if not totals:
-        return [], {}
     draw = F.pmod(F.xxhash64("k", F.lit(17)), F.lit(1 << 30)) / (1 << 30)
     chosen = F.lit(False)
     for value, count in totals.items():
         chosen = chosen | ((F.col("y") == F.lit(value)) & (draw < min(1.0, per_label / count)))
-    return [(r["t"], r["y"]) for r in rows.where(chosen).select("t", "y").collect()], totals
+    return rows.where(chosen).select("t", "y"), totals
+
+
+def labelled_sample(docs: DataFrame, text: Column, label: Column, key: Column, per_label: int) -> tuple[list[tuple[str, object]], dict]:
+    """The rows of :func:`choose_labelled` as a list."""
+    chosen, totals = choose_labelled(docs, text, label, key, per_label)
+    return ([(r["t"], r["y"]) for r in chosen.collect()] if totals else []), totals

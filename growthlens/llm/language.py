@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.llm.grams import gram_buckets, labelled_sample, letters_of, text_groups
+from growthlens.llm.grams import choose_labelled, gram_buckets, letters_of, text_groups
 from growthlens.session import prepare
 
 LENGTHS, BITS = (2, 3), 16
@@ -52,10 +52,9 @@ def document_frequencies(docs: DataFrame, text: Column) -> tuple[np.ndarray, int
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(total[used], rows))], names=["bucket", "n"])
 
-    counted = docs.select(text.alias("t")).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect()
+    counted = docs.select(text.alias("t")).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(size + 1, np.int64)
-    for r in counted:
-        out[r["bucket"]] = r["n"]
+    out[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
     return out[:size], int(out[size])
 
 
@@ -114,13 +113,26 @@ def fit_language_model(
 def train_language_model(docs: DataFrame, text_col: str = "text", label_col: str = "lang", key_col: str = "doc_id", per_language: int = 1500) -> LanguageModel:
     """Train on labelled documents; rows with a NULL text or label are left out.
 
-    ``per_language`` bounds the sample that the weights are fitted on.
+    ``per_language`` bounds the sample that the weights are fitted on. They
+    are fitted in a task of its own; only the model returns.
     """
     known = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-    sample, totals = labelled_sample(known, F.col(text_col), F.col(label_col), F.col(key_col), per_language)
+    sample, totals = choose_labelled(known, F.col(text_col), F.col(label_col), F.col(key_col), per_language)
     if not totals:
         return fit_language_model([], np.zeros(1 << BITS), 0)
-    return fit_language_model(sample, *document_frequencies(known, F.col(text_col)))
+    frequencies, n_docs = document_frequencies(known, F.col(text_col))
+
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("y", "ascending"), ("t", "ascending")])  # a task that runs again fits the same weights
+        model = fit_language_model(list(zip(rows["t"].to_pylist(), rows["y"].to_pylist())), frequencies, n_docs)
+        return pa.table({"languages": [model.languages], "weights": [model.weights.tobytes()], "temperature": [model.temperature]})
+
+    fitted = sample.groupBy().applyInArrow(fit, "languages array<string>, weights binary, temperature double").first()
+    if fitted is None:
+        return fit_language_model([], frequencies, n_docs)
+    k = len(fitted["languages"])
+    weights = np.frombuffer(bytes(fitted["weights"]), np.float32).reshape(-1, k)
+    return LanguageModel(list(fitted["languages"]), weights, np.zeros(k), fitted["temperature"])
 
 
 def predict_languages(texts: list[str | None], model: LanguageModel) -> tuple[list[str], np.ndarray]:
