@@ -23,6 +23,7 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters and texts that no language explains."""
+    prepare(spark)
     scored = language.identify_languages(docs, language.train_language_model(docs))
     clear = (F.col("lang_pred") != language.UNKNOWN) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)
     return scored.where(clear).select(*docs.columns)
@@ -35,6 +36,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of texts that share four fifths of their five-word shingles, keep the one with the smallest id."""
+    prepare(spark)
     return near_copies.drop_near_copies(docs)
 
 
@@ -48,6 +50,7 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, placed in sequences of 4,096 tokens."""
+    prepare(spark)
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
@@ -62,7 +65,6 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents in ``folder``; returns the packed pieces."""
-    prepare(spark)
     docs, root = spark.read.parquet(f"{folder}/documents.parquet"), work_dir(spark, "corpus")
     for name, stage in STAGES:
         path = f"{root}/{name.replace(' ', '_')}"

@@ -17,7 +17,7 @@ import pyarrow as pa
 
 U64 = np.uint64
 #: Bytes of text worked on at a time.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 HASH_BYTES = 1 << 17
 
 _SPACE = np.zeros(256, bool)

@@ -8,14 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job applies to the session it is given. Times are UTC
-#: throughout, and adaptive execution re-plans joins and splits skewed
-#: partitions at run time.
+#: throughout, adaptive execution re-plans joins and splits skewed partitions
+#: at run time, and Python workers get rows in batches small enough for long texts.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
