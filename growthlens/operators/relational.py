@@ -135,17 +135,6 @@ def left_join_nullable(left: DataFrame, right: DataFrame, left_key: Column, righ
     return joined.drop("_jk", right_key)
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a DataFrame's result, from file sizes and statistics; no job runs."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(df: DataFrame, margin: float = 1.0) -> bool:
-    """True when the estimated size times ``margin`` is under the session's broadcast threshold."""
-    threshold = int(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024)) or -1)
-    return threshold > 0 and estimated_bytes(df) * margin < threshold
-
-
 def limit_rows(df: DataFrame, n: int, order: Sequence[str] | None = None) -> DataFrame:
     """The first ``n`` rows in ascending order of ``order`` (default: every column), NULLs first.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.dates import days_between
 from growthlens.functions.numbers import tagged_number, tagged_number_of
-from growthlens.operators.relational import fits_broadcast, left_join_nullable, spread_null_key
+from growthlens.operators.relational import left_join_nullable, spread_null_key
 
 
 @dataclass(frozen=True)
@@ -200,10 +200,6 @@ LEDGER_COLUMNS = [
     "transaction_category", "revenue_bank_eft", "mrr_amount", "VAS_revenue",
 ]
 
-#: Lookups estimated at more than 1/LOOKUP_MARGIN of the broadcast threshold are
-#: resolved on narrow rows instead of being joined to the wide ledger rows.
-LOOKUP_MARGIN = 4.0
-
 #: Columns that take the pending value when the cleared one is NULL.
 MERGED_COLUMNS = ("date", "sender_id", "merchant_id", "state", "transaction_id", "transaction_type", "date_settled")
 
@@ -265,37 +261,6 @@ def merged_activity(cleared: DataFrame, uncleared: DataFrame) -> DataFrame:
     return merged.select(*[F.coalesce(F.col(c), F.col("u_" + c)).alias(c) for c in cols])
 
 
-def attach_sender_fields(keyed: DataFrame, profile: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Add the sender's profile fields and first cleared date to each cleared row.
-
-    The lookups run on a narrow table: one row per distinct (row key,
-    sender name, sender id) of the cleared side, joined to the profile by
-    lower-cased name and to the per-sender first dates. Those rows are then
-    gathered per row key into a short list, and the wide cleared rows meet
-    them in a single join on the row key; each row keeps the list entries of
-    its own name and sender (one per matching profile, or one empty entry).
-    The wide rows are thus shuffled once, by the key the ledger merge uses.
-    """
-    senders = keyed.select("_ck", "sender_name", "sender_id").distinct()
-    with_profile = left_join_nullable(senders, profile, F.lower(F.col("sender_name")), "_p_name")
-    with_first = attach_group_value(with_profile, "sender_id", firsts, "_fd_sender", "first_deposit_date")
-    fields = ["download_date", "account_issued_date", "status_from_cards", "billing_account_type",
-              "first_deposit_date"]
-    per_key = with_first.groupBy(F.col("_ck").alias("_ek")).agg(
-        F.collect_list(F.struct(
-            F.col("sender_name").alias("n"), F.col("sender_id").alias("s"), *[F.col(f) for f in fields]
-        )).alias("_senders")
-    )
-    joined = keyed.join(per_key, keyed["_ck"] == per_key["_ek"], "left")
-    own = F.filter(
-        F.col("_senders"),
-        lambda x: x["n"].eqNullSafe(F.col("sender_name")) & x["s"].eqNullSafe(F.col("sender_id")),
-    )
-    return joined.select(
-        *[F.col(c) for c in keyed.columns], F.explode_outer(own).alias("_e")
-    ).select(*[F.col(c) for c in keyed.columns], *[F.col("_e." + f).alias(f) for f in fields])
-
-
 def first_cleared_dates(cleared: DataFrame, deposit_types: tuple[str, ...] | None = None) -> DataFrame:
     """Earliest cleared date per cleared sender (NULL senders form one group).
 
@@ -355,20 +320,17 @@ def transaction_ledger(
         F.col("status_from_cards"),
         F.col("billing_account_type"),
     ).where(F.col("_p_name").isNotNull())
-    # Rows without an id get a marker key hashed from a few narrow columns, so the
-    # narrow lookup side does not have to read the wide row to compute it.
+    # Rows without an id get a marker key hashed from a few narrow columns, so that
+    # reports need not read the wide row to compute it.
     spread = [F.col(c) for c in ("date", "sender_id", "sender_name", "transaction_type") if c in cleared.columns]
     keyed = cleared.withColumn("_ck", spread_null_key(F.col("transaction_id"), *spread))
     firsts = first_cleared_dates(cleared, deposit_types)
-    if fits_broadcast(prof, LOOKUP_MARGIN) and fits_broadcast(firsts, LOOKUP_MARGIN):
-        # Small lookups: join them to the wide rows directly; adaptive execution broadcasts them.
-        enriched = attach_group_value(
-            left_join_nullable(keyed, prof, F.lower(F.col("sender_name")), "_p_name"),
-            "sender_id", firsts, "_fd_sender", "first_deposit_date",
-        )
-    else:
-        # Large lookups: resolve them on narrow rows, so the wide rows are shuffled once.
-        enriched = attach_sender_fields(keyed, prof, firsts)
+    # Both lookups are joined to the ledger rows themselves: a report that shows none of
+    # their columns reads none, and adaptive execution broadcasts the side that is small.
+    enriched = attach_group_value(
+        left_join_nullable(keyed, prof, F.lower(F.col("sender_name")), "_p_name"),
+        "sender_id", firsts, "_fd_sender", "first_deposit_date",
+    )
     merged = reconcile_ledgers(enriched.withColumn("_cleared", F.lit(True)), uncleared, left_key="_ck")
     # A pending-only row has no cleared sender, so it belongs to the group of rows without one.
     null_group_first = firsts.where(F.col("_fd_sender").isNull()).select("first_deposit_date").scalar()

@@ -119,7 +119,7 @@ def test_ledger_has_91_columns_in_order(spark, data_dir):
     assert out.columns[-4:] == ["transaction_category", "revenue_bank_eft", "mrr_amount", "VAS_revenue"]
 
 
-def test_both_lookup_strategies_give_the_same_ledger(spark, data_dir):
+def test_the_ledger_is_the_same_without_broadcasts(spark, data_dir):
     import os
 
     from growthlens.plans.identity import customer_profile

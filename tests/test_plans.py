@@ -1,9 +1,11 @@
 """Plan shape and result laws: no Python or Cartesian steps, pushed filters, pruned reads, stable results."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
+from growthlens import jobs
 from growthlens.plans import activation, events, identity, ledger, retention
 from growthlens.sources.tables import Tables
 
@@ -73,3 +75,21 @@ def test_null_ledger_keys_are_spread_not_hashed_together(spark, data_dir):
     profile = identity.customer_profile(t.customers, t.cards, t.product_events)
     plan = _plan(ledger.transaction_ledger(t.transactions, t.uncleared_transactions, profile))
     assert "xxhash64" in plan
+
+
+def _scanned(df, table) -> list[int]:
+    """How many columns each scan of ``table`` reads."""
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\].*?(\w+)\.parquet", _plan(df))
+    return [columns.count("#") for columns, name in scans if name == table]
+
+
+def test_revenue_reports_scan_the_ledger_once_and_read_only_its_few_columns(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "500")
+    try:
+        (ledger_columns,) = _scanned(jobs.revenue_by_month_category(spark, folder), "cleared_transactions")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert ledger_columns <= 10
