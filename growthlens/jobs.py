@@ -29,7 +29,7 @@ from growthlens.plans import (
 )
 from growthlens.plans.model_build import DataTestFailed
 from growthlens.plans.model_build import build_models as build_all_models
-from growthlens.session import prepare, work_dir
+from growthlens.session import output_dir, prepare, work_dir
 from growthlens.sources import exports
 from growthlens.sources.sinks import materialize_table, materialize_view, write_csv, write_json_lines
 from growthlens.sources.tables import Tables, scan_shards, table_path
@@ -45,8 +45,8 @@ def _t(spark: SparkSession, root: str) -> Tables:
 
 
 def _table(df: DataFrame, name: str, order: list[str] | None = None) -> DataFrame:
-    """Write a model as a table under a fresh folder of the shared checkpoint root; read it back."""
-    out = materialize_table(df, work_dir(df.sparkSession, "tables"), name)
+    """Write a model as a table, replacing its earlier contents; read it back."""
+    out = materialize_table(df, output_dir(df.sparkSession, "tables"), name)
     return out.orderBy(*order) if order else out
 
 
@@ -325,7 +325,7 @@ def event_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def malformed_event_quarantine(spark: SparkSession, root: str) -> DataFrame:
     clean, bad = events.split_malformed_events(_t(spark, root).product_events)
-    folder = work_dir(spark, "tables")
+    folder = output_dir(spark, "tables")
     materialize_table(clean, folder, "product_events_clean")
     return materialize_table(bad, folder, "product_events_quarantine")
 
@@ -399,7 +399,7 @@ def profile_quality_tests(spark: SparkSession, root: str) -> DataFrame:
 # Pipeline, exports and loading ---------------------------------------------------
 
 def build_models(spark: SparkSession, root: str) -> DataFrame:
-    return build_all_models(_t(spark, root), work_dir(spark, "warehouse"))
+    return build_all_models(_t(spark, root), output_dir(spark, "warehouse"))
 
 
 def route_export_files(spark: SparkSession, root: str) -> DataFrame:
@@ -422,11 +422,11 @@ SNAPSHOT_COLLECTIONS = {
 def snapshot_export(spark: SparkSession, root: str, day: str = "2024-12-31") -> DataFrame:
     t = _t(spark, root)
     collections = {name: getattr(t, source) for name, source in SNAPSHOT_COLLECTIONS.items()}
-    return exports.snapshot_export(collections, work_dir(spark, "snapshots"), day)
+    return exports.snapshot_export(collections, output_dir(spark, "snapshots"), day)
 
 
 def load_on_arrival(spark: SparkSession, root: str) -> DataFrame:
-    state = work_dir(spark, "arrival")
+    state = output_dir(spark, "arrival")
     files = stream_table(spark, table_path(root, "export_files"))
     return arrival.load_on_arrival(files, state, state + "/checkpoint")
 
@@ -434,7 +434,7 @@ def load_on_arrival(spark: SparkSession, root: str) -> DataFrame:
 # Streaming ------------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = work_dir(spark, name)
+    base = output_dir(spark, name)
     return base + "/output", base + "/checkpoint"
 
 
@@ -472,7 +472,9 @@ def streaming_ledger_latest_state(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_ledger_upsert(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "ledger_upsert_stream")
-    return stream_ledger.incremental_ledger_upsert(stream_table(spark, table_path(root, "transactions")), out, ckpt)
+    cleared = stream_table(spark, table_path(root, "transactions"))
+    pending = stream_table(spark, table_path(root, "uncleared_transactions"))
+    return stream_ledger.incremental_ledger_upsert(cleared, out, ckpt, pending)
 
 
 # Scores --------------------------------------------------------------------------

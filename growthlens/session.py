@@ -64,3 +64,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """Path of a new, uniquely named folder under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """Folder in which a job keeps its tables, snapshots or stream state.
+
+    With ``spark.growthlens.output.dir`` set it is the same one in every run:
+    tables are replaced there and streams resume. Otherwise each run gets a
+    new folder of its own.
+    """
+    root = spark.conf.get("spark.growthlens.output.dir", None)
+    return f"{root.rstrip('/')}/{name}" if root else work_dir(spark, name)

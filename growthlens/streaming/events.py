@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import parse_amount_text
 from growthlens.plans.events import DEPOSIT, EVENT_COLUMNS, attribute, event_identity
-from growthlens.sources.sinks import read_table
-from growthlens.streaming.upsert import append_batch, read_appended, upsert_batch
+from growthlens.streaming.upsert import append_batch, read_appended, read_upserted, upsert_batch
 
 #: How far behind the greatest event time seen event-time state may be closed.
 LATENESS = "11 days"
@@ -69,7 +68,7 @@ def streaming_first_open_counts(app_events: DataFrame, output: str, checkpoint:
         ),
         checkpoint,
     )
-    return first_open_counts_report(read_table(app_events.sparkSession, output))
+    return first_open_counts_report(read_upserted(app_events.sparkSession, output))
 
 
 def first_open_counts_report(pairs: DataFrame) -> DataFrame:
@@ -85,8 +84,8 @@ def streaming_deposit_totals_hourly(events: DataFrame, output: str, checkpoint:
     an hour's state is dropped once the stream has moved the lateness bound
     past it; each micro-batch upserts the changed (hour, depositor) rows and
     the report sums them per hour. Hours that can no longer change (they end
-    more than the lateness bound before the latest hour seen) are appended
-    once to ``<output>_finished``.
+    at least the lateness bound before the latest deposit seen, so the
+    watermark has passed them) are appended once to ``<output>_finished``.
     """
     deposits = events.where((F.col("event_name") == DEPOSIT) & F.col("time").isNotNull()).withColumn(
         "_props", F.try_parse_json("properties")
@@ -96,26 +95,27 @@ def streaming_deposit_totals_hourly(events: DataFrame, output: str, checkpoint:
         deposits.select("time", "distinct_id", amount.alias("amount"))
         .withWatermark("time", LATENESS)
         .groupBy(F.window("time", "1 hour"), "distinct_id")
-        .agg(F.count(F.lit(1)).alias("deposits"), F.sum("amount").alias("amount"), F.count("amount").alias("parsed"))
+        .agg(F.count(F.lit(1)).alias("deposits"), F.sum("amount").alias("amount"), F.count("amount").alias("parsed"),
+             F.max("time").alias("latest"))
         .select(
             F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-            "distinct_id", "deposits", "amount", "parsed",
+            "distinct_id", "deposits", "amount", "parsed", "latest",
         )
     )
     finished_loc = output.rstrip("/") + "_finished"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(batch, output, ["window_start", "distinct_id"], batch_id)
-        hours = hourly_report(read_table(batch.sparkSession, output))
-        latest = hours.agg(F.max("window_end")).scalar()
-        closed = hours.where(F.col("window_end") <= latest - F.expr(f"INTERVAL {LATENESS}"))
+        kept = read_upserted(batch.sparkSession, output)
+        latest = kept.agg(F.max("latest")).scalar()
+        closed = hourly_report(kept).where(F.col("window_end") <= latest - F.expr(f"INTERVAL {LATENESS}"))
         done = read_appended(batch.sparkSession, finished_loc, FINISHED_SCHEMA).select(
             F.col("window_start").alias("_done"))
         fresh = closed.join(done, closed["window_start"] == done["_done"], "left_anti")
         append_batch(fresh, finished_loc, batch_id)
 
     _run(per_user.writeStream.outputMode("update").foreachBatch(on_batch), checkpoint)
-    return hourly_report(read_table(events.sparkSession, output))
+    return hourly_report(read_upserted(events.sparkSession, output))
 
 
 FINISHED_SCHEMA = (

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import tagged_number_of
-from growthlens.sources.sinks import read_table
+from growthlens.operators.relational import desc
+from growthlens.plans.ledger import UNCLEARED_COLUMNS
 from growthlens.streaming.events import _run
-from growthlens.streaming.upsert import upsert_batch
+from growthlens.streaming.upsert import read_upserted, upsert_batch
 
 
 def _side(df: DataFrame, cleared: bool) -> DataFrame:
@@ -45,7 +46,7 @@ def streaming_ledger_latest_state(cleared: DataFrame, uncleared: DataFrame, outp
         ),
         checkpoint,
     )
-    return latest_state_report(read_table(cleared.sparkSession, output))
+    return latest_state_report(read_upserted(cleared.sparkSession, output))
 
 
 def latest_state_report(state: DataFrame) -> DataFrame:
@@ -58,25 +59,36 @@ def latest_state_report(state: DataFrame) -> DataFrame:
     )
 
 
-def incremental_ledger_upsert(documents: DataFrame, output: str, checkpoint: str) -> DataFrame:
-    """Keep a ledger table current from a stream of ledger documents, keyed by transaction id.
+def _tagged(df: DataFrame, name: str) -> Column:
+    """A plain whole number as a tagged one, the form cleared entries hold; other columns as they are."""
+    if dict(df.dtypes)[name] != "bigint":
+        return F.col(name)
+    nothing = [F.lit(None).cast("double").alias("float"), F.lit(None).cast("string").alias("string")]
+    value = F.struct(F.col(name).alias("integer"), *nothing, F.lit("integer").alias("provided"))
+    return F.when(F.col(name).isNotNull(), value).alias(name)
 
-    Within a micro-batch the last-settled, then latest-dated document of an
-    id wins; each batch replaces those ids in the table. Documents without an
-    id cannot be merged and are not kept. A restart resumes from the
-    checkpoint without re-applying batches.
-    """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        from growthlens.operators.relational import desc, top1_per_key
 
-        cols = [c for c in batch.columns if c != "transaction_id"]
-        newest = top1_per_key(
-            batch.where(F.col("transaction_id").isNotNull()),
-            ["transaction_id"],
-            [desc("date_settled"), desc("date")],
-            columns=cols,
-        )
-        upsert_batch(newest, output, ["transaction_id"], batch_id)
+def incremental_ledger_upsert(
+    documents: DataFrame, output: str, checkpoint: str, pending: DataFrame | None = None
+) -> DataFrame:
+    """Keep a ledger table current from streams of ledger documents, keyed by transaction id.
 
-    _run(documents.writeStream.foreachBatch(merge), checkpoint)
-    return read_table(documents.sparkSession, output)
+    The last-settled, then latest-dated document of an id stays, in whatever
+    order they arrive; of equally dated ones the last to arrive. ``pending``
+    adds entries not cleared yet: such an entry stays until its id clears
+    (``cleared`` tells which). Documents without an id cannot be merged and
+    are not kept. A restart resumes from the checkpoint without re-applying
+    batches.
+    """
+    entries = documents.withColumn("cleared", F.lit(True))
+    if pending is not None:
+        waiting = pending.select(*[_tagged(pending, c) for c in UNCLEARED_COLUMNS]).withColumn("cleared", F.lit(False))
+        entries = entries.unionByName(waiting, allowMissingColumns=True)
+    newest = [desc("cleared"), desc("date_settled"), desc("date")]
+    _run(
+        entries.where(F.col("transaction_id").isNotNull()).writeStream.foreachBatch(
+            lambda df, bid: upsert_batch(df, output, ["transaction_id"], bid, newest)
+        ),
+        checkpoint,
+    )
+    return read_upserted(documents.sparkSession, output)

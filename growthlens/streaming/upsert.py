@@ -3,6 +3,10 @@
 ``foreachBatch`` may run a micro-batch again after a failure. Each batch
 writes one new version named after its batch id; a batch whose version is
 already committed is skipped, so replays change nothing.
+
+An upserted table is dealt into buckets by a hash of its keys. A version holds
+only the buckets that its batch touched, each one whole, and readers take
+every bucket from its newest version.
 """
 
 from __future__ import annotations
@@ -15,7 +19,12 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.sources.sinks import current_version, list_dirs, path_exists
+from growthlens.operators.relational import Order, desc, top1_per_key
+from growthlens.sources.sinks import list_dirs, path_exists, read_table
+
+#: Buckets of an upserted table; fixed for the life of a table.
+BUCKETS = 64
+BUCKET = "key_bucket"
 
 
 def _batch_prefix(batch_id: int) -> str:
@@ -30,24 +39,63 @@ def batch_applied(spark: SparkSession, location: str, batch_id: int) -> bool:
     )
 
 
-def upsert_batch(updates: DataFrame, location: str, keys: Sequence[str], batch_id: int) -> None:
+def bucket_folders(spark: SparkSession, location: str) -> dict[int, str]:
+    """The newest committed folder of each bucket of an upserted table."""
+    newest: dict[int, str] = {}
+    for version in reversed(list_dirs(spark, location)):
+        if len(newest) == BUCKETS:
+            break
+        if version.startswith("v=b") and path_exists(spark, f"{location}/{version}/_SUCCESS"):
+            for part in list_dirs(spark, f"{location}/{version}"):
+                newest.setdefault(int(part.removeprefix(f"{BUCKET}=")), f"{location}/{version}/{part}")
+    return newest
+
+
+def read_upserted(spark: SparkSession, location: str) -> DataFrame:
+    """The current rows of a table kept by :func:`upsert_batch`."""
+    location = location.rstrip("/")
+    folders = bucket_folders(spark, location)
+    return spark.read.parquet(*folders.values()) if folders else read_table(spark, location)
+
+
+def upsert_batch(
+    updates: DataFrame, location: str, keys: Sequence[str], batch_id: int, order: Sequence[Order] | None = None
+) -> None:
     """Replace rows of ``keys`` found in ``updates`` and add new ones, as one new table version.
 
-    ``updates`` must hold at most one row per key.
+    Without ``order``, ``updates`` must hold at most one row per key, and it
+    replaces the stored one. With ``order``, the first row per key stays,
+    stored or new, so a row that arrives late cannot replace a newer one; of
+    equal rows the one that arrived last stays. NULL keys are keys as well.
     """
     spark = updates.sparkSession
     location = location.rstrip("/")
     if batch_applied(spark, location, batch_id):
         return
-    current = current_version(spark, location)
-    if current is None:
-        merged = updates
-    else:
-        old = spark.read.parquet(current)
-        changed = updates.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-        same = reduce(and_, (old[k].eqNullSafe(changed[f"_new_{k}"]) for k in keys))  # NULL keys are replaced too
-        merged = old.join(changed, same, "left_anti").unionByName(updates)
-    merged.write.mode("errorifexists").parquet(f"{location}/{_batch_prefix(batch_id)}{uuid.uuid4().hex[:8]}")
+    version = f"{location}/{_batch_prefix(batch_id)}{uuid.uuid4().hex[:8]}"
+    updates = updates.persist()
+    try:
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+        touched = {r[0] for r in updates.select(bucket).distinct().collect()}
+        if not touched:
+            updates.write.mode("errorifexists").parquet(version)
+            return
+        stored = [folder for b, folder in bucket_folders(spark, location).items() if b in touched]
+        old = spark.read.parquet(*stored) if stored else updates.limit(0)
+        if order is not None:
+            both = old.withColumn("_batch", F.lit(0)).unionByName(updates.withColumn("_batch", F.lit(1)))
+            rest = [c for c in updates.columns if c not in keys]
+            merged = top1_per_key(both, keys, [*order, desc("_batch")], columns=rest)
+        elif stored:
+            changed = updates.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+            same = reduce(and_, (old[k].eqNullSafe(changed[f"_new_{k}"]) for k in keys))
+            merged = old.join(changed, same, "left_anti").unionByName(updates)
+        else:
+            merged = updates
+        dealt = merged.withColumn(BUCKET, bucket).hint("rebalance", F.col(BUCKET))
+        dealt.write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
+    finally:
+        updates.unpersist()
 
 
 def append_batch(rows: DataFrame, location: str, batch_id: int) -> None:
