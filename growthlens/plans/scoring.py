@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,7 +125,9 @@ def first_deposit_propensity(product_events: DataFrame, customers: DataFrame, ho
     The label is known for sign-ups at least ``horizon_days`` before the
     last event; it is whether the user (``distinct_id`` = ``u_id``) sent a
     deposit event in that window. Onboarding attributes are each user's
-    earliest onboarding event; document attributes add plan and channel.
+    earliest onboarding event; document attributes add person and channel.
+    Nothing that is decided after sign-up (plan, card) is used. Free text is
+    hashed into features, so no vocabulary is gathered.
     Returns (u_id, created_at, label, in_holdout, p_deposit).
     """
     onboard = onboarding_events(product_events).where(F.col("time").isNotNull())
@@ -140,10 +142,9 @@ def first_deposit_propensity(product_events: DataFrame, customers: DataFrame, ho
     )
     docs = customers.select(
         "u_id", F.col("created_at.date_time").alias("created_at"), _norm(F.col("gender")).alias("gender"),
-        _norm(F.col("job_category")).alias("job"), _norm(F.col("billing.account_type")).alias("plan"),
+        _norm(F.col("job_category")).alias("job"),
         _norm(F.col("deep_link_source")).alias("link_source"),
         F.col("referral_code_used").isNotNull().cast("double").alias("referred"),
-        F.col("bank_account.card_holder_id").isNotNull().cast("double").alias("carded"),
     )
     deposits = product_events.where((F.col("event_name") == DEPOSIT) & F.col("time").isNotNull()).select(
         F.col("distinct_id").alias("_did"), F.col("time").alias("_dt")
@@ -155,7 +156,7 @@ def first_deposit_propensity(product_events: DataFrame, customers: DataFrame, ho
         & (deposits["_dt"] < window_end), "left"
     ).groupBy(*docs.columns).agg(F.count("_did").alias("_deps"))
     feats = with_dep.join(first_attrs, with_dep["u_id"] == first_attrs["_uid"], "left").drop("_uid")
-    cats = ["gender", "job", "plan", "link_source", "profession", "ev_os", "brand", "app_minor", "carrier",
+    cats = ["gender", "job", "link_source", "profession", "ev_os", "brand", "app_minor", "carrier",
             "has_telephone", "country"]
     feats = feats.select(*[_norm(F.col(c)).alias(c) if c in cats else F.col(c) for c in feats.columns])
     known = F.col("created_at").isNotNull() & (window_end <= F.lit(last_seen))
@@ -164,7 +165,8 @@ def first_deposit_propensity(product_events: DataFrame, customers: DataFrame, ho
     ).withColumn("y", F.col("label").cast("double"))
     train = feats.where(F.col("y").isNotNull() & ~F.col("in_holdout"))
     lr = LogisticRegression(labelCol="y", featuresCol="features", regParam=0.01, maxIter=100)
-    model = _pipeline(cats, ["referred", "carded"], lr).fit(train)
+    hasher = FeatureHasher(inputCols=[*cats, "referred"], outputCol="features", numFeatures=1 << 12)
+    model = Pipeline(stages=[hasher, lr]).fit(train)
     return model.transform(feats).select(
         "u_id", "created_at", "label", F.coalesce(F.col("in_holdout"), F.lit(False)).alias("in_holdout"),
         vector_to_array(F.col("probability"))[1].alias("p_deposit"),

@@ -29,3 +29,12 @@ def test_churn_scores_cover_card_holders(spark, data_dir):
     out = scoring.churn_risk_scores(cleared, pending, docs)
     assert out.count() == docs.where(F.col("bank_account.card_holder_id").isNotNull()).count()
     assert out.where((F.col("churn_risk") < 0) | (F.col("churn_risk") > 1)).count() == 0
+
+
+def test_deposit_propensity_scores_every_sign_up_near_the_held_out_rate(spark, data_dir):
+    docs, events = _tables(spark, data_dir, "customer_docs", "product_events")
+    out = scoring.first_deposit_propensity(events, docs).cache()
+    assert out.where("p_deposit is null or p_deposit < 0 or p_deposit > 1").count() == 0
+    assert out.select("u_id").distinct().count() == docs.select("u_id").distinct().count()
+    held = out.where("in_holdout").agg(F.avg(F.col("label").cast("double")).alias("rate"), F.avg("p_deposit").alias("score")).first()
+    assert abs(held["rate"] - held["score"]) < 0.1
