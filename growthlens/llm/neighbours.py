@@ -5,10 +5,14 @@ start from random cuts of the space and are refined by comparing the
 neighbours of each vector with one another, since a neighbour's neighbour is
 likely near. A list that holds only links is saturated and may grow fourfold.
 
-Linked vectors form clusters, in which all pairs are then compared exactly in
-double precision, so that links beyond a list's length are counted too. An
-audit compares a sample of vectors with all others: as long as links are
-missing, further cuts are made and the graph is refined again.
+Linked vectors form clusters. A list can be full of links within one dense
+group and so hide its links to the next, so the search is repeated with every
+vector's own cluster left out of its list, until no clusters merge. An audit
+then compares a sample of vectors with all others: as long as links are missing,
+the search goes on.
+
+At the end all pairs within a cluster are compared exactly in double precision,
+so that links beyond a list's length are counted too.
 """
 
 from __future__ import annotations
@@ -69,33 +73,33 @@ def _matrix(column: pa.Array | list[bytes], kind: type = np.float64) -> np.ndarr
 
 
 def _cut_groups(vectors: DataFrame, cuts: int, seed: int, count: int) -> DataFrame:
-    """(group, id, payload): for each of several random cuts, the vectors on the same side of all planes."""
+    """(group, id, cluster, payload): for each of several random cuts, the vectors on the same side of all planes."""
     planes = max(1, math.ceil(math.log2(max(2, count / 48))))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            x = _matrix(batch.column(1), np.float32)
+            x = _matrix(batch.column(2), np.float32)
             for k in range(cuts):
                 normals = np.random.default_rng([seed, k]).standard_normal((x.shape[1], planes)).astype(np.float32)
                 side = (x @ normals > 0) @ (1 << np.arange(planes, dtype=np.int64))
                 group = mix(side.astype(np.uint64) + np.uint64((seed << 40) + (k << 32))).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(group), batch.column(0), batch.column(1)], names=["group", "id", "payload"])
+                yield pa.RecordBatch.from_arrays([pa.array(group), *batch.columns], names=["group", "id", "cluster", "payload"])
 
-    return vectors.select("id", "short").mapInArrow(cut, "group long, id long, payload binary")
+    return vectors.select("id", "cluster", "short").mapInArrow(cut, "group long, id long, cluster long, payload binary")
 
 
 def _nearest_in_groups(groups: DataFrame, partitions: int) -> DataFrame:
-    """(id, other, cosine): for each vector its nearest ones within a group.
+    """(id, other, cosine): for each vector its nearest ones within a group that are not of its cluster.
 
     Crowded groups are compared in portions of ``GROUP`` vectors, in an order
     that differs from group to group, so that no task meets a large one.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            group, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            x = _matrix(batch.column(2), np.float32)
+            group, ids, cluster = (batch.column(i).to_numpy() for i in range(3))
+            x = _matrix(batch.column(3), np.float32)
             edges = np.flatnonzero(np.append(True, np.append(group[1:] != group[:-1], True))) if len(group) else [0]
             out = []
             for a, b in zip(edges[:-1], edges[1:]):
@@ -104,10 +108,12 @@ def _nearest_in_groups(groups: DataFrame, partitions: int) -> DataFrame:
                     if hi - lo < 2:
                         continue
                     near = x[lo:hi] @ x[lo:hi].T
-                    near[ids[lo:hi, None] == ids[None, lo:hi]] = -2
+                    near[cluster[lo:hi, None] == cluster[None, lo:hi]] = -2
                     k = min(NEIGHBOURS, hi - lo - 1)
                     best = np.argpartition(-near, k - 1, axis=1)[:, :k]
-                    out.append((np.repeat(ids[lo:hi], k), ids[lo + best.ravel()], np.take_along_axis(near, best, 1).ravel()))
+                    cosine = np.take_along_axis(near, best, 1).ravel()
+                    other = cosine > -1.5
+                    out.append((np.repeat(ids[lo:hi], k)[other], ids[lo + best.ravel()][other], cosine[other]))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=["id", "other", "cosine"])
 
@@ -116,7 +122,7 @@ def _nearest_in_groups(groups: DataFrame, partitions: int) -> DataFrame:
     dealt = dealt.withColumn("portion", F.pmod("order", F.coalesce("portions", F.lit(1))))
     return (
         dealt.repartition(partitions, "group", "portion").sortWithinPartitions("group", "portion", "order")
-        .select("group", "id", "payload").mapInArrow(compare, "id long, other long, cosine float")
+        .select("group", "id", "cluster", "payload").mapInArrow(compare, "id long, other long, cosine float")
     )
 
 
@@ -128,15 +134,15 @@ def _best(found: DataFrame, similarity: float) -> DataFrame:
 
 
 def _neighbour_groups(lists: DataFrame, vectors: DataFrame) -> DataFrame:
-    """(group, id, payload): for each vector, itself, its neighbours and those it is a neighbour of."""
+    """(group, id, cluster, payload): for each vector, itself, its neighbours and those it is a neighbour of."""
     there, back = lists.select(F.col("id").alias("group"), F.col("other").alias("id")), lists.select(F.col("other").alias("group"), "id")
     own = vectors.select(F.col("id").alias("group"), "id")
-    return there.union(back).union(own).distinct().join(vectors.select("id", F.col("short").alias("payload")), "id").select("group", "id", "payload")
+    return there.union(back).union(own).distinct().join(vectors.select("id", "cluster", F.col("short").alias("payload")), "id").select("group", "id", "cluster", "payload")
 
 
-def _audit(vectors: DataFrame, clusters: DataFrame, similarity: float) -> float:
+def _audit(vectors: DataFrame, similarity: float) -> float:
     """Share of a sample's links that lie within the clusters, from comparing it with all vectors."""
-    labelled = vectors.join(clusters, "id", "left").select("id", F.coalesce("cluster", "id").alias("cluster"), "payload")
+    labelled = vectors.select("id", "cluster", "payload")
     sample = labelled.orderBy(F.xxhash64("id"), "id").limit(AUDITED).collect()
     if not sample:
         return 1.0
@@ -170,16 +176,20 @@ def linked_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "
     checkpoint_root(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     vectors = unit_vectors(table, id_col, vector_col).checkpoint()
-    count, seed, lists, recall = vectors.count(), 0, None, 0.0
-    while recall < RECALL:
-        found = _nearest_in_groups(_cut_groups(vectors, CUTS, seed, count), partitions)
-        lists = _best(found if lists is None else found.union(lists), similarity)
+    count, seed, merged = vectors.count(), 0, True
+    labelled, links = vectors.withColumn("cluster", F.col("id")), spark.createDataFrame([], "id long, other long")
+    while merged or _audit(labelled, similarity) < RECALL:
+        lists = _best(_nearest_in_groups(_cut_groups(labelled, CUTS, seed, count), partitions), similarity)
         for _ in range(ROUNDS):
-            lists = _best(_nearest_in_groups(_neighbour_groups(lists, vectors), partitions).union(lists), similarity)
-        near = lists.where(F.col("cosine") >= similarity - 1e-4)
-        ends = near.select("id", F.col("other").alias("link")).union(near.select(F.col("other").alias("id"), F.col("other").alias("link")))
-        clusters = connected_components(ends, "id", "link").withColumnRenamed("component", "cluster")
-        recall, seed = _audit(vectors, clusters, similarity), seed + 1
+            groups = _neighbour_groups(lists.select("id", "other").union(links), labelled)
+            lists = _best(_nearest_in_groups(groups, partitions).union(lists), similarity)
+        near = lists.where(F.col("cosine") >= similarity - 1e-4).select("id", "other")
+        merged, seed = not near.isEmpty(), seed + 1
+        if merged or seed == 1:
+            links = links.union(near)
+            ends = links.select("id", F.col("other").alias("link")).union(links.select(F.col("other").alias("id"), F.col("other").alias("link")))
+            clusters = connected_components(ends, "id", "link").withColumnRenamed("component", "cluster")
+            labelled = vectors.join(clusters, "id", "left").withColumn("cluster", F.coalesce("cluster", "id")).checkpoint()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in compared_parts(batches):

@@ -37,5 +37,16 @@ def test_links_match_brute_force(spark, monkeypatch):
     assert sum(got[i] != expected[i] for i in expected) <= 0.02 * len(expected)
 
 
+def test_dense_groups_that_touch_are_one(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_audit", lambda *_: 1.0)  # the search has to find them by itself
+    rng = np.random.default_rng(4)
+    first, second = np.linalg.qr(rng.standard_normal((32, 2)))[0].T
+    centres = [first, 0.96 * first + np.sqrt(1 - 0.96**2) * second]
+    rows = [(c * (1 + i)).tolist() for c in centres for i in range(50)]
+    got = neighbours.linked_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == brute_force(range(100), rows)
+    assert {(r.n_links, r.component_id) for r in got} == {(99, 0)}
+
+
 def test_empty_table(spark):
     assert neighbours.linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
