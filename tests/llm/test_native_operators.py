@@ -84,11 +84,26 @@ def test_perspectives(spark):
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"), (1, 70, "ann", None), (None, 0, "x", "a"), (None, 0, "y", "b"), (2, None, None, "?")]
     out = chat.perspective_examples(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
     views = {(r.conv_id, r.segment, r.assistant): r for r in out}
-    assert set(views) == {(1, 0, "ann"), (1, 0, "bob"), (1, 1, "ann"), (None, 0, "x"), (None, 0, "y"), (2, -1, "unknown")}
+    assert set(views) == {(1, 0, "ann"), (1, 0, "bob"), (None, 0, "x"), (None, 0, "y"), (2, 0, "unknown")}
     ann = views[(1, 0, "ann")]
-    assert ann.rendered == "<|system|>\nBe kind.<|end|>\n<|assistant|>\nHi<|end|>\n<|user name=bob|>\nHello<|end|>\n"
-    assert [ann.rendered[m.start:m.end] for m in ann.mask] == ["Hi<|end|>"]
-    assert [m.start for m in views[(1, 1, "ann")].mask] == [len("<|assistant|>\n")]
+    assert ann.rendered == "<|system|>\nBe kind.<|end|>\n<|assistant|>\nHi<|end|>\n<|user name=bob|>\nHello<|end|>\n<|assistant|>\n<|end|>\n"
+    assert [ann.rendered[m.start:m.end] for m in ann.mask] == ["Hi<|end|>", "<|end|>"]
+
+
+@pytest.mark.parametrize("gap", [1, 100])
+def test_segments_join_up_to_the_whole_dialogue(spark, gap):
+    # A made-up dialogue in which one speaker falls silent early.
+    rows = [(1, 0, "system", "Be kind."), (1, gap, "cat", "Bye")] + [(1, gap * i, ("ann", "bob")[i % 2], f"line {i}") for i in range(2, 200)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    whole = {r.assistant: r for r in chat.perspective_examples(turns, segment_turns=1000000).collect()}
+    parts = chat.perspective_examples(turns).orderBy("segment").collect()
+    assert set(whole) == {"ann", "bob", "cat"}
+    for name, view in whole.items():
+        own = [r for r in parts if r.assistant == name]
+        assert [r.segment for r in own] == list(range(len(own))) and 3 <= len(own) <= 4
+        assert "".join(r.rendered for r in own) == view.rendered
+        assert [m for r in own for m in r.mask] == view.mask
+        assert [r.context for r in own] == [""] + ["<|system|>\nBe kind.<|end|>\n"] * (len(own) - 1)
 
 
 def test_digest_of_known_spans(spark, data_dir):
