@@ -3,13 +3,13 @@
 Every vector keeps a short list of its nearest neighbours so far. The lists
 start from random cuts of the space and are refined by comparing the
 neighbours of each vector with one another, since a neighbour's neighbour is
-likely near. A list that holds only links is saturated and may grow fourfold.
+likely near, until no list changes. A list that holds only links is saturated and may grow fourfold.
 
 Linked vectors form clusters. A list can be full of links within one dense
 group and so hide its links to the next, so the search is repeated with every
 vector's own cluster left out of its list, until no clusters merge. An audit
 then compares a sample of vectors with all others: as long as links are missing,
-the search goes on.
+the search goes on. Every cluster counts the same there, however large it is.
 
 At the end all pairs within a cluster are compared exactly in double precision,
 so that links beyond a list's length are counted too.
@@ -30,11 +30,11 @@ from growthlens.llm.pairs import LINKS, compared_parts, deal_parts, linked_rows
 from growthlens.operators.graph import connected_components
 from growthlens.session import checkpoint_root, prepare
 
-SIMILARITY, NEIGHBOURS, CUTS, ROUNDS = 0.95, 8, 10, 2
+SIMILARITY, NEIGHBOURS, CUTS = 0.95, 8, 10
 #: Vectors compared with one another in a group of the search, and in one exact comparison.
 GROUP, CLUSTER = 128, 1024
-#: Vectors that the audit compares with all others, and the share of their links that must be found.
-AUDITED, RECALL = 400, 0.99
+#: Clusters and vectors outside them that the audit samples, and the average share of a vector's links that must be found.
+AUDITED, AUDITED_ALONE, RECALL = 400, 4000, 0.99
 
 
 def unit_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -126,40 +126,70 @@ def _nearest_in_groups(groups: DataFrame, partitions: int) -> DataFrame:
     )
 
 
-def _best(found: DataFrame, similarity: float) -> DataFrame:
-    """The nearest neighbours of each vector; lists full of links may hold four times as many."""
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("cosine"), "other"))
-    ranked = found.groupBy("id", "other").agg(F.max("cosine").alias("cosine")).withColumn("place", place).where(F.col("place") <= 4 * NEIGHBOURS)
-    return ranked.where((F.col("place") <= NEIGHBOURS) | (F.col("cosine") >= similarity)).select("id", "other", "cosine").checkpoint()
+def _best(found: DataFrame, lists: DataFrame | None, similarity: float) -> DataFrame:
+    """The nearest neighbours of each vector; lists full of links may hold four times as many.
+
+    ``fresh`` marks those that were not in ``lists``. All links rank the same
+    and the older ones first, so a list full of links stays as it is.
+    """
+    found = found.withColumn("fresh", F.lit(True))
+    found = found if lists is None else found.union(lists.withColumn("fresh", F.lit(False)))
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc(F.least("cosine", F.lit(similarity).cast("float"))), "fresh", F.xxhash64("id", "other")))
+    ranked = found.groupBy("id", "other").agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh")).withColumn("place", place)
+    ranked = ranked.where(F.col("place") <= F.when(F.col("cosine") >= similarity, 4 * NEIGHBOURS).otherwise(NEIGHBOURS))
+    return ranked.select("id", "other", "cosine", "fresh").checkpoint()
 
 
-def _neighbour_groups(lists: DataFrame, vectors: DataFrame) -> DataFrame:
-    """(group, id, cluster, payload): for each vector, itself, its neighbours and those it is a neighbour of."""
+def _neighbour_groups(lists: DataFrame, links: DataFrame, vectors: DataFrame) -> DataFrame:
+    """(group, id, cluster, payload): for each vector, itself, its neighbours and those it is a neighbour of.
+
+    Only groups with a fresh neighbour are formed, the others have been compared.
+    """
+    fresh = lists.where("fresh")
+    changed = fresh.select(F.col("id").alias("group")).union(fresh.select(F.col("other").alias("group"))).distinct()
+    lists = lists.select("id", "other").union(links)
     there, back = lists.select(F.col("id").alias("group"), F.col("other").alias("id")), lists.select(F.col("other").alias("group"), "id")
     own = vectors.select(F.col("id").alias("group"), "id")
-    return there.union(back).union(own).distinct().join(vectors.select("id", "cluster", F.col("short").alias("payload")), "id").select("group", "id", "cluster", "payload")
+    return there.union(back).union(own).distinct().join(changed, "group", "left_semi").join(vectors.select("id", "cluster", F.col("short").alias("payload")), "id").select("group", "id", "cluster", "payload")
 
 
-def _audit(vectors: DataFrame, similarity: float) -> float:
-    """Share of a sample's links that lie within the clusters, from comparing it with all vectors."""
-    labelled = vectors.select("id", "cluster", "payload")
-    sample = labelled.orderBy(F.xxhash64("id"), "id").limit(AUDITED).collect()
+def _audit(vectors: DataFrame, similarity: float, seed: int = 0) -> float:
+    """Estimated share of a vector's links that lie within its cluster, averaged over clusters.
+
+    One vector from each of a sample of clusters and a sample of the vectors
+    outside them are compared with all others. A vector outside that has a
+    link counts as a cluster of which nothing was found.
+    """
+    order = F.xxhash64("id", F.lit(seed))
+    clusters = vectors.groupBy("cluster").agg(F.min_by("id", order).alias("id"), F.count(F.lit(1)).alias("n"))
+    picked, alone = clusters.where("n > 1").select("id"), clusters.where("n = 1").select("id")
+    n_clusters, n_alone = picked.count(), alone.count()
+    members, others = (
+        vectors.join(part.orderBy(order, "id").limit(most), "id").select("id", "cluster", "payload").collect()
+        for part, most in ((picked, AUDITED), (alone, AUDITED_ALONE))
+    )
+    sample = members + others
     if not sample:
         return 1.0
     ids, own = np.array([r["id"] for r in sample]), np.array([r["cluster"] for r in sample])
     queries = _matrix([bytes(r["payload"]) for r in sample])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = found = 0
+        links, found = np.zeros((2, len(ids)), np.int64)
         for batch in batches:
             if batch.num_rows:
                 near = (_matrix(batch.column(2)) @ queries.T >= similarity) & (batch.column(0).to_numpy()[:, None] != ids)
-                links += int(near.sum())
-                found += int((near & (batch.column(1).to_numpy()[:, None] == own)).sum())
-        yield pa.RecordBatch.from_arrays([pa.array([links]), pa.array([found])], names=["links", "found"])
+                links += near.sum(0)
+                found += (near & (batch.column(1).to_numpy()[:, None] == own)).sum(0)
+        some = np.flatnonzero(links)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(links[some]), pa.array(found[some])], names=["query", "links", "found"])
 
-    total = labelled.mapInArrow(count, "links long, found long").agg(F.sum("links"), F.sum("found")).first()
-    return total[1] / total[0] if total[0] else 1.0
+    counted = vectors.select("id", "cluster", "payload").mapInArrow(count, "query long, links long, found long")
+    shares = {q: found / links for q, links, found in counted.groupBy("query").agg(F.sum("links"), F.sum("found")).collect()}
+    inside = [share for q, share in shares.items() if q < len(members)]
+    lost = n_alone * (len(shares) - len(inside)) / max(1, len(others))
+    known = n_clusters * len(inside) / max(1, len(members))
+    return known * float(np.mean(inside or [0.0])) / (known + lost) if known + lost else 1.0
 
 
 def linked_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", similarity: float = SIMILARITY) -> DataFrame:
@@ -178,11 +208,10 @@ def linked_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "
     vectors = unit_vectors(table, id_col, vector_col).checkpoint()
     count, seed, merged = vectors.count(), 0, True
     labelled, links = vectors.withColumn("cluster", F.col("id")), spark.createDataFrame([], "id long, other long")
-    while merged or _audit(labelled, similarity) < RECALL:
-        lists = _best(_nearest_in_groups(_cut_groups(labelled, CUTS, seed, count), partitions), similarity)
-        for _ in range(ROUNDS):
-            groups = _neighbour_groups(lists.select("id", "other").union(links), labelled)
-            lists = _best(_nearest_in_groups(groups, partitions).union(lists), similarity)
+    while merged or _audit(labelled, similarity, seed) < RECALL:
+        lists = _best(_nearest_in_groups(_cut_groups(labelled, CUTS, seed, count), partitions), None, similarity)
+        while not lists.where("fresh").isEmpty():
+            lists = _best(_nearest_in_groups(_neighbour_groups(lists, links, labelled), partitions), lists.drop("fresh"), similarity)
         near = lists.where(F.col("cosine") >= similarity - 1e-4).select("id", "other")
         merged, seed = not near.isEmpty(), seed + 1
         if merged or seed == 1:

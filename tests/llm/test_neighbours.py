@@ -48,5 +48,14 @@ def test_dense_groups_that_touch_are_one(spark, monkeypatch):
     assert {(r.n_links, r.component_id) for r in got} == {(99, 0)}
 
 
+def test_audit_sees_lost_pairs_beside_a_large_group(spark):
+    rng = np.random.default_rng(5)
+    large, pairs = rng.standard_normal(32), rng.standard_normal((20, 32))
+    rows = [(i, large, 0) for i in range(600)] + [(1000 + i, pairs[i // 2], 1000 + i) for i in range(40)]
+    rows = [(i, (v / np.linalg.norm(v)).tobytes(), cluster) for i, v, cluster in rows]
+    table = spark.createDataFrame(rows, "id long, payload binary, cluster long")
+    assert neighbours._audit(table, 0.95) < 0.5
+
+
 def test_empty_table(spark):
     assert neighbours.linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
