@@ -10,7 +10,7 @@ block and factors its documents against it, which settles most copies on the
 spot and leaves at most one document per block to ask for any phrase. The open
 phrases then meet those of all other blocks. For that they travel in groups:
 neighbouring phrases that share their smallest short run of words (the anchor)
-go together, a few bytes each. Since equal phrases have equal anchors, they
+go together, eight bytes each. Since equal phrases have equal anchors, they
 always meet. Factors may end where a group or a block ends, so spans are
 joined there, and every phrase across a boundary has been looked up itself.
 """
@@ -33,8 +33,8 @@ PHRASE, ANCHOR = 13, 5
 #: Text a task indexes at a time.
 REFERENCE_BYTES = 8 << 20
 NO_ID = np.iinfo(np.int64).max
-#: What travels: per group its anchor, document, first word and size; per phrase a short hash.
-COLUMNS = {"anchor": np.uint64, "doc": np.int64, "start": np.uint32, "size": np.uint8, "phrase": np.uint32}
+#: What travels: per group its anchor, document, first word and size; per phrase its hash.
+COLUMNS = {"anchor": np.uint64, "doc": np.int64, "start": np.uint32, "size": np.uint8, "phrase": np.uint64}
 FACTORS = "doc_id long, start long, length long, source_id long"
 
 
@@ -83,7 +83,7 @@ def _parse_block(block: Block, ids: np.ndarray, phrase: int) -> tuple[tuple[np.n
         step = np.arange(len(extra)) - np.searchsorted(extra, extra)
         starts = extra + 255 * step
         sizes = np.diff(np.append(starts, len(place)))
-    groups = {"anchor": anchors[starts], "doc": ids[row[starts]], "start": place[starts], "size": sizes, "phrase": phrases >> np.uint64(32)}
+    groups = {"anchor": anchors[starts], "doc": ids[row[starts]], "start": place[starts], "size": sizes, "phrase": phrases}
     return factors, {k: v.astype(COLUMNS[k]) for k, v in groups.items()}
 
 
@@ -106,9 +106,9 @@ def _dealt(groups: dict[str, np.ndarray], buckets: int) -> Iterator[tuple]:
 
 def _look_up(rows: list[tuple[bytes, ...]], phrase: int) -> tuple[np.ndarray, ...]:
     """Factors of one bucket: its phrases that a smaller document has too."""
-    anchor, doc, start, size = (np.concatenate([_from_planes(r[i], kind) for r in rows]) for i, kind in enumerate(list(COLUMNS.values())[:4]))
+    doc, start, size = (np.concatenate([_from_planes(r[i], kind) for r in rows]) for i, kind in enumerate(list(COLUMNS.values())[1:4], 1))
     size = size.astype(np.int64)
-    key = mix(np.repeat(anchor, size) + np.concatenate([np.frombuffer(r[4], np.uint32) for r in rows]) * np.uint64(0x9E3779B97F4A7C15))
+    key = np.concatenate([np.frombuffer(r[4], np.uint64) for r in rows])
     owner = np.repeat(doc, size)
     at = np.repeat(start.astype(np.int64) - (np.cumsum(size) - size), size) + np.arange(len(owner))
     order = np.argsort(key)

@@ -2,7 +2,11 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from growthlens.llm import repeats
+from growthlens.llm.blocks import hash_runs, text_blocks
 
 
 def brute_force(docs, phrase):
@@ -63,3 +67,16 @@ def test_null_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, text), (3, text), (5, text)], "doc_id long, text string")
     assert {r.doc_id: r.n_removed for r in repeats.remove_repeats(docs).collect()} == {None: 0, 3: 0, 5: 20}
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_phrases_that_differ_in_half_their_hash_are_different(monkeypatch):
+    low = np.uint64(2**32 - 1)
+    monkeypatch.setattr(repeats, "hash_runs", lambda hashes, n: hash_runs(hashes, n) & (low if n == repeats.PHRASE else np.uint64(0)))
+    rows = []
+    for doc in (1, 2, 3):
+        text = " ".join(f"w{doc % 2}x{i}" for i in range(40))  # the third repeats the first
+        (block,) = text_blocks(pa.array([text]))
+        _, groups = repeats._parse_block(block, np.array([doc]), repeats.PHRASE)
+        rows += [r[1:] for r in repeats._dealt(groups, 1)]
+    found = repeats._look_up(rows, repeats.PHRASE)
+    assert [f.tolist() for f in found] == [[3], [0], [40], [1]]
