@@ -77,9 +77,11 @@ def forced_cuts(block: Block, free: np.ndarray, added: list[bytes]) -> tuple[np.
     for token in added:
         at = raw.find(token)
         while at >= 0:
-            cut[at: at + len(token) + 1] = False
-            cut[[at, at + len(token)]] = True
-            at = raw.find(token, at + len(token))
+            end, row_end = at + len(token), int(block.offsets[np.searchsorted(block.offsets, at, "right")])
+            if end <= row_end:  # else its string stands in two rows and is no token
+                cut[at: end + 1] = False
+                cut[[at, end]] = True
+            at = raw.find(token, min(end, row_end))
     cut[block.offsets] = True
     edges = np.flatnonzero(cut)
     return edges[:-1], edges[1:]

@@ -88,3 +88,14 @@ def test_empty_tables(spark):
     folder = os.environ["TOKENIZER_DIR"]
     assert bpe.encode_documents(empty, os.path.join(folder, "byte_bpe_50k.json")).count() == 0
     assert packing.pack_documents(empty, os.path.join(folder, "word_bpe_49k.json")).select(F.count("*")).first()[0] == 0
+
+
+def test_added_token_split_over_two_texts(spark):
+    """Halves of a control token in neighbouring rows are ordinary text."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = library("byte_bpe_50k.json")
+    token = next(t.content for t in tokenizer.get_added_tokens_decoder().values())
+    texts = [f"abc {token[:i]}" if k == 0 else f"{token[i:]} more{token}" for i in range(1, len(token)) for k in (0, 1)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    for r in bpe.encode_documents(rows, path).collect():
+        assert np.frombuffer(r.ids, "<u4").tolist() == tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids
