@@ -17,6 +17,11 @@ from growthlens.session import prepare
 SEGMENT_TURNS = 64
 
 
+def _plain(text: Column) -> Column:
+    """Text in which no control mark can begin: ``<|`` becomes ``<||``."""
+    return F.replace(text, F.lit("<|"), F.lit("<||"))
+
+
 def _before(rows: WindowSpec, order: str) -> WindowSpec:
     """All rows that come earlier in the given order."""
     return rows.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -47,11 +52,12 @@ def perspective_examples(
     Messages stand in the order of turn, speaker and text; a message delivered
     twice with the same turn, speaker and text is one message. NULL speakers
     are named ``unknown``, NULL texts are empty, NULL turns come first. A row
-    without a conversation id is a dialogue of its own.
+    without a conversation id is a dialogue of its own. Control marks written in
+    a message get a second bar, so that no message can pose as another turn.
     """
     alone = F.when(F.col(conversation).isNull(), F.xxhash64(turn, speaker, text))
     message = F.struct(
-        F.col(turn).alias("turn"), F.coalesce(F.col(speaker), F.lit("unknown")).alias("name"), F.coalesce(F.col(text), F.lit("")).alias("text")
+        F.col(turn).alias("turn"), F.coalesce(F.col(speaker), F.lit("unknown")).alias("name"), _plain(F.coalesce(F.col(text), F.lit(""))).alias("text")
     )
     dialogue = ["_conversation", "_alone"]
     whole = Window.partitionBy(*dialogue)
@@ -73,7 +79,7 @@ def perspective_examples(
     views = numbered.withColumn("assistant", F.explode(F.filter("_speakers", lambda n: n != "system")))
 
     def header(m: Column) -> Column:
-        role = F.when(m["name"] == F.col("assistant"), "assistant").when(m["name"] == "system", "system").otherwise(F.concat(F.lit("user name="), m["name"]))
+        role = F.when(m["name"] == F.col("assistant"), "assistant").when(m["name"] == "system", "system").otherwise(F.concat(F.lit("user name="), _plain(m["name"])))
         return F.concat(F.lit("<|"), role, F.lit("|>\n"))
 
     parts = F.transform("_messages", lambda m: F.struct(header(m).alias("head"), F.concat(m["text"], F.lit("<|end|>\n")).alias("body"), (m["name"] == F.col("assistant")).alias("own")))

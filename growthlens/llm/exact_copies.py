@@ -100,10 +100,11 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     dropped = _groups(with_possible_copies(digests, "_key", words, cells).where("_maybe")).where(
         ~F.col("_id").eqNullSafe(F.col("keep_id"))
     )
-    keyed = docs.withColumn("_key", F.xxhash64(folded_text(F.col(text_col))))
-    checked = with_possible_copies(keyed, "_key", words, cells).drop("_key")
-    kept = checked.where("_maybe").join(dropped.select(F.col("_id").alias("_dropped")), F.col(id_col) == F.col("_dropped"), "left_anti")
-    return checked.where(~F.col("_maybe")).unionByName(kept).select(*docs.columns)
+    whole = F.struct(*[F.col(c) for c in docs.columns]).alias("_row")
+    keyed = docs.select(whole, F.col(id_col).alias("_id"), F.xxhash64(folded_text(F.col(text_col))).alias("_key"))
+    checked = with_possible_copies(keyed, "_key", words, cells)
+    kept = checked.where("_maybe").join(dropped.select(F.col("_id").alias("_dropped")), F.col("_id") == F.col("_dropped"), "left_anti")
+    return checked.where(~F.col("_maybe")).unionByName(kept).select("_row.*")
 
 
 def duckdb_statement() -> str:

@@ -27,7 +27,7 @@ ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*
 #: Pattern and least length of the known shapes, in the order they are listed in.
 SHAPES = {"assign": (ASSIGNMENT, 12), "access": (r"AKIA[A-Z0-9]+", 18), "hex": (r"[0-9a-f]{16,}", 16)}
 #: A token of 20 or more characters with a digit in it.
-TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{20,}"
+TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}"
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 #: Largest lengths of the classes that get a threshold of their own.
 LENGTH_CLASSES = (24, 32, 40, 64, 128)
@@ -155,19 +155,20 @@ def find_secrets(docs: DataFrame, text_col: str = "text", share: float = 0.05) -
     text = F.coalesce(F.col(text_col), F.lit(""))
     tokens = docs.select(F.explode(random_tokens(text)).alias("t")).select("t.*")
     limits = ordinary_thresholds(tokens, share)
-    out = docs.withColumn("_known", known_spans(text))
+    known = "_".join(["_known", *docs.columns])  # a name that no column has
+    out = docs.withColumn(known, known_spans(text))
     if not limits:
-        return out.withColumn("secret_spans", F.array_sort("_known")).drop("_known")
+        return out.withColumn("secret_spans", F.array_sort(F.col(f"`{known}`"))).drop(known)
 
     def kept(t: Column) -> Column:
         passes = F.lit(False)
         for size, p in limits.items():
             passes = passes | ((t["size"] == size) & (t["p"] > p))
-        return passes & ~F.exists("_known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"]))
+        return passes & ~F.exists(F.col(f"`{known}`"), lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"]))
 
     rank = len(SHAPES)
     added = F.transform(F.filter(random_tokens(text), kept), lambda t: F.struct(t["start"], t["end"], F.lit(rank).alias("rank"), F.lit("random").alias("kind")))
-    return out.withColumn("secret_spans", F.array_sort(F.concat("_known", added))).drop("_known")
+    return out.withColumn("secret_spans", F.array_sort(F.concat(F.col(f"`{known}`"), added))).drop(known)
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
