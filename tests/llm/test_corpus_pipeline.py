@@ -16,3 +16,10 @@ def test_stages(spark, data_dir):
     assert not [r for r in secrets.find_secrets(docs).select("secret_spans").collect() if any(s.kind != "random" for s in r.secret_spans)]
     packed = corpus_pipeline.run(spark, folder)
     assert packed.select("doc_id").distinct().count() == counts["secrets"]
+
+
+def test_documents_without_any_language_label_stay(spark):
+    docs = spark.createDataFrame([(1, "plain words", None), (2, "1 2 3", None), (3, None, None), (4, "où", None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+    assert corpus_pipeline.keep_known_languages(spark, docs.limit(0), "").collect() == []
