@@ -22,9 +22,16 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without letters and texts that no language explains."""
+    """Drop texts without letters and texts that no language explains.
+
+    Where no document has a language label there is nothing to learn from, and
+    every text with a letter stays. An empty table stays empty.
+    """
     prepare(spark)
-    scored = language.identify_languages(docs, language.train_language_model(docs))
+    model = language.train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    scored = language.identify_languages(docs, model)
     clear = (F.col("lang_pred") != language.UNKNOWN) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)
     return scored.where(clear).select(*docs.columns)
 
