@@ -1,9 +1,10 @@
 """Find passages that earlier documents already contain, and remove them.
 
-Relative Lempel-Ziv parsing over words: every document is written as factors,
-runs of words that also stand in a reference text. The references are all
-documents with a smaller id. A factor counts as a repeat once it has
-``PHRASE`` words; shorter ones are ordinary language.
+Every document is compared with reference texts, all documents with a smaller
+id. Runs of words that also stand in a reference are its factors; one counts as
+a repeat once it has ``PHRASE`` words, shorter ones are ordinary language. A
+factor is found by looking up each of its phrases of that length, so its length
+needs no second reading of the reference.
 
 The corpus is cut into reference blocks. A task indexes the phrases of its own
 block and factors its documents against it, which settles most copies on the
@@ -181,12 +182,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spans = factors.where(F.col("doc_id") != NO_ID).groupBy(F.col("doc_id").alias("_owner")).agg(
         F.collect_list("start").alias("_starts"), F.collect_list("length").alias("_lengths")
     )
-    joined = docs.select(*rest, F.col(text_col).alias("_text")).join(spans, F.col(id_col) == F.col("_owner"), "left").drop("_owner")
+    sent = [*rest, *({text_col} - set(rest))]  # each text travels once
+    joined = docs.select(*sent).join(spans, F.col(id_col) == F.col("_owner"), "left").drop("_owner")
     schema = docs.select(*rest).schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, starts, lengths = batch.columns[-3:]
+            texts, (starts, lengths) = batch.column(sent.index(text_col)), batch.columns[-2:]
             total, removed, kept = [], [], []
             for text, start, length in zip(texts, starts, lengths):
                 words = (text.as_py() or "").encode().split()
@@ -198,7 +200,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     words = list(compress(words, stays.tolist()))
                 removed.append(total[-1] - len(words))
                 kept.append(b" ".join(words).decode())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-3], pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(rest)], pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], names=schema.names)
 
     return joined.mapInArrow(remove, schema)
 
