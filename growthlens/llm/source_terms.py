@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,71 +38,83 @@ STRIPE = "lang string, term string, documents long, sources array<string>, count
 PARTS = "lang string, source string, part string, item string, value long"
 
 
-def _batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-    """Stripes (lang, term, documents, counts by source) as record batches."""
-    names = ["lang", "term", "documents", "sources", "counts"]
-    kinds = [pa.string(), pa.binary(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64())]
-    held = []
-
-    def batch() -> pa.RecordBatch:
-        columns = [pa.array(c, k) for c, k in zip(zip(*held), kinds)]
-        columns[1] = columns[1].cast(pa.string())
-        return pa.RecordBatch.from_arrays(columns, names=names)
-
-    for lang, term, documents, by_source in rows:
-        held.append((lang, term, documents, list(by_source), list(by_source.values())))
-        if len(held) == ROWS_A_BATCH:
-            yield batch()
-            held = []
-    if held:
-        yield batch()
+def _stripes(lang: pa.Array, term: pa.Array, documents: np.ndarray, row: np.ndarray, source: np.ndarray, count: np.ndarray, names: pa.Array) -> pa.RecordBatch:
+    """One stripe per term from counts given by row of the term and place of the source in ``names``."""
+    key = row * len(names) + source
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    first = np.flatnonzero(np.diff(key, prepend=-1))
+    key = key[first]
+    ends = pa.array(np.searchsorted(key, np.arange(len(term) + 1) * len(names)), pa.int32())
+    sources = pa.ListArray.from_arrays(ends, names.take(pa.array(key % len(names))))
+    counts = pa.ListArray.from_arrays(ends, pa.array(np.add.reduceat(count[order], first)))
+    return pa.RecordBatch.from_arrays([lang, term, pa.array(documents), sources, counts], names=["lang", "term", "documents", "sources", "counts"])
 
 
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fold documents (lang, source, text) into stripes; a full table is handed on and begun anew."""
-    stripes: dict[tuple[str, bytes], list] = {}
+    documents: dict[str, Counter[bytes]] = defaultdict(Counter)
+    counts: dict[str, dict[str, Counter[bytes]]] = defaultdict(lambda: defaultdict(Counter))
     held = 0
 
-    def rows() -> Iterator[tuple]:
-        return ((lang, term, documents, by_source) for (lang, term), (documents, by_source) in stripes.items())
+    def hand_on() -> Iterator[pa.RecordBatch]:
+        for lang, of_term in documents.items():
+            place = dict(zip(of_term, range(len(of_term))))
+            by_source = counts[lang]
+            row = [np.fromiter(map(place.__getitem__, c), np.int64, len(c)) for c in by_source.values()]
+            count = [np.fromiter(c.values(), np.int64, len(c)) for c in by_source.values()]
+            source = np.repeat(np.arange(len(by_source)), [len(c) for c in by_source.values()])
+            if place:
+                terms = pa.array(of_term, pa.binary()).cast(pa.string())
+                stripes = _stripes(
+                    pa.repeat(lang, len(place)), terms, np.fromiter(of_term.values(), np.int64, len(place)),
+                    np.concatenate(row), source, np.concatenate(count), pa.array(by_source, pa.string()),
+                )
+                yield from (stripes.slice(i, ROWS_A_BATCH) for i in range(0, len(stripes), ROWS_A_BATCH))
+        documents.clear()
+        counts.clear()
 
     for batch in batches:
         texts = batch.column(2).cast(pa.binary())
         for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts):
-            for term, n in Counter(TERM.findall(text.as_py().lower())).items():
-                stripe = stripes.get((lang, term))
-                if stripe is None:
-                    stripe = stripes[lang, term] = [0, {}]
-                stripe[0] += 1
-                by_source = stripe[1]
-                if source not in by_source:
-                    held += 1
-                by_source[source] = by_source.get(source, 0) + n
+            terms = TERM.findall(text.as_py().lower())
+            documents[lang].update(set(terms))
+            of_source = counts[lang][source]
+            held -= len(of_source)
+            of_source.update(terms)
+            held += len(of_source)
             if held >= HELD_COUNTS:
-                yield from _batches(rows())
-                stripes, held = {}, 0
-    yield from _batches(rows())
+                yield from hand_on()
+                held = 0
+    yield from hand_on()
+
+
+def _merge(stripes: pa.RecordBatch) -> pa.RecordBatch:
+    """Add up stripes that follow each other and have the same language and term."""
+    lang, term = stripes.column(0), stripes.column(1)
+    new = np.ones(len(stripes), bool)
+    new[1:] = pc.or_(pc.not_equal(lang[1:], lang[:-1]), pc.not_equal(term[1:], term[:-1])).to_numpy(zero_copy_only=False)
+    first = np.flatnonzero(new)
+    parent = pc.list_parent_indices(stripes.column(3)).to_numpy()
+    sources = pc.list_flatten(stripes.column(3)).dictionary_encode()
+    return _stripes(
+        lang.take(pa.array(first)), term.take(pa.array(first)), np.add.reduceat(stripes.column(2).to_numpy(), first),
+        (np.cumsum(new) - 1)[parent], sources.indices.to_numpy().astype(np.int64), pc.list_flatten(stripes.column(4)).to_numpy(), sources.dictionary,
+    )
 
 
 def _merger(min_documents: int):
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add up stripes that follow each other and have the same key; keep the common terms."""
-
-        def rows() -> Iterator[tuple]:
-            key, documents, total = None, 0, {}
-            for batch in batches:
-                for lang, term, n, sources, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                    if (lang, term) != key:
-                        if documents >= min_documents:
-                            yield key[0], key[1].encode(), documents, total
-                        key, documents, total = (lang, term), 0, {}
-                    documents += n
-                    for source, count in zip(sources, counts):
-                        total[source] = total.get(source, 0) + count
-            if documents >= min_documents:
-                yield key[0], key[1].encode(), documents, total
-
-        return _batches(rows())
+        """Merge sorted stripes; the last one waits for the next batch, which may go on with its term."""
+        last = None
+        for batch in batches:
+            if len(batch):
+                merged = _merge(pa.concat_batches([last, batch]) if last else batch)
+                last = merged.slice(len(merged) - 1)
+                done = merged.slice(0, len(merged) - 1)
+                yield done.filter(pc.greater_equal(done.column(2), min_documents))
+        if last:
+            yield last.filter(pc.greater_equal(last.column(2), min_documents))
 
     return merge
 
