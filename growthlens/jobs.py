@@ -27,12 +27,13 @@ from growthlens.plans import (
     scoring,
     sketches,
 )
+from growthlens.plans import document_history as history
 from growthlens.plans.model_build import DataTestFailed
 from growthlens.plans.model_build import build_models as build_all_models
 from growthlens.session import output_dir, prepare, work_dir
-from growthlens.sources import exports
+from growthlens.sources import documents, exports
 from growthlens.sources.sinks import materialize_table, materialize_view, write_csv, write_json_lines
-from growthlens.sources.tables import Tables, scan_shards, table_path
+from growthlens.sources.tables import Tables, list_tables, scan_shards, table_path
 from growthlens.streaming import arrival
 from growthlens.streaming import events as stream_events
 from growthlens.streaming import ledger as stream_ledger
@@ -410,18 +411,10 @@ def export_completeness_report(spark: SparkSession, root: str) -> DataFrame:
     return exports.export_completeness_report(_t(spark, root).export_files)
 
 
-#: Stored tables exported as document collections, under their collection names.
-SNAPSHOT_COLLECTIONS = {
-    "customers": "customers",
-    "cards": "cards",
-    "transactions": "transactions",
-    "uncleared_transactions": "uncleared_transactions",
-}
-
-
 def snapshot_export(spark: SparkSession, root: str, day: str = "2024-12-31") -> DataFrame:
+    """Export every table in the folder that is a collection of the document store."""
     t = _t(spark, root)
-    collections = {name: getattr(t, source) for name, source in SNAPSHOT_COLLECTIONS.items()}
+    collections = {name: getattr(t, name) for name in list_tables(spark, root) if name in exports.LOAD_COLLECTIONS}
     return exports.snapshot_export(collections, output_dir(spark, "snapshots"), day)
 
 
@@ -431,6 +424,38 @@ def load_on_arrival(spark: SparkSession, root: str) -> DataFrame:
     return arrival.load_on_arrival(files, state, state + "/checkpoint")
 
 
+def load_contents_on_arrival(spark: SparkSession, root: str) -> DataFrame:
+    state = output_dir(prepare(spark), "contents")
+    landed = stream_table(spark, table_path(root, "exported_documents"))
+    return arrival.load_contents_on_arrival(landed, state, state + "/checkpoint")
+
+
+def _parsed_documents(spark: SparkSession, root: str) -> DataFrame:
+    exported = _t(spark, root).exported_documents
+    return exported.withColumn("doc", documents.parse_document(F.col("document"))).where("doc is not null").drop("document")
+
+
+def load_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All exported documents as one nested table, with every member that any of them has."""
+    return documents.load_documents(_parsed_documents(spark, root), ("collection", "snapshot_day", "doc_id"))
+
+
+def snapshot_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    return documents.schema_drift(_parsed_documents(spark, root))
+
+
+def document_history(spark: SparkSession, root: str) -> DataFrame:
+    """History of all exported documents as a table; unusable documents go to a quarantine table."""
+    exported = _t(spark, root).exported_documents
+    _table(history.unusable_documents(exported), "document_quarantine")
+    return _table(history.document_versions(exported), "document_history")
+
+
+def identity_map(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return _table(identity.identity_map(t.customers, t.cards, t.product_events), "identity_map")
+
+
 # Streaming ------------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from growthlens.session import checkpoint_root
 
+
 def _cut(df: DataFrame, round_no: int, every: int = 1) -> DataFrame:
     """Checkpoint ``df`` (eagerly) every ``every`` rounds; round 0 always.
 
@@ -70,6 +71,66 @@ def connected_components(members: DataFrame, node: str = "node", link: str = "li
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
 
 
+#: A node is crowded when it holds more than this share of all rows, so at most a thousand are.
+CROWDED_SHARE = 1000
+#: Fewer rows than this fit any task and are never split.
+LEAST_CROWDED = 5_000
+
+
+def join_per_key(rows: DataFrame, values: DataFrame, key: str, total: int) -> DataFrame:
+    """Join one row per ``key`` to many, without gathering a crowded key in one task.
+
+    ``values`` has a column ``size``, the rows of its key, and ``total`` is the
+    number of all rows. Keys with over a thousandth of them are fewer than a
+    thousand, so their values are broadcast and their rows stay where they are.
+    """
+    limit = max(LEAST_CROWDED, total // CROWDED_SHARE)
+    names = [c for c in values.columns if c not in (key, "size")]
+    if total <= limit:
+        return rows.join(values.drop("size"), key)
+    crowded = values.where(F.col("size") > limit).drop("size")
+    known = rows.join(F.broadcast(crowded.select(F.col(key).alias("_crowded"), F.struct(*names).alias("_value"))), F.col(key) == F.col("_crowded"), "left")
+    here = known.where("_crowded is not null").select(*rows.columns, *[F.col(f"_value.{n}").alias(n) for n in names])
+    there = known.where("_crowded is null").select(*rows.columns).join(values.where(F.col("size") <= limit).drop("size"), key)
+    return here.unionByName(there)
+
+
+def linked_groups(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Connected components of a graph of plain links, by star contraction.
+
+    Each round hangs every node's larger neighbours on the smallest node it
+    knows, then does the same for its smaller ones. Links never outgrow the
+    input, and after a few rounds each group is a star around its smallest
+    node. Rows with a NULL end are ignored. Returns (node, group), one row per
+    linked node; a node linked only with itself is a group of its own.
+    """
+    pairs = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    loops = pairs.where("high = low").select(F.col("high").alias("node")).distinct()
+    edges = _cut(pairs.where("high > low").distinct(), 0)
+
+    def state(rows: DataFrame) -> tuple[int, int]:
+        r = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").bitwiseAND(F.lit((1 << 31) - 1)))).first()
+        return r[0], r[1] or 0
+
+    before = state(edges)
+    while before[0]:
+        ends = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(edges.select(F.col("low").alias("node"), F.col("high").alias("other")))
+        least = ends.groupBy("node").agg(F.min("other").alias("other"), F.count(F.lit(1)).alias("size")).select("node", F.least("node", "other").alias("least"), "size")
+        hung = join_per_key(edges.select(F.col("low").alias("node"), "high"), least, "node", 2 * before[0])
+        large = _cut(hung.select("high", F.col("least").alias("low")).distinct(), 0)
+
+        smallest = large.groupBy("high").agg(F.min("low").alias("least"), F.count(F.lit(1)).alias("size"))
+        moved = join_per_key(large, smallest, "high", before[0]).where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+        edges = _cut(moved.unionByName(smallest.select("high", F.col("least").alias("low"))).distinct(), 0)
+        after = state(edges)
+        if after == before:
+            break
+        before = after
+    groups = edges.select(F.col("high").alias("node"), F.col("low").alias("group"))
+    centres = groups.select(F.col("group").alias("node")).unionByName(loops.join(groups.select("node"), "node", "left_anti")).distinct()
+    return groups.unionByName(centres.select("node", F.col("node").alias("group")))
+
+
 def pagerank(
     edges: DataFrame,
     src: str = "src",

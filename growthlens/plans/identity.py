@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.plans.events import deposit_events
+from growthlens.operators.graph import join_per_key, linked_groups
 from growthlens.operators.relational import asc, desc, left_join_nullable, top1_per_key
 
 #: The flattened customer document: output name and source path, in output order.
@@ -262,3 +263,23 @@ def card_accounts(cards: DataFrame, profile: DataFrame) -> DataFrame:
         F.col("location_linked.long").alias("long"),
         "billing_account_type",
     )
+
+
+def identity_map(customers: DataFrame, cards: DataFrame, product_events: DataFrame) -> DataFrame:
+    """Every id of a customer, card holder or app user, and the person it belongs to.
+
+    Two ids in one row belong together, and so do all ids linked through others.
+    ``person_id`` is the smallest id of the person, ``ids`` the number of ids.
+    NULL and blank values are no ids; ids are compared exactly.
+    """
+    pairs = (
+        customers.select(F.col("u_id").alias("a"), F.col("bank_account.card_holder_id").alias("b"))
+        .unionByName(cards.select(F.col("customer_id").alias("a"), F.col("linked_to_customer_id").alias("b")))
+        .unionByName(product_events.select(F.col("user_id").alias("a"), F.col("distinct_id").alias("b")))
+    )
+    a, b = (F.when(F.col(c).rlike(r"\S"), F.col(c)) for c in ("a", "b"))
+    # an id without a partner is linked with itself, so that it is found too
+    links = pairs.select(F.coalesce(a, b).alias("a"), F.coalesce(b, a).alias("b")).distinct()
+    groups = linked_groups(links).checkpoint()  # linked_groups has named the folder
+    sizes = groups.groupBy(F.col("group")).agg(F.count(F.lit(1)).alias("size")).withColumn("ids", F.col("size"))
+    return join_per_key(groups, sizes, "group", groups.count()).select(F.col("node").alias("id"), F.col("group").alias("person_id"), "ids")

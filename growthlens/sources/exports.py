@@ -1,10 +1,9 @@
 """Daily document-store exports: routing file notices, completeness of a
-day's export, dated snapshots, and loading schemaless documents."""
+day's export, and dated snapshots."""
 
 from __future__ import annotations
 
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.sources.sinks import list_dirs, new_version_name, path_exists
@@ -140,138 +139,3 @@ def read_snapshot(spark: SparkSession, root: str, day: str, fmt: str = "parquet"
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
-
-
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """JSON-lines documents as one ``VARIANT`` column ``doc``, whatever their shapes."""
-    return spark.read.option("singleVariantColumn", "doc").json(path)
-
-
-def top_level_fields(docs: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """One row per field of each document: ``key``, its kind (``STRING``, ``BIGINT``, ``OBJECT<...>``...) and ``value``."""
-    extra = extra or []
-    as_map = F.try_variant_get(F.col("doc"), "$", "map<string,variant>")
-    return docs.select(*extra, F.explode(as_map).alias("key", "value")).select(
-        *extra, "key", F.schema_of_variant(F.col("value")).alias("kind"), "value"
-    )
-
-
-def tagged_kind(kind: Column) -> Column:
-    """The tagged-number member a scalar kind belongs to."""
-    return (
-        F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
-        .when(kind.isin("DOUBLE", "FLOAT") | kind.startswith("DECIMAL"), F.lit("float"))
-        .when(kind == F.lit("STRING"), F.lit("string"))
-    )
-
-
-def field_summary(docs: DataFrame) -> list[tuple[str, list[str | None], str]]:
-    """Per top-level field: the tagged-number members its values use, and the merged kind.
-
-    One small aggregate over the documents, one row per distinct field name.
-    """
-    fields = top_level_fields(docs).where(F.col("kind") != F.lit("NULL"))
-    rows = fields.groupBy("key").agg(
-        F.collect_set(tagged_kind(F.col("kind"))).alias("members"),
-        F.schema_of_variant_agg("value").alias("merged"),
-    ).collect()
-    return sorted((r["key"], list(r["members"]), r["merged"]) for r in rows)
-
-
-def mixed_number_fields(docs: DataFrame) -> list[str]:
-    """Top-level fields that hold numbers in some documents and other scalars in others."""
-    return [
-        key for key, members, _ in field_summary(docs)
-        if len(members) > 1 and ("integer" in members or "float" in members)
-    ]
-
-
-#: Spark type of a merged scalar kind; anything else stays a variant.
-SCALAR_TYPES = {
-    "STRING": "string", "BIGINT": "bigint", "INT": "bigint", "SMALLINT": "bigint", "TINYINT": "bigint",
-    "DOUBLE": "double", "FLOAT": "double", "BOOLEAN": "boolean", "DATE": "date", "TIMESTAMP": "timestamp",
-}
-
-
-def _spark_type(kind: str) -> str:
-    if kind.startswith("DECIMAL"):
-        return "double"
-    return SCALAR_TYPES.get(kind, "variant")
-
-
-def tagged_from_variant(value: Column) -> Column:
-    """A variant scalar as a tagged number ``struct<integer, float, string, provided>``."""
-    kind = F.schema_of_variant(value)
-    member = tagged_kind(kind)
-    return F.when(
-        value.isNotNull() & member.isNotNull(),
-        F.struct(
-            F.when(member == "integer", F.try_variant_get(value, "$", "bigint")).alias("integer"),
-            F.when(member == "float", F.try_variant_get(value, "$", "double")).alias("float"),
-            F.when(member == "string", F.try_variant_get(value, "$", "string")).alias("string"),
-            member.alias("provided"),
-        ),
-    )
-
-
-def load_documents(docs: DataFrame) -> DataFrame:
-    """Schemaless documents (a ``doc`` variant column) as a table, one column per field.
-
-    Fields whose documents disagree between a number and another scalar
-    become tagged numbers ``struct<integer, float, string, provided>``;
-    other scalar fields take the type the documents agree on; nested
-    objects and arrays stay variants. The field summary is one small
-    aggregate; the conversion is one projection over the documents.
-    """
-    cols = []
-    for key, members, merged in field_summary(docs):
-        path = "$['" + key.replace("'", "\\'") + "']"
-        value = F.try_variant_get("doc", path, "variant")
-        if len(members) > 1 and ("integer" in members or "float" in members):
-            cols.append(tagged_from_variant(value).alias(key))
-        else:
-            cols.append(F.try_variant_get("doc", path, _spark_type(merged)).alias(key))
-    return docs.select(*cols)
-
-
-def snapshot_schema_drift(docs_by_day: DataFrame) -> DataFrame:
-    """Fields whose kinds or presence change between consecutive daily snapshots.
-
-    ``docs_by_day`` has columns ``snapshot_day`` and ``doc`` (a variant).
-    Per day and field: documents carrying it and the sorted set of kinds
-    seen. Against the previous snapshot day, a field is ``added`` (absent
-    before), ``removed`` (present before, absent now) or ``type_changed``.
-    Returns (snapshot_day, field, change, previous_kinds, kinds, documents).
-    """
-    fields = top_level_fields(docs_by_day, ["snapshot_day"]).where(F.col("kind") != F.lit("NULL"))
-    per_day = fields.groupBy("snapshot_day", "key").agg(
-        F.array_sort(F.collect_set("kind")).alias("kinds"), F.count(F.lit(1)).alias("documents")
-    )
-    # Snapshot days are few (one per calendar day), so ranking them is a small global window.
-    days = docs_by_day.select("snapshot_day").distinct()
-    ranked_days = days.withColumn("_rank", F.row_number().over(Window.orderBy("snapshot_day")))
-    last_rank = ranked_days.agg(F.max("_rank")).scalar()
-    seen = per_day.join(ranked_days, "snapshot_day")
-    w = Window.partitionBy("key").orderBy("_rank")
-    seen = (
-        seen.withColumn("_prev_rank", F.lag("_rank").over(w))
-        .withColumn("previous_kinds", F.lag("kinds").over(w))
-        .withColumn("_next_rank", F.lead("_rank").over(w))
-    )
-    appeared = seen.where(
-        (F.col("_prev_rank").isNull() & (F.col("_rank") > 1)) | (F.col("_prev_rank") < F.col("_rank") - 1)
-    ).select("snapshot_day", "key", F.lit("added").alias("change"), F.lit(None).cast("array<string>").alias(
-        "previous_kinds"), "kinds", "documents")
-    changed = seen.where(
-        (F.col("_prev_rank") == F.col("_rank") - 1) & (F.col("kinds") != F.col("previous_kinds"))
-    ).select("snapshot_day", "key", F.lit("type_changed").alias("change"), "previous_kinds", "kinds", "documents")
-    gone = seen.where(
-        (F.col("_next_rank").isNull() & (F.col("_rank") < last_rank)) | (F.col("_next_rank") > F.col("_rank") + 1)
-    ).select(
-        (F.col("_rank") + 1).alias("_gone_rank"), "key", F.col("kinds").alias("previous_kinds")
-    )
-    removed = gone.join(ranked_days, gone["_gone_rank"] == ranked_days["_rank"]).select(
-        "snapshot_day", "key", F.lit("removed").alias("change"), "previous_kinds",
-        F.lit(None).cast("array<string>").alias("kinds"), F.lit(0).cast("bigint").alias("documents"),
-    )
-    return appeared.unionByName(changed).unionByName(removed).withColumnRenamed("key", "field")

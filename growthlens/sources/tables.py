@@ -23,6 +23,8 @@ TABLE_NAMES = {
     "export_files": "export_files",
     "link_clicks": "link_clicks",
     "attribution_log": "attribution_log",
+    "device_links": "device_links",
+    "exported_documents": "exported_documents",
 }
 
 
@@ -31,6 +33,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{physical}.parquet"
 
 
+def list_tables(spark: SparkSession, root: str) -> list[str]:
+    """Logical names of all tables in a folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    names = [f.getPath().getName() for f in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)]
+    logical = {stored: name for name, stored in TABLE_NAMES.items()}
+    return sorted(logical.get(stored, stored) for stored in (n.removesuffix(".parquet") for n in names if n.endswith(".parquet")))
+
+
 def scan_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a table by its logical name (``customers``) or stored name (``customer_docs``)."""
     prepare(spark)

@@ -27,12 +27,12 @@ BUCKETS = 64
 BUCKET = "key_bucket"
 
 
-def _batch_prefix(batch_id: int) -> str:
+def batch_prefix(batch_id: int) -> str:
     return f"v=b{batch_id:012d}-"
 
 
 def batch_applied(spark: SparkSession, location: str, batch_id: int) -> bool:
-    prefix = _batch_prefix(batch_id)
+    prefix = batch_prefix(batch_id)
     return any(
         name.startswith(prefix) and path_exists(spark, f"{location}/{name}/_SUCCESS")
         for name in list_dirs(spark, location)
@@ -72,7 +72,7 @@ def upsert_batch(
     location = location.rstrip("/")
     if batch_applied(spark, location, batch_id):
         return
-    version = f"{location}/{_batch_prefix(batch_id)}{uuid.uuid4().hex[:8]}"
+    version = f"{location}/{batch_prefix(batch_id)}{uuid.uuid4().hex[:8]}"
     updates = updates.persist()
     try:
         bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
@@ -104,7 +104,7 @@ def append_batch(rows: DataFrame, location: str, batch_id: int) -> None:
     location = location.rstrip("/")
     if batch_applied(spark, location, batch_id):
         return
-    rows.write.mode("errorifexists").parquet(f"{location}/{_batch_prefix(batch_id)}{uuid.uuid4().hex[:8]}")
+    rows.write.mode("errorifexists").parquet(f"{location}/{batch_prefix(batch_id)}{uuid.uuid4().hex[:8]}")
 
 
 def read_appended(spark: SparkSession, location: str, schema: str) -> DataFrame:

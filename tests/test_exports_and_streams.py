@@ -63,6 +63,49 @@ def test_loader_keeps_newest_complete_day_and_resumes(spark):
     assert sum(1 for r in status if r["status"] == "loaded") == 1
 
 
+def test_loader_keeps_every_collection_over_batches(spark):
+    base = tempfile.mkdtemp(prefix="arrival-test-")
+    landing, state = base + "/landing", base + "/state"
+
+    def land(names, offset):
+        _notices(spark, names, offset).coalesce(1).write.mode("append").parquet(landing)
+        out = arrival.load_on_arrival(stream_table(spark, landing), state, state + "/ckpt")
+        assert out.columns == ["collection", "snapshot_day", "files"]
+        return {r["collection"]: r["snapshot_day"].day for r in out.collect()}
+
+    assert land(_day("2024-01-02") + _day("2024-01-02", "agents") + _day("2024-01-02", "banks"), 0) == {"cards": 2, "agents": 2, "banks": 2}
+    assert land(_day("2024-01-03", "banks"), 100) == {"cards": 2, "agents": 2, "banks": 3}
+    assert land(_day("2024-01-01", "agents"), 200) == {"cards": 2, "agents": 2, "banks": 3}
+    status = spark.read.parquet(state + "/status/*").where("status = 'loaded'")
+    assert sorted(r["collection"] for r in status.collect()) == ["agents", "banks", "banks", "cards"]
+
+
+def test_contents_of_the_newest_snapshot_in_any_batches(spark):
+    # Made-up documents.
+    def doc(day, collection, doc_id, text):
+        return dt.date(2024, 1, day), collection, doc_id, text
+
+    batches = [
+        [doc(2, "customers", "a", '{"first_name":"Ann","address":{"geo":{"zone":1}}}'), doc(2, "cards", "k", '{"daily_limit":"5"}'), doc(2, "secret", "x", "{}")],
+        [doc(3, "customers", "a", '{"first_name":7,"available_balance":2.50,"address":{"city":"X","street":"Y"}}'), doc(3, "customers", "b", '{"first')],
+        [doc(3, "customers", "c", '{"available_balance":2,"more":[1]}'), doc(1, "cards", "old", "{}"), doc(3, "customers", "c", '{"available_balance":2,"more":[1]}')],
+    ]
+    schema = "snapshot_day date, collection string, doc_id string, document string"
+    results = []
+    for cut in ([[0], [1], [2]], [[0, 1, 2]], [[2], [0], [1]]):
+        base = tempfile.mkdtemp(prefix="contents-test-")
+        for part in cut:
+            rows = [r for i in part for r in batches[i]]
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(base + "/landing")
+            out = arrival.load_contents_on_arrival(stream_table(spark, base + "/landing"), base + "/state", base + "/ckpt")
+        results.append({r["doc_id"]: r.asDict(True) for r in out.collect()})
+        assert [r["doc_id"] for r in spark.read.parquet(base + "/state/quarantine/*").collect()] == ["b"]
+    assert results[0] == results[1] == results[2] and results[0].keys() == {"a", "c", "k"}
+    a = results[0]["a"]
+    assert a["first_name"] is None and a["address"] == {"city": "X", "geo": None}
+    assert a["available_balance"] == {"integer": None, "float": 2.5, "string": None, "provided": "float"}
+
+
 def test_snapshot_rerun_replaces_only_that_day(spark):
     root = tempfile.mkdtemp(prefix="snapshots-test-")
     a = spark.createDataFrame([(1,), (1,)], "x int")
