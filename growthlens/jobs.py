@@ -15,8 +15,10 @@ from growthlens.plans import (
     acquisition,
     activation,
     attribution,
+    campaigns,
     customers,
     events,
+    growth,
     identity,
     ledger,
     ledger_checks,
@@ -529,3 +531,30 @@ def campaign_cost_per_first_open(spark: SparkSession, root: str) -> DataFrame:
 def pending_entry_aging(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return ledger_checks.pending_entry_aging(t.transactions, t.uncleared_transactions)
+
+
+# Campaigns and growth -------------------------------------------------------------
+
+def campaign_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return campaigns.campaign_cohort_retention(activity_frame(t), t.app_events, t.device_links)
+
+
+def campaign_payback(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return campaigns.campaign_payback(ledger_frame(t), t.ad_stats, t.app_events, t.device_links)
+
+
+def growth_metrics_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    metrics = growth.growth_metrics_daily(t.ad_stats, t.installs, t.product_events, t.customers, t.transactions)
+    return _table(metrics, "growth_metrics_daily", ["day"])
+
+
+def ledger_category_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ledger_checks.ledger_category_reconciliation(t.transactions, t.uncleared_transactions)
+
+
+def spending_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.spending_forecast(_t(spark, root).transactions)

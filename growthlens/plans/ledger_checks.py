@@ -4,12 +4,13 @@ receiving banks, velocity bursts and app-versus-ledger deposits."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthlens.functions.dates import seconds_between, to_utc_day
+from growthlens.functions.dates import month_label, seconds_between, to_utc_day
 from growthlens.functions.numbers import tagged_number, tagged_number_of
 from growthlens.operators.relational import spread_null_key
+from growthlens.plans.ledger import classify
 
 
 def balance_continuity_check(cleared: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -213,3 +214,32 @@ def pending_entry_aging(cleared: DataFrame, uncleared: DataFrame) -> DataFrame:
     return pending.groupBy("transaction_type", bucket.alias("age_bucket")).agg(
         F.count(F.lit(1)).alias("entries"), F.sum(tagged_number_of(uncleared, "debit")).alias("debit_total")
     )
+
+
+def ledger_category_reconciliation(cleared: DataFrame, uncleared: DataFrame) -> DataFrame:
+    """Cleared and pending entries and volume per month and category, and the pending part that never cleared.
+
+    Every row of either ledger is an entry of its own month and category;
+    repeats count. Volume is debit plus credit. A pending entry has cleared when
+    any cleared entry has its id; one without an id never does.
+    """
+    def entries(side: DataFrame, never: Column) -> DataFrame:
+        debit, credit = tagged_number_of(side, "debit"), tagged_number_of(side, "credit")
+        return side.select(
+            month_label(F.col("date")).alias("month"),
+            classify(F.col("transaction_type"), debit, credit, F.lit(None).cast("string")).alias("category"),
+            (F.coalesce(debit, F.lit(0.0)) + F.coalesce(credit, F.lit(0.0))).alias("volume"), never.alias("never"),
+        )
+
+    ids = cleared.where("transaction_id is not null").select(F.col("transaction_id").alias("_cleared_id")).distinct()
+    keyed = uncleared.select(
+        "date", "transaction_type", "debit", "credit",
+        spread_null_key(F.col("transaction_id"), F.col("date"), F.col("sender_id"), F.col("transaction_type")).alias("_key"),
+    )
+    pending = keyed.join(ids, F.col("_key") == F.col("_cleared_id"), "left")
+    both = entries(cleared, F.lit(None).cast("boolean")).unionByName(entries(pending, F.col("_cleared_id").isNull()))
+    sides = {"cleared": F.col("never").isNull(), "pending": F.col("never").isNotNull(), "never_cleared": F.col("never")}
+    measures = []
+    for name, own in sides.items():
+        measures += [F.count(F.when(own, 1)).alias(f"{name}_entries"), F.sum(F.when(own, F.col("volume")).otherwise(0.0)).alias(f"{name}_volume")]
+    return both.groupBy("month", "category").agg(*measures)

@@ -14,6 +14,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -235,3 +236,53 @@ def churn_risk_scores(cleared: DataFrame, uncleared: DataFrame, customers: DataF
         vector_to_array(F.col("probability"))[1].alias("churn_risk"),
         "recency_days", "rows_90d", "label", F.coalesce(F.col("in_holdout"), F.lit(False)).alias("in_holdout"),
     )
+
+
+def _spending_features(rows: DataFrame, as_of: Column) -> DataFrame:
+    """How much, how often and how recently each sender spent up to ``as_of``, on a logarithmic scale."""
+    before = rows.where(F.col("date") <= as_of)
+    spent = {days: F.when(F.col("date") > as_of - F.make_dt_interval(F.lit(days)), F.col("debit")) for days in (30, 90, 180, 365)}
+    age = (F.unix_seconds(as_of) - F.unix_seconds("date")) / 86400.0
+    totals = before.groupBy("sender_id").agg(
+        *[F.coalesce(F.sum(v), F.lit(0.0)).alias(f"spent_{d}") for d, v in spent.items()], *[F.count(v).alias(f"entries_{d}") for d, v in spent.items()],
+        F.sum("debit").alias("spent_all"), F.min(age).alias("recency"), F.max(age).alias("tenure"), F.max("debit").alias("largest"),
+    )
+    names = [c for c in totals.columns if c != "sender_id"]
+    a_quarter = F.col("spent_all") * F.least(F.lit(1.0), 90 / F.greatest(F.lit(1.0), "tenure"))
+    return totals.select("sender_id", a_quarter.alias("usual"), *[F.log1p(F.greatest(F.lit(0.0), c)).alias(c) for c in names]).withColumn("usual", F.log1p(F.greatest(F.lit(0.0), "usual")))
+
+
+def spending_forecast(cleared: DataFrame, horizon_days: int = 90) -> DataFrame:
+    """Each sender's expected spending in the ``horizon_days`` after the ledger's last date.
+
+    The model learns from the last ``horizon_days``: what senders spent then,
+    given only what was known before. A fifth of them is held out, so that
+    ``backtest_90d`` can be compared with ``actual_90d``. It predicts the
+    logarithm of spending, whose middle is also the middle of spending, which
+    keeps a few very large payers from setting everyone's forecast.
+    """
+    rows = cleared.where("sender_id is not null and date is not null").select(
+        "sender_id", "date", F.coalesce(tagged_number_of(cleared, "debit"), F.lit(0.0)).alias("debit")
+    )
+    last = rows.agg(F.max("date")).scalar()
+    cut = last - F.make_dt_interval(F.lit(horizon_days))
+    actual = rows.groupBy("sender_id").agg(F.sum(F.when(F.col("date") > cut, F.col("debit")).otherwise(0.0)).alias("actual_90d"))
+    past = _spending_features(rows, cut)
+    names = [c for c in past.columns if c != "sender_id"]
+    known = past.join(actual, "sender_id").withColumn("in_holdout", holdout_flag(F.col("sender_id"))).withColumn("y", F.log1p(F.greatest(F.lit(0.0), "actual_90d")))
+    people = actual.withColumn("in_holdout", holdout_flag(F.col("sender_id")))
+    now = _spending_features(rows, last)
+    train = known.where("not in_holdout")
+    if train.isEmpty():  # no history to learn from: the usual spending goes on
+        def predict(features: DataFrame, name: str) -> DataFrame:
+            return features.select("sender_id", F.expm1("usual").alias(name))
+    else:
+        trees = GBTRegressor(labelCol="y", featuresCol="features", lossType="absolute", maxIter=30, maxDepth=4, stepSize=0.2, seed=SEED)
+        model = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), trees]).fit(train)
+
+        def predict(features: DataFrame, name: str) -> DataFrame:
+            return model.transform(features).select("sender_id", F.greatest(F.lit(0.0), F.expm1("prediction")).alias(name))
+
+    return people.join(predict(past, "backtest_90d"), "sender_id", "left").join(predict(now, "forecast_90d"), "sender_id").select(
+        "sender_id", "in_holdout", "actual_90d", "backtest_90d", "forecast_90d"
+    )
