@@ -47,27 +47,51 @@ def _path(key: str) -> str:
     return "$['" + key.replace("'", "\\'") + "']"
 
 
+#: Strings, brackets, commas and bare values of a document.
+TOKEN = r'"(?:[^"\\]|\\.)*+"|[\[\]{},]|[^\s"\[\]{},:]++'
+
+
+def _number_at_any_depth(text: Column, key: str) -> Column:
+    """The number at a top-level key, found by counting brackets from token to token."""
+    start = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("number"))
+
+    def step(state: Column, token: Column) -> Column:
+        first, top = F.substring(token, 1, 1), state["depth"] == 1
+        ours = top & (state["key"] == F.lit(f'"{key}"')) & first.rlike("[-0-9]")
+        return F.struct(
+            (state["depth"] + F.when(first.isin("{", "["), 1).when(first.isin("}", "]"), -1).otherwise(0)).alias("depth"),
+            F.when(top & (first == ","), None).when(top & state["key"].isNull() & (first == '"'), token).otherwise(state["key"]).alias("key"),
+            F.coalesce(state["number"], F.when(ours, token)).alias("number"),
+        )
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), start, step, lambda s: s["number"])
+
+
 def json_scalar(parsed: Column, text: Column, key: str) -> Column:
     """The value at top-level ``key`` as text (see the module notes).
 
     ``parsed`` is :func:`parse_properties` of ``text``. Numbers are copied
     from the raw text, so ``150.00`` stays ``150.00`` rather than being
-    re-rendered from a binary value. Only when the document nests deeper
-    than ``NESTING`` levels or repeats the key is the parsed value rendered.
+    re-rendered from a binary value. Documents that nest deeper than
+    ``NESTING`` levels are walked token by token. Only when the document
+    repeats the key is the parsed value rendered.
     """
     path = _path(key)
     value = F.try_variant_get(parsed, path, "variant")
     kind = F.schema_of_variant(value)
-    number = F.regexp_extract(text, _top_level_number(key), 1)
+
+    def checked(number: Column) -> Column:
+        return F.when(number.try_cast("double") == F.try_variant_get(parsed, path, "double"), number)
+
     return (
         F.when(kind == F.lit("STRING"), F.try_variant_get(parsed, path, "string"))
         .when(kind == F.lit("BOOLEAN"), F.try_variant_get(parsed, path, "string"))
         .when(
             kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"),
-            F.when(
-                (number != F.lit("")) & (number.try_cast("double") == F.try_variant_get(parsed, path, "double")),
-                number,
-            ).otherwise(F.try_variant_get(parsed, path, "string")),
+            F.coalesce(
+                checked(F.regexp_extract(text, _top_level_number(key), 1)), checked(_number_at_any_depth(text, key)),
+                F.try_variant_get(parsed, path, "string"),
+            ),
         )
     )
 

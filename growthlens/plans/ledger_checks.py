@@ -114,7 +114,7 @@ def top_receiving_banks(cleared: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` receiving banks of outgoing bank transfers by count, then value, then name."""
     per_bank = (
         cleared.where((F.col("transaction_type") == "bank_eft") & F.col("receiver_bank_name").isNotNull())
-        .groupBy(F.upper(F.trim(F.col("receiver_bank_name"))).alias("bank"))
+        .groupBy(F.upper(F.regexp_replace("receiver_bank_name", r"^\s+|\s+$", "")).alias("bank"))
         .agg(F.count(F.lit(1)).alias("transfers"), F.sum(tagged_number(F.col("debit"))).alias("value"))
     )
     ranked = per_bank.orderBy(

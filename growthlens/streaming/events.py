@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import parse_amount_text
+from growthlens.operators.relational import asc
 from growthlens.plans.events import DEPOSIT, EVENT_COLUMNS, attribute, event_identity
 from growthlens.streaming.upsert import append_batch, read_appended, read_upserted, upsert_batch
 
@@ -18,34 +19,30 @@ def _run(query_builder, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def dedup_stream(events: DataFrame) -> DataFrame:
-    """The event stream with re-sent copies removed.
-
-    Complete rows (name, distinct id, time and ``$insert_id`` present) are
-    the same event when those four agree; other rows only when the whole row
-    agrees, compared through a digest of the row. The time is part of the
-    key and the stream is watermarked, so state older than the lateness
-    bound is dropped.
-    """
+def _with_identity(events: DataFrame) -> DataFrame:
+    """Events with the key their copies share: the ``$insert_id``, or a digest of the whole row where part of the key is missing."""
     iid = event_identity(F.col("properties"))
     whole = F.sha2(F.to_json(F.struct(*[F.col(c) for c in EVENT_COLUMNS]), {"ignoreNullFields": "false"}), 256)
-    complete = (
-        F.col("event_name").isNotNull() & F.col("distinct_id").isNotNull() & F.col("time").isNotNull() & iid.isNotNull()
-    )
-    keyed = events.select(*EVENT_COLUMNS).withColumn(
-        "_identity", F.when(complete, F.concat(F.lit("id:"), iid)).otherwise(F.concat(F.lit("row:"), whole))
-    )
-    return (
-        keyed.withWatermark("time", LATENESS)
-        .dropDuplicates(["event_name", "distinct_id", "time", "_identity"])
-        .select(*EVENT_COLUMNS)
-    )
+    complete = F.col("event_name").isNotNull() & F.col("distinct_id").isNotNull() & F.col("time").isNotNull() & iid.isNotNull()
+    return events.select(*EVENT_COLUMNS, F.when(complete, F.concat(F.lit("id:"), iid)).otherwise(F.concat(F.lit("row:"), whole)).alias("identity"))
 
 
 def streaming_event_dedup(events: DataFrame, output: str, checkpoint: str) -> DataFrame:
-    """Append de-duplicated events to a Parquet table (exactly once through the file sink's log)."""
-    _run(dedup_stream(events).writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
-    return events.sparkSession.read.parquet(output)
+    """Keep a table of de-duplicated events current over the event stream.
+
+    Rows are the same event when name, distinct id, time and ``$insert_id``
+    agree, or, where one is missing, the whole row. The copy with the smallest
+    properties text stays, in whatever order copies arrive. The table is dealt
+    by day, so a batch of recent events rewrites only the days it has events of.
+    """
+    day = F.coalesce(F.datediff("time", F.lit("1970-01-01")), F.lit(-1_000_000))
+    keys = ["event_name", "distinct_id", "time", "identity"]
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(_with_identity(batch), output, keys, batch_id, [asc("properties")], day)
+
+    _run(events.writeStream.foreachBatch(on_batch), checkpoint)
+    return read_upserted(events.sparkSession, output).select(*EVENT_COLUMNS)
 
 
 def streaming_first_open_counts(app_events: DataFrame, output: str, checkpoint: str) -> DataFrame:

@@ -7,6 +7,7 @@ from growthlens.session import work_dir
 from growthlens.sources import exports, sinks
 from growthlens.streaming.events import FINISHED_SCHEMA, streaming_deposit_totals_hourly
 from growthlens.streaming.ledger import incremental_ledger_upsert
+from growthlens.streaming import upsert
 from growthlens.streaming.upsert import bucket_folders, read_appended, read_upserted, stream_table, upsert_batch
 from tests.builders import rows, schema_of, ts
 
@@ -61,6 +62,18 @@ def test_a_one_key_update_leaves_the_other_buckets_alone(spark):
     assert got.count() == 300 and [r.id for r in got.where("n = 1").collect()] == [0]
 
 
+def test_buckets_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "ROWS_A_BUCKET", 10)
+    location = work_dir(spark, "upsert")
+    for batch in range(4):
+        upsert_batch(spark.range(100 * batch, 100 * batch + 150).selectExpr("id", f"{batch} as n"), location, ["id"], batch)
+    folders = bucket_folders(spark, location)
+    upsert_batch(spark.range(2).selectExpr("id", "9 as n"), location, ["id"], 4)
+    after = bucket_folders(spark, location)
+    assert len(folders) > 40 and sum(after[b] != folders[b] for b in after) <= 2
+    assert {(r.id, r.n) for r in read_upserted(spark, location).collect()} == {(i, 9 if i < 2 else min(3, i // 100)) for i in range(450)}
+
+
 def test_documents_that_arrive_late_do_not_replace_newer_ones(spark, data_dir):
     base = work_dir(spark, "late")
     cleared, pending = (schema_of(spark, data_dir, f"{kind}_transactions") for kind in ("cleared", "uncleared"))

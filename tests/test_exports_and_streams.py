@@ -123,16 +123,23 @@ def test_streaming_dedup_equals_batch_dedup(spark, data_dir):
     base = tempfile.mkdtemp(prefix="dedup-test-")
     streamed = stream_events.streaming_event_dedup(stream_table(spark, path), base + "/out", base + "/ckpt")
     batch = event_dedup(spark.read.parquet(path))
-    # The stream keeps the first copy to arrive, the batch job the smallest; both keep one per identity.
-    ident = [F.col("event_name"), F.col("distinct_id"), F.col("time"),
-             F.coalesce(F.get_json_object("properties", "$['$insert_id']"), F.col("properties"))]
-    assert sorted(map(tuple, streamed.select(*ident).collect()), key=str) == sorted(
-        map(tuple, batch.select(*ident).collect()), key=str)
+    assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
     # Running again from the checkpoint adds nothing.
     again = stream_events.streaming_event_dedup(stream_table(spark, path), base + "/out", base + "/ckpt")
     assert again.count() == streamed.count()
 
 
+def test_the_smallest_copy_stays_in_any_order(spark):
+    copies = [("u", "d", "login", ts("2024-01-05 10:00"), f'{{"$insert_id":"i","n":{n}}}') for n in (2, 1, 3)]
+    for order in ([0, 1, 2], [1, 2, 0], [2, 0, 1]):
+        base = tempfile.mkdtemp(prefix="copies-test-")
+        for i in order:
+            events = spark.createDataFrame([copies[i], (None, None, "x", None, "same")], "user_id string, distinct_id string, event_name string, time timestamp, properties string")
+            events.coalesce(1).write.mode("append").parquet(base + "/in")
+            out = stream_events.streaming_event_dedup(stream_table(spark, base + "/in"), base + "/out", base + "/ckpt")
+        assert {r["properties"] for r in out.collect()} == {"same", '{"$insert_id":"i","n":1}'} and out.count() == 2
+
+
 def test_dedup_is_idempotent(spark, data_dir):
     ev = spark.read.parquet(os.path.join(data_dir, "odd", "product_events.parquet"))
     once = event_dedup(ev)

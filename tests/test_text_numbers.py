@@ -2,10 +2,12 @@
 
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from growthlens.functions.json import json_scalar, parse_properties
 from growthlens.functions.numbers import parse_amount_text, safe_double
 
 AMOUNT = re.compile(r"-?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
@@ -35,3 +37,12 @@ def test_amount_and_number_text(spark, values):
     for v, row in zip(values, got):
         assert row["a"] == expected(v, AMOUNT), v
         assert row["n"] == expected(v, NUMBER), v
+
+
+@pytest.mark.parametrize("depth", [1, 5, 7, 30])
+def test_numbers_stay_as_written_beside_nested_values(spark, depth):
+    deep = '{"x": [' * depth + '"a ] } \\" b", 1.0' + "]}" * depth
+    text = f'{{"first": {deep}, "amount": 150.00, "last": {deep}, "big": 1.10e2, "flag": true}}'
+    df = spark.createDataFrame([(text,)], "t string").withColumn("v", parse_properties(F.col("t")))
+    keys = ("amount", "big", "flag", "first")
+    assert list(df.select(*[json_scalar(F.col("v"), F.col("t"), k).alias(k) for k in keys]).first()) == ["150.00", "1.10e2", "true", None]
