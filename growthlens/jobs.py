@@ -432,18 +432,13 @@ def load_contents_on_arrival(spark: SparkSession, root: str) -> DataFrame:
     return arrival.load_contents_on_arrival(landed, state, state + "/checkpoint")
 
 
-def _parsed_documents(spark: SparkSession, root: str) -> DataFrame:
-    exported = _t(spark, root).exported_documents
-    return exported.withColumn("doc", documents.parse_document(F.col("document"))).where("doc is not null").drop("document")
-
-
 def load_documents(spark: SparkSession, root: str) -> DataFrame:
     """All exported documents as one nested table, with every member that any of them has."""
-    return documents.load_documents(_parsed_documents(spark, root), ("collection", "snapshot_day", "doc_id"))
+    return documents.load_documents(documents.usable_documents(_t(spark, root).exported_documents), ("collection", "snapshot_day", "doc_id"))
 
 
 def snapshot_schema_drift(spark: SparkSession, root: str) -> DataFrame:
-    return documents.schema_drift(_parsed_documents(spark, root))
+    return documents.schema_drift(documents.usable_documents(_t(spark, root).exported_documents))
 
 
 def document_history(spark: SparkSession, root: str) -> DataFrame:
