@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from growthlens.llm.blocks import find_words, hash_runs, hash_spans, mix, runs_in_rows, text_blocks
 from growthlens.llm.pairs import LINKS, compared_parts, deal_parts, least_labels, linked_rows
-from growthlens.operators.graph import connected_components
+from growthlens.operators.graph import linked_groups
 from growthlens.session import checkpoint_root, prepare
 
 SHINGLE, SIMILARITY, RECALL = 5, 0.8, 0.999
@@ -100,7 +100,7 @@ def _signatures(docs: DataFrame, samples: int, shingle: int) -> DataFrame:
 
 
 def _candidate_links(sets: DataFrame, runs: int, similarity: float, partitions: int) -> DataFrame:
-    """(id, link): sets with a common link are likely similar, directly or through others."""
+    """(id, link): a set and one that it is likely similar to, directly or through others."""
     half = 2 * DEPTH  # bytes of the samples of half a path
     paths = sets.select("id", "samples", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")).selectExpr(
         "id",
@@ -109,12 +109,12 @@ def _candidate_links(sets: DataFrame, runs: int, similarity: float, partitions:
     )
     met = paths.join(paths.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "path")
     crowded = met.where(F.col("n") > BUCKET).select("id", F.xxhash64("path", "rest").alias("bucket"))
-    split = crowded.join(crowded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket")
+    split = crowded.join(crowded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("link")).where("n > 1"), "bucket")
     buckets = met.where(F.col("n") <= BUCKET).select("id", F.col("path").alias("bucket")).unionByName(
         split.where(F.col("n") <= BUCKET).select("id", "bucket")
     )
     # Sets that still crowd a bucket after a full path share all its samples: they are candidates of each other.
-    alike = split.where(F.col("n") > BUCKET).select("id", F.col("bucket").alias("link"))
+    alike = split.where(F.col("n") > BUCKET).select("id", "link")
     samples = runs * DEPTH
     least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / samples)
 
@@ -137,8 +137,7 @@ def _candidate_links(sets: DataFrame, runs: int, similarity: float, partitions:
         left, right = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right))
         linked = np.unique(np.concatenate([left, right]))
         label = least_labels(len(ids), left, right)[linked]
-        link = mix(bucket[label].view(np.uint64) + mix(ids[label].view(np.uint64))).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(link)], names=["id", "link"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[label])], names=["id", "link"])
 
     dealt = buckets.join(sets.select("id", "samples"), "id").select("bucket", "id", "samples")
     return dealt.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(compare, "id long, link long").unionByName(alike)
@@ -162,7 +161,7 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _exact_links(docs: DataFrame, clusters: DataFrame, similarity: float, shingle: int, partitions: int) -> DataFrame:
-    """(id, n, link): documents linked to each set, and a link it shares with the sets it is similar to.
+    """(id, n, link): documents linked to each set, and a set that stands for those it is similar to.
 
     A cluster of more than ``CLUSTER`` sets is cut into parts, and every two
     parts are compared in a task of their own.
@@ -206,11 +205,11 @@ def near_copy_groups(
     classes = signed.where("key1 is not null and id is not null").groupBy("key1", "key2").agg(
         F.min("id").alias("first"), F.count(F.lit(1)).alias("weight"), F.min_by("samples", "id").alias("samples")
     ).checkpoint()
-    links = _candidate_links(classes.select(F.col("first").alias("id"), "samples"), runs, similarity, partitions)
-    clusters = connected_components(links, "id", "link").withColumnRenamed("component", "cluster")
+    links = _candidate_links(classes.select(F.col("first").alias("id"), "samples"), runs, similarity, partitions).distinct().checkpoint()
+    clusters = linked_groups(links, "id", "link").select(F.col("node").alias("id"), F.col("group").alias("cluster"))
     clusters = clusters.join(classes.select(F.col("first").alias("id"), "weight"), "id")
     exact = _exact_links(docs, clusters, similarity, shingle, partitions).checkpoint()
-    groups = connected_components(exact, "id", "link")
+    groups = linked_groups(exact, "id", "link").select(F.col("node").alias("id"), F.col("group").alias("component"))
     found = exact.groupBy("id").agg(F.sum("n").alias("n")).join(groups, "id")
     by_class = classes.select("key1", "key2", "first", "weight").join(found, F.col("first") == F.col("id"), "left").drop("id")
     return signed.select("id", "key1", "key2").join(by_class, ["key1", "key2"], "left").select(

@@ -22,12 +22,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthlens.llm.blocks import mix
 from growthlens.llm.pairs import LINKS, compared_parts, deal_parts, linked_rows
-from growthlens.operators.graph import connected_components
+from growthlens.operators.graph import linked_groups
 from growthlens.session import checkpoint_root, prepare
 
 SIMILARITY, NEIGHBOURS, CUTS = 0.95, 8, 10
@@ -40,16 +41,13 @@ AUDITED, AUDITED_ALONE, RECALL = 400, 4000, 0.99
 def unit_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """(id, payload, short): vectors of length one as binary, in double and in single precision.
 
-    Left out are vectors that are NULL or zero, hold a NULL or non-finite
-    component, or do not have the table's most common number of components.
+    Left out are vectors that are NULL or zero, or hold a NULL or non-finite component.
     """
     vectors = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")).where("id is not null and size(v) > 0")
-    common = vectors.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    size = common["n"] if common else 1
 
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+        for batch in _by_length(batches, 1):
+            values = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
             with np.errstate(all="ignore"):
                 values = values / np.abs(values).max(1, keepdims=True)
                 values = values / np.sqrt((values * values).sum(1, keepdims=True))
@@ -59,7 +57,19 @@ def unit_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
                 [batch.column(0).filter(pa.array(good)), _binary(values), _binary(values.astype(np.float32))], names=["id", "payload", "short"]
             )
 
-    return vectors.where(F.size("v") == size).mapInArrow(scale, "id long, payload binary, short binary")
+    return vectors.mapInArrow(scale, "id long, payload binary, short binary")
+
+
+def _by_length(batches: Iterator[pa.RecordBatch], vector: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose vectors, in the given column, have equally many components."""
+    for batch in batches:
+        column = batch.column(vector)
+        length = pc.binary_length(column) if pa.types.is_binary(column.type) else pc.list_value_length(column)
+        lengths = pc.unique(length)
+        if len(lengths) == 1:
+            yield batch
+        else:
+            yield from (batch.filter(pc.equal(length, n)) for n in lengths)
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
@@ -73,18 +83,17 @@ def _matrix(column: pa.Array | list[bytes], kind: type = np.float64) -> np.ndarr
 
 
 def _cut_groups(vectors: DataFrame, cuts: int, seed: int, count: int) -> DataFrame:
-    """(group, id, cluster, payload): for each of several random cuts, the vectors on the same side of all planes."""
+    """(group, id, cluster, payload): for each of several random cuts, the vectors of one length on the same side of all planes."""
     planes = max(1, math.ceil(math.log2(max(2, count / 48))))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _by_length(batches, 2):
             x = _matrix(batch.column(2), np.float32)
+            length = mix(np.array([x.shape[1]], np.uint64))
             for k in range(cuts):
                 normals = np.random.default_rng([seed, k]).standard_normal((x.shape[1], planes)).astype(np.float32)
                 side = (x @ normals > 0) @ (1 << np.arange(planes, dtype=np.int64))
-                group = mix(side.astype(np.uint64) + np.uint64((seed << 40) + (k << 32))).view(np.int64)
+                group = mix(side.astype(np.uint64) + np.uint64((seed << 40) + (k << 32)) + length).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(group), *batch.columns], names=["group", "id", "cluster", "payload"])
 
     return vectors.select("id", "cluster", "short").mapInArrow(cut, "group long, id long, cluster long, payload binary")
@@ -99,7 +108,6 @@ def _nearest_in_groups(groups: DataFrame, partitions: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             group, ids, cluster = (batch.column(i).to_numpy() for i in range(3))
-            x = _matrix(batch.column(3), np.float32)
             edges = np.flatnonzero(np.append(True, np.append(group[1:] != group[:-1], True))) if len(group) else [0]
             out = []
             for a, b in zip(edges[:-1], edges[1:]):
@@ -107,7 +115,8 @@ def _nearest_in_groups(groups: DataFrame, partitions: int) -> DataFrame:
                     hi = min(b, lo + GROUP)
                     if hi - lo < 2:
                         continue
-                    near = x[lo:hi] @ x[lo:hi].T
+                    x = _matrix(batch.column(3).slice(lo, hi - lo), np.float32)
+                    near = x @ x.T
                     near[cluster[lo:hi, None] == cluster[None, lo:hi]] = -2
                     k = min(NEIGHBOURS, hi - lo - 1)
                     best = np.argpartition(-near, k - 1, axis=1)[:, :k]
@@ -172,15 +181,19 @@ def _audit(vectors: DataFrame, similarity: float, seed: int = 0) -> float:
     if not sample:
         return 1.0
     ids, own = np.array([r["id"] for r in sample]), np.array([r["cluster"] for r in sample])
-    queries = _matrix([bytes(r["payload"]) for r in sample])
+    raw = [bytes(r["payload"]) for r in sample]
+    length = np.array([len(v) for v in raw])
+    queries = {n: (np.flatnonzero(length == n), _matrix([v for v in raw if len(v) == n])) for n in set(length.tolist())}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, found = np.zeros((2, len(ids)), np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                near = (_matrix(batch.column(2)) @ queries.T >= similarity) & (batch.column(0).to_numpy()[:, None] != ids)
-                links += near.sum(0)
-                found += (near & (batch.column(1).to_numpy()[:, None] == own)).sum(0)
+        for batch in _by_length(batches, 2):
+            x = _matrix(batch.column(2))
+            if x.nbytes // len(x) in queries:
+                at, y = queries[x.nbytes // len(x)]
+                near = (x @ y.T >= similarity) & (batch.column(0).to_numpy()[:, None] != ids[at])
+                links[at] += near.sum(0)
+                found[at] += (near & (batch.column(1).to_numpy()[:, None] == own[at])).sum(0)
         some = np.flatnonzero(links)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(links[some]), pa.array(found[some])], names=["query", "links", "found"])
 
@@ -199,7 +212,8 @@ def linked_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "
     the id column, ``n_links``, ``component_id`` (smallest id reachable by
     links, its own included) and ``kept`` (whether that is the vector itself).
     Vectors without a direction (see ``unit_vectors``) are linked to nothing;
-    equal vectors are linked to each other. Ids must be unique; a row with a
+    equal vectors are linked to each other, and vectors with different numbers
+    of components never. Ids must be unique; a row with a
     NULL id has no component and is kept.
     """
     spark = table.sparkSession
@@ -216,8 +230,7 @@ def linked_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "
         merged, seed = not near.isEmpty(), seed + 1
         if merged or seed == 1:
             links = links.union(near)
-            ends = links.select("id", F.col("other").alias("link")).union(links.select(F.col("other").alias("id"), F.col("other").alias("link")))
-            clusters = connected_components(ends, "id", "link").withColumnRenamed("component", "cluster")
+            clusters = linked_groups(links, "id", "other").select(F.col("node").alias("id"), F.col("group").alias("cluster"))
             labelled = vectors.join(clusters, "id", "left").withColumn("cluster", F.coalesce("cluster", "id")).checkpoint()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +240,8 @@ def linked_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     members = vectors.join(clusters, "id").select("id", "cluster", F.lit(1).cast("long").alias("weight"), "payload")
     exact = deal_parts(members, clusters, CLUSTER, partitions).mapInArrow(compare, LINKS).checkpoint()
-    found = exact.groupBy("id").agg(F.sum("n").alias("n")).join(connected_components(exact, "id", "link"), "id")
+    groups = linked_groups(exact, "id", "link").select(F.col("node").alias("id"), F.col("group").alias("component"))
+    found = exact.groupBy("id").agg(F.sum("n").alias("n")).join(groups, "id")
     own = F.col(id_col)
     return table.select(id_col).join(found, own == F.col("id"), "left").select(
         own, F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", own).alias("component_id"),

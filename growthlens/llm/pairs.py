@@ -15,9 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.llm.blocks import mix
-
-#: Per item: the weight of the items it is linked to, and a value shared by linked items.
+#: Per item: the weight of the items it is linked to, and one item that stands for all those linked in its part.
 LINKS = "id long, n long, link long"
 
 
@@ -85,6 +83,5 @@ def linked_rows(part: Part, near: np.ndarray) -> pa.RecordBatch:
     _, low, high = part.key
     near = near & ((part.side[:, None] != part.side[None, :]) if low != high else ~np.eye(len(part.ids), dtype=bool))
     label, linked = least_labels(len(part.ids), *np.nonzero(near)), np.flatnonzero(near.any(1))
-    seed = mix(np.array([hash(part.key) & (2**63 - 1)], np.uint64))
-    link = mix(part.ids[label[linked]].view(np.uint64) + seed).view(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(part.ids[linked]), pa.array((near @ part.weight)[linked]), pa.array(link)], names=["id", "n", "link"])
+    columns = part.ids[linked], (near @ part.weight)[linked], part.ids[label[linked]]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "n", "link"])

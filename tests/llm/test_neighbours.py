@@ -57,5 +57,12 @@ def test_audit_sees_lost_pairs_beside_a_large_group(spark):
     assert neighbours._audit(table, 0.95) < 0.5
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(i, [1.0, 0.1 * i, 0.0]) for i in range(3)] + [(10, [1.0, 0.0]), (11, [3.0, 0.1]), (12, [0.0, 1.0]), (20, [2.0]), (21, [5.0]), (22, [-1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in neighbours.linked_vectors(table).collect()}
+    assert got == {0: (2, 0), 1: (2, 0), 2: (2, 0), 10: (1, 10), 11: (1, 10), 12: (0, 12), 20: (1, 20), 21: (1, 20), 22: (0, 22)}
+
+
 def test_empty_table(spark):
     assert neighbours.linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
