@@ -10,11 +10,14 @@ returned as read back; views are registered under the model's name.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from growthlens.plans import (
     acquisition,
     activation,
     attribution,
+    audiences,
+    balances,
     campaigns,
     customers,
     events,
@@ -39,6 +42,7 @@ from growthlens.sources.tables import Tables, list_tables, scan_shards, table_pa
 from growthlens.streaming import arrival
 from growthlens.streaming import events as stream_events
 from growthlens.streaming import ledger as stream_ledger
+from growthlens.streaming import onboarding as stream_onboarding
 from growthlens.streaming import sessions as stream_sessions
 from growthlens.streaming.upsert import stream_table
 
@@ -553,3 +557,38 @@ def ledger_category_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def spending_forecast(spark: SparkSession, root: str) -> DataFrame:
     return scoring.spending_forecast(_t(spark, root).transactions)
+
+
+def multi_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return campaigns.multi_touch_attribution(t.app_events, t.device_links, t.transactions)
+
+
+def ad_audiences(spark: SparkSession, root: str) -> DataFrame:
+    """Hashed contacts by audience; each audience is also written as a CSV list of its own, for upload."""
+    t = _t(spark, root)
+    contacts = _table(audiences.ad_audiences(t.customers, t.exported_documents, t.transactions), "ad_audiences")
+    folder = work_dir(spark, "ad_audiences")
+    for audience in audiences.AUDIENCES:
+        write_csv(contacts.where(F.col("audience") == audience).drop("audience"), f"{folder}/{audience}")
+    return contacts
+
+
+def stalled_onboarding(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stalled_onboarding_stream")
+    return stream_onboarding.stalled_onboarding(stream_table(spark, table_path(root, "product_events")), out, ckpt)
+
+
+# Money held, lent and followed ------------------------------------------------------
+
+def cash_advance_book(spark: SparkSession, root: str) -> DataFrame:
+    return balances.cash_advance_book(_t(spark, root).transactions)
+
+
+def funds_held_daily(spark: SparkSession, root: str) -> DataFrame:
+    return balances.funds_held_daily(_t(spark, root).transactions)
+
+
+def fraud_money_trail(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return networks.money_trail(t.customers, t.transactions)

@@ -69,6 +69,7 @@ DEFAULT_RULES: tuple[CategoryRule, ...] = (
 )
 
 UNKNOWN = "Unknown"
+DEPOSIT = "Deposit"
 
 #: Every category label the rules can give, including ``Unknown``.
 CATEGORIES = tuple(dict.fromkeys([r.category for r in DEFAULT_RULES] + [UNKNOWN]))
@@ -158,6 +159,14 @@ def classify(ttype: Column, debit: Column, credit: Column, plan: Column, rules=D
     return expr.otherwise(F.lit(UNKNOWN))
 
 
+def deposits(cleared: DataFrame) -> DataFrame:
+    """Cleared entries whose category is ``Deposit``; its rules do not depend on the sender's plan."""
+    ttype = F.col("transaction_type")
+    types = {t for rule in DEFAULT_RULES if rule.category == DEPOSIT for t in rule.types}
+    category = classify(ttype, tagged_number_of(cleared, "debit"), tagged_number_of(cleared, "credit"), F.lit(None).cast("string"))
+    return cleared.where(ttype.isin(*sorted(types)) & (category == DEPOSIT))
+
+
 def revenue_measures(ttype: Column, debit: Column, credit: Column, plan: Column, r: RevenueRules) -> dict[str, Column]:
     """``revenue_bank_eft``, ``mrr_amount`` and ``VAS_revenue`` for one row.
 

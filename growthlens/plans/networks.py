@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthlens.functions.numbers import tagged_number_of
 from growthlens.operators.graph import connected_components, follow_pointers, pagerank
+from growthlens.session import checkpoint_root
 
 
 def _non_empty(col: Column) -> Column:
@@ -67,3 +69,39 @@ def transfer_network_rank(cleared: DataFrame, damping: float = 0.85) -> DataFram
         "rank",
         F.coalesce(F.col("in_transfers"), F.lit(0)).cast("bigint").alias("in_transfers"),
     )
+
+
+def money_trail(customers: DataFrame, cleared: DataFrame) -> DataFrame:
+    """Accounts that money from high-risk customers may have reached through successive transfers.
+
+    A transfer is on the trail when its sender is flagged, or had received a
+    trail transfer at a strictly earlier time. Round k finds the earliest
+    time at which each account can be reached by k transfers; only accounts
+    reached earlier than before pass money on in the next round, so the search
+    ends when no time improves. The round that first reaches an account is its
+    fewest hops. Returns one row per unflagged account, with the sum of all
+    trail transfers that it received; exact copies of an entry count once.
+    """
+    checkpoint_root(cleared.sparkSession)
+    holder = F.col("bank_account.card_holder_id")
+    flagged = customers.where((F.col("fraud_risk.status_level") == "high") & holder.isNotNull()).select(holder.alias("account")).distinct().checkpoint()
+    transfers = (
+        cleared.where(F.col("transaction_type").isin(*TRANSFER_TYPES) & F.col("date").isNotNull() & (F.col("sender_id") != F.col("receiver_id")))
+        .distinct().select("sender_id", "receiver_id", "date", F.coalesce(tagged_number_of(cleared, "debit"), F.lit(0.0)).alias("amount"))
+        .join(flagged.select(F.col("account").alias("receiver_id")), "receiver_id", "left_anti").checkpoint()
+    )
+    first = transfers.join(flagged.withColumnRenamed("account", "sender_id"), "sender_id", "left_semi")
+    steps = transfers.groupBy("sender_id", "receiver_id", "date").agg(F.sum("amount").alias("amount"))
+    reached = first.groupBy(F.col("receiver_id").alias("account")).agg(F.min("date").alias("at")).select("*", F.lit(1).alias("hops"), F.lit(1).alias("round")).checkpoint()
+    hops = 1
+    while not reached.where(F.col("round") == hops).isEmpty():
+        moving = reached.where(F.col("round") == hops).select(F.col("account").alias("sender_id"), "at")
+        hops += 1
+        found = steps.join(moving, "sender_id").where("date > at").groupBy(F.col("receiver_id").alias("account")).agg(F.min("date").alias("found"))
+        sooner = F.col("at").isNull() | (F.col("found") < F.col("at"))
+        reached = reached.join(found, "account", "full").select(
+            "account", F.least("at", "found").alias("at"), F.coalesce("hops", F.lit(hops)).alias("hops"), F.when(sooner, hops).otherwise(F.col("round")).alias("round")
+        ).checkpoint()
+    later = transfers.join(reached.select(F.col("account").alias("sender_id"), "at"), "sender_id").where("date > at").select(*first.columns)
+    received = first.unionByName(later).groupBy(F.col("receiver_id").alias("account_id")).agg(F.min("date").alias("first_reached"), F.sum("amount").alias("received"))
+    return received.join(reached.select(F.col("account").alias("account_id"), "hops"), "account_id").select("account_id", "first_reached", "hops", "received")
