@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.session import checkpoint_root
@@ -31,6 +31,15 @@ def _cut(df: DataFrame, round_no: int, every: int = 1) -> DataFrame:
     return df
 
 
+def shuffled_join(left: DataFrame, right: DataFrame, on: str | Column, how: str = "inner") -> DataFrame:
+    """Join by shuffling both sides, however small one of them is.
+
+    A broadcast passes through the driver. One is cheap, but a loop would send
+    the driver a side of the size of its graph in every round.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def connected_components(members: DataFrame, node: str = "node", link: str = "link") -> DataFrame:
     """Components of a bipartite graph between nodes and the values that link them.
 
@@ -140,51 +149,54 @@ def pagerank(
     tol: float = 1e-10,
     max_rounds: int = 400,
     check_every: int = 5,
-    cut_every: int = 10,
 ) -> DataFrame:
     """Stationary PageRank of a weighted directed graph; ranks sum to 1.
 
     rank(v) = (1 - d)/N + d * (sum over u->v of rank(u) * w(u,v) / out(u)
     + dangling mass / N), where the dangling mass is the rank of nodes
-    without out-edges. Each round reads the previous ranks once (through
-    the edge join), and the dangling mass is a number computed from the
-    cached previous ranks, so the plan grows by one step per round and is
-    cut every ``cut_every`` rounds. Stops when the L1 change of a round is
-    below ``tol`` (checked every ``check_every`` rounds).
+    without out-edges, a number computed from the previous ranks. Plans are
+    cut in every round: each task reports on all steps of its plan to the
+    driver, which adds up over a hundred rounds. Stops when the L1 change of
+    a round is below ``tol`` (checked every ``check_every`` rounds).
     """
     e = edges.select(F.col(src).alias("s"), F.col(dst).alias("t"), F.col(weight).cast("double").alias("w"))
     out_w = e.groupBy("s").agg(F.sum("w").alias("ow"))
-    e = _cut(e.join(out_w, "s").select("s", "t", (F.col("w") / F.col("ow")).alias("p")), 0)
+    e = _cut(shuffled_join(e, out_w, "s").select("s", "t", (F.col("w") / F.col("ow")).alias("p")), 0)
     nodes = e.select(F.col("s").alias("n")).union(e.select(F.col("t").alias("n"))).distinct()
     has_out = out_w.select(F.col("s").alias("n"), F.lit(True).alias("has_out"))
-    nodes = _cut(nodes.join(has_out, "n", "left"), 0)
+    nodes = _cut(shuffled_join(nodes, has_out, "n", "left"), 0)
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select(F.col("n").alias("node"), F.lit(0.0).alias("rank"))
+    # Both are kept dealt and sorted by node, so a round shuffles only the shares it hands on.
+    parts = int(e.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    e = e.repartition(parts, "s").sortWithinPartitions("s").persist()
+    nodes = nodes.repartition(parts, "n").sortWithinPartitions("n").persist()
     base = (1.0 - damping) / n_nodes
-    ranks = nodes.select("n", "has_out", F.lit(1.0 / n_nodes).alias("r")).persist()
+    ranks = nodes.select("n", "has_out", F.lit(1.0 / n_nodes).alias("r"))
     for round_no in range(1, max_rounds + 1):
         dangling = ranks.where(F.col("has_out").isNull()).agg(F.sum("r")).first()[0] or 0.0
-        contrib = e.join(ranks.select(F.col("n").alias("s"), "r"), "s").groupBy(F.col("t").alias("n")).agg(
+        contrib = shuffled_join(e, ranks.select(F.col("n").alias("s"), "r"), "s").groupBy(F.col("t").alias("n")).agg(
             F.sum(F.col("r") * F.col("p")).alias("c")
         )
-        new = nodes.join(contrib, "n", "left").select(
+        new = shuffled_join(nodes, contrib, "n", "left").select(
             "n", "has_out",
             (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dangling / n_nodes))).alias("r"),
         )
-        new = _cut(new, round_no, cut_every) if round_no % cut_every == 0 else new.persist()
+        new = _cut(new, round_no)
         done = False
         if round_no % check_every == 0:
-            delta = new.join(ranks.select("n", F.col("r").alias("old")), "n").agg(
+            delta = shuffled_join(new, ranks.select("n", F.col("r").alias("old")), "n").agg(
                 F.sum(F.abs(F.col("r") - F.col("old")))
             ).first()[0] or 0.0
             done = delta < tol
-        ranks.unpersist()
         ranks = new
         if done:
             break
     else:
         raise RuntimeError(f"ranks still change by more than {tol} after {max_rounds} rounds")
+    e.unpersist()
+    nodes.unpersist()
     return ranks.select(F.col("n").alias("node"), F.col("r").alias("rank"))
 
 

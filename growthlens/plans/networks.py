@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.numbers import tagged_number_of
-from growthlens.operators.graph import connected_components, follow_pointers, pagerank
+from growthlens.operators.graph import connected_components, follow_pointers, pagerank, shuffled_join
 from growthlens.session import checkpoint_root
 
 
@@ -64,7 +64,7 @@ def transfer_network_rank(cleared: DataFrame, damping: float = 0.85) -> DataFram
     )
     ranks = pagerank(edges, damping=damping)
     incoming = edges.groupBy(F.col("dst").alias("_n")).agg(F.sum("weight").alias("in_transfers"))
-    return ranks.join(incoming, ranks["node"] == incoming["_n"], "left").select(
+    return shuffled_join(ranks, incoming, ranks["node"] == incoming["_n"], "left").select(
         F.col("node").alias("account_id"),
         "rank",
         F.coalesce(F.col("in_transfers"), F.lit(0)).cast("bigint").alias("in_transfers"),

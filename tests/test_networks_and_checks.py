@@ -4,6 +4,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from growthlens.operators.graph import follow_pointers, pagerank
@@ -17,6 +18,14 @@ def _odd(spark, data_dir, table):
     return spark.read.parquet(os.path.join(data_dir, "odd", f"{table}.parquet"))
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Any broadcast of a table fails."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_clusters_equal_union_find(spark, data_dir):
     docs = _odd(spark, data_dir, "customer_docs")
     links = networks.identifier_links(docs).collect()
@@ -74,6 +83,12 @@ def test_pagerank_equals_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def test_ranks_need_no_broadcast(spark, no_broadcasts):
+    ring = [(f"n{i}", f"n{(i + 1) % 4}", 1) for i in range(4)]
+    ranks = pagerank(spark.createDataFrame(ring, "src string, dst string, weight long")).collect()
+    assert [round(r["rank"], 9) for r in ranks] == [0.25] * 4
+
+
 def test_velocity_alerts_equal_brute_force(spark, data_dir):
     cleared = _odd(spark, data_dir, "cleared_transactions")
     got = {(r["sender_id"], r["burst_start"], r["tx_count"])
