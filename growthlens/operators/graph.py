@@ -61,17 +61,17 @@ def connected_components(members: DataFrame, node: str = "node", link: str = "li
         "label", F.col("n")
     )
     for round_no in count(1):  # labels only ever fall, so this ends
-        by_value = edges.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
-        via_values = edges.join(by_value, "v").groupBy("n").agg(F.min("vl").alias("nl"))
-        step = labels.join(via_values, "n", "left").select(
+        by_value = shuffled_join(edges, labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
+        via_values = shuffled_join(edges, by_value, "v").groupBy("n").agg(F.min("vl").alias("nl"))
+        step = shuffled_join(labels, via_values, "n", "left").select(
             "n", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
         )
         parent = step.select(F.col("n").alias("pn"), F.col("label").alias("pl"))
-        jumped = step.join(parent, step["label"] == parent["pn"], "left").select(
+        jumped = shuffled_join(step, parent, step["label"] == parent["pn"], "left").select(
             "n", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label")
         )
         jumped = _cut(jumped, round_no, 1)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "n").where(
+        changed = shuffled_join(jumped, labels.withColumnRenamed("label", "old"), "n").where(
             F.col("label") != F.col("old")
         ).limit(1).count()
         labels = jumped
@@ -212,7 +212,7 @@ def follow_pointers(pointers: DataFrame, node: str = "node", parent: str = "pare
     """
     p = pointers.select(F.col(node).alias("n"), F.col(parent).alias("par")).where(F.col("n").isNotNull())
     known = p.select(F.col("n").alias("k"))
-    state = p.join(known, p["par"] == known["k"], "left").select(
+    state = shuffled_join(p, known, p["par"] == known["k"], "left").select(
         "n",
         F.when(F.col("k").isNotNull(), F.col("par")).otherwise(F.col("n")).alias("anc"),
         F.when(F.col("k").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("dist"),
@@ -223,16 +223,16 @@ def follow_pointers(pointers: DataFrame, node: str = "node", parent: str = "pare
     rounds = math.ceil(math.log2(max(n_nodes, 2))) + 1
     for round_no in range(1, rounds + 1):
         up = state.select(F.col("n").alias("a"), F.col("anc").alias("a_anc"), F.col("dist").alias("a_dist"))
-        state = state.join(up, state["anc"] == up["a"], "left").select(
+        state = shuffled_join(state, up, state["anc"] == up["a"], "left").select(
             "n",
             F.coalesce(F.col("a_anc"), F.col("anc")).alias("anc"),
             (F.col("dist") + F.coalesce(F.col("a_dist"), F.lit(0))).alias("dist"),
         )
         state = _cut(state, round_no, 2)
-        pending = state.join(roots, state["anc"] == roots["r"], "left_anti").limit(1).count()
+        pending = shuffled_join(state, roots, state["anc"] == roots["r"], "left_anti").limit(1).count()
         if pending == 0:
             break
-    return state.join(roots, state["anc"] == roots["r"], "left").select(
+    return shuffled_join(state, roots, state["anc"] == roots["r"], "left").select(
         F.col("n").alias(node),
         F.col("r").alias("root"),
         F.when(F.col("r").isNotNull(), F.col("dist")).cast("int").alias("depth"),

@@ -33,7 +33,7 @@ def shared_identifier_clusters(customers: DataFrame) -> DataFrame:
     comps = connected_components(identifier_links(customers), node="u_id", link="link")
     sizes = comps.groupBy(F.col("component").alias("_c")).agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
-        comps.join(sizes, comps["component"] == sizes["_c"])
+        shuffled_join(comps, sizes, comps["component"] == sizes["_c"])
         .where(F.col("cluster_size") >= 2)
         .select("u_id", F.col("component").alias("cluster_id"), "cluster_size")
     )

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from growthlens.operators.graph import follow_pointers, pagerank
+from growthlens.operators.graph import connected_components, follow_pointers, pagerank
 from growthlens.plans import ledger_checks, networks, sketches
 from growthlens.plans.customers import referral_performance
 from growthlens.plans.identity import customer_profile
@@ -54,6 +54,14 @@ def test_clusters_equal_union_find(spark, data_dir):
     assert got == want
 
 
+def test_clusters_and_chains_need_no_broadcast(spark, no_broadcasts):
+    links = [("a", "1"), ("b", "1"), ("b", "2"), ("c", "2"), ("d", "3")]
+    found = connected_components(spark.createDataFrame(links, "node string, link string")).collect()
+    assert {r["node"]: r["component"] for r in found} == {"a": "a", "b": "a", "c": "a", "d": "d"}
+    chains = follow_pointers(spark.createDataFrame([("a", None), ("b", "a"), ("c", "b")], "node string, parent string")).collect()
+    assert {r["node"]: r["depth"] for r in chains} == {"a": 0, "b": 1, "c": 2}
+
+
 def test_pointer_doubling_with_cycles(spark):
     # Made-up referral pointers: a chain, a dangling pointer and a two-node cycle fed by a third node.
     edges = [("a", None), ("b", "a"), ("c", "b"), ("d", "c"), ("e", "zz"), ("x", "y"), ("y", "x"), ("w", "x")]
