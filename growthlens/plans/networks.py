@@ -85,23 +85,23 @@ def money_trail(customers: DataFrame, cleared: DataFrame) -> DataFrame:
     checkpoint_root(cleared.sparkSession)
     holder = F.col("bank_account.card_holder_id")
     flagged = customers.where((F.col("fraud_risk.status_level") == "high") & holder.isNotNull()).select(holder.alias("account")).distinct().checkpoint()
-    transfers = (
+    moves = (
         cleared.where(F.col("transaction_type").isin(*TRANSFER_TYPES) & F.col("date").isNotNull() & (F.col("sender_id") != F.col("receiver_id")))
         .distinct().select("sender_id", "receiver_id", "date", F.coalesce(tagged_number_of(cleared, "debit"), F.lit(0.0)).alias("amount"))
-        .join(flagged.select(F.col("account").alias("receiver_id")), "receiver_id", "left_anti").checkpoint()
     )
-    first = transfers.join(flagged.withColumnRenamed("account", "sender_id"), "sender_id", "left_semi")
+    transfers = shuffled_join(moves, flagged.withColumnRenamed("account", "receiver_id"), "receiver_id", "left_anti").checkpoint()
+    first = shuffled_join(transfers, flagged.withColumnRenamed("account", "sender_id"), "sender_id", "left_semi")
     steps = transfers.groupBy("sender_id", "receiver_id", "date").agg(F.sum("amount").alias("amount"))
     reached = first.groupBy(F.col("receiver_id").alias("account")).agg(F.min("date").alias("at")).select("*", F.lit(1).alias("hops"), F.lit(1).alias("round")).checkpoint()
     hops = 1
     while not reached.where(F.col("round") == hops).isEmpty():
         moving = reached.where(F.col("round") == hops).select(F.col("account").alias("sender_id"), "at")
         hops += 1
-        found = steps.join(moving, "sender_id").where("date > at").groupBy(F.col("receiver_id").alias("account")).agg(F.min("date").alias("found"))
+        found = shuffled_join(steps, moving, "sender_id").where("date > at").groupBy(F.col("receiver_id").alias("account")).agg(F.min("date").alias("found"))
         sooner = F.col("at").isNull() | (F.col("found") < F.col("at"))
-        reached = reached.join(found, "account", "full").select(
+        reached = shuffled_join(reached, found, "account", "full").select(
             "account", F.least("at", "found").alias("at"), F.coalesce("hops", F.lit(hops)).alias("hops"), F.when(sooner, hops).otherwise(F.col("round")).alias("round")
         ).checkpoint()
-    later = transfers.join(reached.select(F.col("account").alias("sender_id"), "at"), "sender_id").where("date > at").select(*first.columns)
+    later = shuffled_join(transfers, reached.select(F.col("account").alias("sender_id"), "at"), "sender_id").where("date > at").select(*first.columns)
     received = first.unionByName(later).groupBy(F.col("receiver_id").alias("account_id")).agg(F.min("date").alias("first_reached"), F.sum("amount").alias("received"))
-    return received.join(reached.select(F.col("account").alias("account_id"), "hops"), "account_id").select("account_id", "first_reached", "hops", "received")
+    return shuffled_join(received, reached.select(F.col("account").alias("account_id"), "hops"), "account_id").select("account_id", "first_reached", "hops", "received")

@@ -116,6 +116,16 @@ def test_money_trail_needs_later_transfers(spark):
     assert got == {"B": (day(2), 1, 6.0), "D": (day(3), 2, 4.0), "F": (day(9), 1, 3.0)}
 
 
+def test_money_trail_needs_no_broadcast(spark):
+    customers = spark.createDataFrame([(("A",), ("high",))], "bank_account struct<card_holder_id:string>, fraud_risk struct<status_level:string>")
+    moves = spark.createDataFrame([entry("1", "peer_to_peer", "A", day(1), debit=5.0, receiver="B"), entry("2", "peer_to_peer", "B", day(2), debit=3.0, receiver="C")], ENTRY)
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast of a table fails
+    try:
+        assert {(r.account_id, r.hops, r.received) for r in money_trail(customers, moves).collect()} == {("B", 1, 5.0), ("C", 2, 3.0)}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_removal_effect_is_the_loss_without_a_source():
     paths = [("ab", True), ("a", False), ("bab", True), ("c", True), ("cb", False), ("abc", False)]
     moves = Counter()
