@@ -49,6 +49,25 @@ def test_latency_pairs_every_later_event_and_first_deposit(spark, data_dir):
     assert [r["time_to_deposit_seconds"] for r in first] == [120]
 
 
+def _busy_user(spark, data_dir):
+    """Made-up events: one user opens the app 150 times among 600 events over five hours, some at one time."""
+    start = ts("2024-01-01 10:00")
+    busy = [{"distinct_id": "m", "event_name": "login" if i % 4 else "$ae_first_open", "time": start + dt.timedelta(minutes=i // 2)} for i in range(600)]
+    others = [{"distinct_id": d, "event_name": name, "time": start + dt.timedelta(hours=i)} for d in "az" for i, name in enumerate(["$ae_first_open", "login"])]
+    return _events(spark, data_dir, busy + others), busy
+
+
+def test_pairs_of_a_busy_user_are_not_sorted(spark, data_dir):
+    ev, busy = _busy_user(spark, data_dir)
+    latency = activation.open_to_event_latency(ev)
+    exchanges = [line for line in latency._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert exchanges and not any("deposit_time" in line for line in exchanges)
+    got = latency.collect()
+    want = sorted(int((b["time"] - a["time"]).total_seconds()) for a in busy for b in busy if a["event_name"] == "$ae_first_open" and b["time"] > a["time"])
+    assert sorted(r["time_to_deposit_seconds"] for r in got if r["distinct_id"] == "m") == want
+    assert [r["distinct_id"] for r in got] == ["a"] + ["m"] * len(want) + ["z"]
+
+
 def test_first_deposit_latency_equals_brute_force(spark, data_dir):
     ev = spark.read.parquet(f"{data_dir}/odd/product_events.parquet")
     got = activation.open_to_first_deposit_latency(ev)
