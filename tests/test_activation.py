@@ -68,6 +68,15 @@ def test_pairs_of_a_busy_user_are_not_sorted(spark, data_dir):
     assert [r["distinct_id"] for r in got] == ["a"] + ["m"] * len(want) + ["z"]
 
 
+def test_pairs_are_counted_without_being_formed(spark, data_dir):
+    ev, _ = _busy_user(spark, data_dir)
+    for target in (None, "login"):
+        counted = activation.open_to_event_latency_count(ev, target)
+        assert "Join" not in counted._jdf.queryExecution().executedPlan().toString()
+        assert counted.first()["row_count"] == activation.open_to_event_latency(ev, target).count() > 0
+    assert activation.open_to_event_latency_count(ev.limit(0)).first()["row_count"] == 0
+
+
 def test_first_deposit_latency_equals_brute_force(spark, data_dir):
     ev = spark.read.parquet(f"{data_dir}/odd/product_events.parquet")
     got = activation.open_to_first_deposit_latency(ev)
