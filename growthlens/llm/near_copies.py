@@ -107,9 +107,10 @@ def _candidate_links(sets: DataFrame, runs: int, similarity: float, partitions:
         f"xxhash64(run, substring(samples, run * {2 * half} + 1, {half})) AS path",
         f"xxhash64(substring(samples, run * {2 * half} + {half + 1}, {half})) AS rest",
     )
-    met = paths.join(paths.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "path")
+    # Kept, since it is read three times below: so the paths are dealt out once.
+    met = paths.join(paths.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "path").checkpoint()
     crowded = met.where(F.col("n") > BUCKET).select("id", F.xxhash64("path", "rest").alias("bucket"))
-    split = crowded.join(crowded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("link")).where("n > 1"), "bucket")
+    split = crowded.join(crowded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("link")).where("n > 1"), "bucket").checkpoint()
     buckets = met.where(F.col("n") <= BUCKET).select("id", F.col("path").alias("bucket")).unionByName(
         split.where(F.col("n") <= BUCKET).select("id", "bucket")
     )
@@ -207,7 +208,7 @@ def near_copy_groups(
     ).checkpoint()
     links = _candidate_links(classes.select(F.col("first").alias("id"), "samples"), runs, similarity, partitions).distinct().checkpoint()
     clusters = linked_groups(links, "id", "link").select(F.col("node").alias("id"), F.col("group").alias("cluster"))
-    clusters = clusters.join(classes.select(F.col("first").alias("id"), "weight"), "id")
+    clusters = clusters.join(classes.select(F.col("first").alias("id"), "weight"), "id").checkpoint()
     exact = _exact_links(docs, clusters, similarity, shingle, partitions).checkpoint()
     groups = linked_groups(exact, "id", "link").select(F.col("node").alias("id"), F.col("group").alias("component"))
     found = exact.groupBy("id").agg(F.sum("n").alias("n")).join(groups, "id")

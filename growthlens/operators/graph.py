@@ -86,6 +86,11 @@ CROWDED_SHARE = 1000
 LEAST_CROWDED = 5_000
 
 
+def crowded_size(total: int) -> int:
+    """Rows above which a key is crowded, of ``total`` rows."""
+    return max(LEAST_CROWDED, total // CROWDED_SHARE)
+
+
 def join_per_key(rows: DataFrame, values: DataFrame, key: str, total: int) -> DataFrame:
     """Join one row per ``key`` to many, without gathering a crowded key in one task.
 
@@ -93,7 +98,7 @@ def join_per_key(rows: DataFrame, values: DataFrame, key: str, total: int) -> Da
     number of all rows. Keys with over a thousandth of them are fewer than a
     thousand, so their values are broadcast and their rows stay where they are.
     """
-    limit = max(LEAST_CROWDED, total // CROWDED_SHARE)
+    limit = crowded_size(total)
     names = [c for c in values.columns if c not in (key, "size")]
     if total <= limit:
         return rows.join(values.drop("size"), key)
@@ -110,34 +115,26 @@ def linked_groups(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     Each round hangs every node's larger neighbours on the smallest node it
     knows, then does the same for its smaller ones. Links never outgrow the
     input, and after a few rounds each group is a star around its smallest
-    node. Rows with a NULL end are ignored. Returns (node, group), one row per
-    linked node; a node linked only with itself is a group of its own.
+    node: then no node with a smaller neighbour has another one, and the loop
+    ends. Rows with a NULL end are ignored. Returns (node, group), one row per
+    linked node, from a checkpoint; a node linked only with itself is a group
+    of its own.
     """
-    pairs = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    loops = pairs.where("high = low").select(F.col("high").alias("node")).distinct()
-    edges = _cut(pairs.where("high > low").distinct(), 0)
-
-    def state(rows: DataFrame) -> tuple[int, int]:
-        r = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").bitwiseAND(F.lit((1 << 31) - 1)))).first()
-        return r[0], r[1] or 0
-
-    before = state(edges)
-    while before[0]:
-        ends = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(edges.select(F.col("low").alias("node"), F.col("high").alias("other")))
-        least = ends.groupBy("node").agg(F.min("other").alias("other"), F.count(F.lit(1)).alias("size")).select("node", F.least("node", "other").alias("least"), "size")
-        hung = join_per_key(edges.select(F.col("low").alias("node"), "high"), least, "node", 2 * before[0])
-        large = _cut(hung.select("high", F.col("least").alias("low")).distinct(), 0)
-
+    pairs = links.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    edges = _cut(pairs.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct(), 0)
+    while True:
+        ends = edges.selectExpr("inline(array(struct(high AS node, low AS other), struct(low AS node, high AS other)))")
+        nodes = _cut(ends.groupBy("node").agg(F.least("node", F.min("other")).alias("least"), F.count(F.lit(1)).alias("size")), 0)
+        total, busiest, loose = nodes.agg(F.sum("size"), F.max("size"), F.count_if(F.expr("least < node AND size > 1"))).first()
+        if not loose:
+            return nodes.select("node", F.col("least").alias("group"))
+        # No step gives a node more rows than it has ends, so without a crowded node plain joins do.
+        spread = total if busiest > crowded_size(total) else 0
+        hung = join_per_key(edges.select(F.col("low").alias("node"), "high"), nodes, "node", spread)
+        large = _cut(hung.select("high", F.col("least").alias("low")), 0)
         smallest = large.groupBy("high").agg(F.min("low").alias("least"), F.count(F.lit(1)).alias("size"))
-        moved = join_per_key(large, smallest, "high", before[0]).where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
-        edges = _cut(moved.unionByName(smallest.select("high", F.col("least").alias("low"))).distinct(), 0)
-        after = state(edges)
-        if after == before:
-            break
-        before = after
-    groups = edges.select(F.col("high").alias("node"), F.col("low").alias("group"))
-    centres = groups.select(F.col("group").alias("node")).unionByName(loops.join(groups.select("node"), "node", "left_anti")).distinct()
-    return groups.unionByName(centres.select("node", F.col("node").alias("group")))
+        moved = join_per_key(large, smallest, "high", spread)
+        edges = _cut(moved.selectExpr("inline(array(struct(high, least AS low), struct(if(low > least, low, high) AS high, least AS low)))").distinct(), 0)
 
 
 def pagerank(

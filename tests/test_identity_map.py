@@ -45,3 +45,12 @@ def test_groups_equal_union_find(spark, monkeypatch, least):
 
 def test_no_links(spark):
     assert graph.linked_groups(spark.createDataFrame([], "a string, b string")).collect() == []
+
+
+def test_stars_end_the_search_at_once(spark, monkeypatch):
+    kept, cut = [], graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df, *a: kept.append(df) or cut(df, *a))
+    links = [(1, n) for n in range(2, 40)] + [(50, 51), (51, 50), (60, 60), (1, 1), (None, 7), (70, None)]
+    groups = graph.linked_groups(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, groups)) == [(n, 1) for n in range(1, 40)] + [(50, 50), (51, 50), (60, 60)]
+    assert len(kept) == 2  # the links and their nodes; each further round writes the graph again
