@@ -32,6 +32,15 @@ def test_types_are_merged_at_any_depth(spark):
     assert [r["deep"] for r in rows[3:]] == [None] * 3
 
 
+def test_documents_are_objects_and_parsed_once(spark):
+    objects = ["{}", ' \t\r\n{"a":1,"a":2} ', '{"a":[1]}']
+    others = [None, "", " ", "null", "[{}]", '"{}"', "{", '{"a":1} x', '{"a":1}, {}', '{"a":1}] x', '{"a":1}} x', "\x0b{}", "\ufeff{}"]  # made up for this test
+    docs = parsed(spark, objects + others)
+    assert {r.id for r in docs.where("doc is not null").collect()} == set(range(len(objects)))
+    # Inside an array and inside an object, each once.
+    assert docs.where("doc is null").select("id")._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 2
+
+
 def test_documents_without_members(spark):
     assert load_documents(parsed(spark, ["{}", None]), ("id",)).columns == ["id"]
     assert load_documents(parsed(spark, []), ("id",)).count() == 0
