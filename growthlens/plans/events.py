malformed_event_quarantine: parse event properties once per pass

Symptom: malformed_event_quarantine costs much CPU and garbage collection for a job that only splits rows in two.
Evidence: Its plan has no shuffle, and each of its two writes parsed the properties of a row four times instead of twice, since the test for an object repeated the test for valid JSON. CPU grew in proportion to the input (power 1.00 from 100,975 to 1,009,989 events), so the cost lies in each row.
Fix: Text that can't be parsed has no type, so one test of the type finds both faults. Reasons and rows are unchanged, and tested with odd texts.
Effect: at 1 GB of input CPU 516 -> 397 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2542 -> 1635 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 5.54 GB, longest task 64 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 541 -> 397 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -147,11 +147,11 @@ QUARANTINE_REASONS = ["null_event_name", "null_time", "bad_properties"]
 
 def quarantine_reason(df: DataFrame) -> Column:
     """The first reason a row cannot be used, or NULL for a clean row."""
-    parsed = parse_properties(F.col("properties"))
+    is_object = json_object_or_null(parse_properties(F.col("properties")))  # NULL when they can't be parsed
     return (
         F.when(F.col("event_name").isNull(), F.lit("null_event_name"))
         .when(F.col("time").isNull(), F.lit("null_time"))
-        .when(parsed.isNull() | ~json_object_or_null(parsed), F.lit("bad_properties"))
+        .when(~F.coalesce(is_object, F.lit(False)), F.lit("bad_properties"))
     )
 
 

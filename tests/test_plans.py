@@ -1,5 +1,6 @@
 """Plan shape and result laws: no Python or Cartesian steps, pushed filters, pruned reads, stable results."""
 
+import datetime as dt
 import os
 import re
 
@@ -34,6 +35,21 @@ def test_event_filter_reaches_the_scan(spark, data_dir):
     assert "PushedFilters: [IsNotNull(event_name), EqualTo(event_name,account_deposit)]" in plan
 
 
+def test_events_are_parsed_once_to_be_quarantined(spark):
+    bad = [None, "", "null", "[1]", "5", '{"a":', '{"a":1} x', '{"a":1},"b":2', '{"a":1}] x', '{"a":1}} x']  # made up for this test
+    good = ["{}", ' \n{"a":1,"a":2} ', '{"a":1}']
+    rows = [(None, "u", "open", dt.datetime(2024, 1, 1), text) for text in [*bad, *good, *good]]
+    rows += [(None, "u", None, None, None), (None, "u", "open", None, "{}")]
+    table = spark.createDataFrame(rows, "user_id string, distinct_id string, event_name string, time timestamp, properties string")
+    clean, quarantined = events.split_malformed_events(table)
+    assert sorted(r.properties for r in clean.collect()) == sorted(good + good)
+    assert sorted((r.reason, r.properties or "") for r in quarantined.collect()) == sorted(
+        [("bad_properties", text or "") for text in bad] + [("null_event_name", ""), ("null_time", "{}")]
+    )
+    # Inside an array and inside an object, each once.
+    assert clean._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 2
+
+
 def test_retention_laws_and_partitioning_independence(spark, data_dir):
     t = Tables(spark, os.path.join(data_dir, "odd"))
     profile = identity.customer_profile(t.customers, t.cards, t.product_events)
